@@ -7,3 +7,11 @@ job is a lazy DataFrame plan; nothing is collected to the driver.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run inside tasks (pandas UDFs, workbook decoding)
+# are shipped by value, so executors need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -46,16 +46,14 @@ def explode_domains(df: DataFrame, domains: dict[str, Sequence]) -> DataFrame:
 
 
 def observed_domains(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Repeat each row of ``df`` once per combination of the values observed
-    in ``columns`` of ``df`` itself (null included as a value).
+    """One row holding, per column, the set of values observed in ``df``
+    (null included, wrapped in a struct so it survives the set).
 
-    The domains are gathered by one global aggregate, which Spark runs as a
-    scalar subquery: partial sets per task, merged once, then attached to
-    every row as a literal.  Their size is the number of distinct values,
-    not the number of rows.
+    Used as a scalar subquery: partial sets per task, merged once, then
+    attached to every row as a literal.  Its size is the number of distinct
+    values, not the number of rows.
     """
-    sets = df.select([F.collect_set(F.struct(F.col(c).alias("v"))).alias(c) for c in columns])
-    return sets
+    return df.select([F.collect_set(F.struct(F.col(c).alias("v"))).alias(c) for c in columns])
 
 
 def complete_grid(counts: DataFrame, nested: Sequence[str], crossed: Sequence[str], value: str, fill=0) -> DataFrame:
@@ -68,6 +66,7 @@ def complete_grid(counts: DataFrame, nested: Sequence[str], crossed: Sequence[st
     sets = observed_domains(counts, crossed)
     grid = counts.select(*nested).distinct()
     for c in crossed:
-        grid = grid.withColumn(c, F.explode(sets.select(c).scalar()).getField("v"))
+        grid = grid.withColumn(c, F.explode(sets.select(c).scalar()))
+        grid = grid.withColumn(c, F.col(c).getField("v"))
     filled = null_safe_join(grid, counts, list(nested) + list(crossed), "left")
     return filled.withColumn(value, F.coalesce(F.col(value), F.lit(fill)))

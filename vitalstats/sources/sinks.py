@@ -118,3 +118,14 @@ def publish_table(df: DataFrame, base: str) -> DataFrame:
     """Publish ``df`` as Parquet and return the published table."""
     path = publish(df, base, "parquet")
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared folder, for small intermediate tables that a plan reads
+    several times."""
+    shared_root(df.sparkSession)
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/vitalstats/_checkpoints")
+    return df.checkpoint(eager=True)

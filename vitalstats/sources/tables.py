@@ -84,6 +84,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_location(folder: str, name: str) -> tuple[str, dict]:
+    """Path and options to read table ``name`` as a file stream.
+
+    A table stored as a folder of Parquet files is streamed from that folder;
+    a table stored as one file is streamed from its parent folder, filtered
+    to that file's name."""
+    import os
+    path = table_path(folder, name)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return folder.rstrip("/"), {"pathGlobFilter": f"{name}.parquet"}
+    return path, {}
+
+
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:
