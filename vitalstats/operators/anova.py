@@ -58,7 +58,7 @@ def additive_fit(cells: pd.DataFrame) -> tuple[float, int, int, float]:
     return float(f), df1, df2, float(f_upper_tail(f, df1, df2))
 
 
-def _fit_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _fit_group(key, pdf):
     f, d1, d2, p = additive_fit(pdf)
     return pd.DataFrame([{"variable": key[0], "f_statistic": f, "df1": d1, "df2": d2, "p_value": p}])
 

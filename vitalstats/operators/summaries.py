@@ -43,18 +43,31 @@ def _as_text(field: T.StructField, value):
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: type, rows, nulls, exact distinct count and the
-    extremes in the column's own order written as text, from a single
-    aggregate over the table."""
+    extremes in the column's own order written as text.
+
+    Counts and extremes come from one typed aggregate over the table.
+    Distinct counts come from one pass over the table unpivoted to
+    (column, value as text): casting to text keeps values distinct, and the
+    map-side de-duplication of (column, value) pairs keeps the shuffle to
+    the distinct values rather than the rows."""
+    fields = df.schema.fields
     aggs = [F.count("*").alias("__rows")]
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}"),
-                 F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
     wide = df.agg(*aggs)
     rows = F.array(*[F.struct(
-        F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
+        F.lit(i).alias("__i"), F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
         F.lit(f.dataType.simpleString()).alias("data_type"), F.col("__rows").alias("rows"),
-        (F.col("__rows") - F.col(f"n{i}")).alias("nulls"), F.col(f"d{i}").alias("distinct_values"),
+        (F.col("__rows") - F.col(f"n{i}")).alias("nulls"),
         _as_text(f, F.col(f"lo{i}")).alias("min_value"), _as_text(f, F.col(f"hi{i}")).alias("max_value"),
-    ) for i, f in enumerate(df.schema.fields)])
-    return wide.select(F.inline(rows))
+    ) for i, f in enumerate(fields)])
+    stats = wide.select(F.inline(rows))
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("__i"), F.col(f"`{f.name}`").cast("string").alias("v")) for i, f in enumerate(fields)
+    ])).alias("kv")).select("kv.*")
+    distinct = long.filter(F.col("v").isNotNull()).groupBy("__i").agg(F.count_distinct("v").alias("distinct_values"))
+    out = stats.join(distinct, "__i", "left")
+    return out.select("table_name", "column_name", "data_type", "rows", "nulls",
+                      F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
+                      "min_value", "max_value")
