@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,14 +13,17 @@ def latest_versions(current: DataFrame, updates: DataFrame, key: str, stamp: str
     """Merge ``updates`` into ``current``: per ``key`` keep the version with the
     latest ``stamp``, an update winning a tie; exact repeats collapse.
 
-    One aggregate with ``max_by`` on a (stamp, source) ordering replaces the
-    usual sort-based window: each task reduces its own rows first, so a case
-    with many versions never piles up in one task, and applying the same
-    updates twice gives the same table.
+    The first row of a window per key, filtered on ``row_number() == 1``, is
+    planned by Spark as a group limit that runs on each map task *before* the
+    shuffle and again after it.  A case with many versions is therefore cut
+    to one row inside every task that holds some of them, so a hot key never
+    piles up in one reducer, and only whole rows (no nested buffers) are
+    sorted.  Applying the same updates twice gives the same table.
     """
     cols = list(columns or current.columns)
     versions = (current.select(*cols).withColumn("__src", F.lit(0))
                 .unionByName(updates.select(*cols).withColumn("__src", F.lit(1))))
-    kept = versions.groupBy(key).agg(
-        F.max_by(F.struct(*[c for c in cols if c != key]), F.struct(stamp, "__src")).alias("__v"))
-    return kept.select(key, "__v.*").select(*cols)
+    newest = Window.partitionBy(key).orderBy(F.col(stamp).desc_nulls_last(), F.col("__src").desc())
+    return (versions.withColumn("__rank", F.row_number().over(newest))
+            .filter(F.col("__rank") == 1)
+            .select(*cols))
