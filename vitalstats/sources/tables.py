@@ -105,6 +105,20 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
     return reader.parquet(table_path(folder, name))
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             null_value: str = "NA") -> DataFrame:
+    """Delimited text with a header row, as open-data portals publish the
+    line list and registers.  With ``schema`` every column is read as text
+    and then matched to the schema by header name and cast, so files whose
+    columns come in another order still line up; without it types are
+    inferred from the data (one extra pass).  ``null_value`` and empty
+    fields read as null."""
+    reader = spark.read.option("header", "true").option("nullValue", null_value)
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    return conform(reader.csv(path), schema)
+
+
 def covid_cases(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "covid_cases", LINE_LIST_SCHEMA)
 
