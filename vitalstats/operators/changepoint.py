@@ -59,11 +59,15 @@ def segment_table(df: DataFrame, x: str, y: str, series: Sequence[str] = ()) ->
     p = m.withColumn("idx", F.row_number().over(ordered) - 1)
     p = p.withColumns({f"c_{s}": F.sum(s).over(running) for s in _SUMS})
     p = p.withColumn("last_idx", F.max("idx").over(per))
-    start = p.select(*keys, F.col("idx").alias("i"), F.col("x").alias("x_start"), "xc", "yc",
+    start = p.select(*keys, F.col("idx").alias("i"), F.col("x").alias("x_start"), "xc", "yc", "last_idx",
                      *[(F.col(f"c_{s}") - F.col(s)).alias(f"p_{s}") for s in _SUMS])
     end = p.select(*keys, F.col("idx").alias("j"), F.col("x").alias("x_end"), "last_idx",
                    *[F.col(f"c_{s}").alias(f"e_{s}") for s in _SUMS])
-    seg = start.join(end, keys).filter(F.col("j") >= F.col("i") + 1)
+    # Each start point names the ends it can reach; an equi-join on
+    # (series, end index) then fetches their prefix sums.
+    reach = F.explode(F.sequence(F.col("i") + 1, F.col("last_idx")))
+    ends = start.filter(F.col("i") < F.col("last_idx")).withColumn("j", reach).drop("last_idx")
+    seg = ends.join(end, keys + ["j"])
     s = {k: F.col(f"e_{k}") - F.col(f"p_{k}") for k in _SUMS}
     sxx = s["a_uu"] - s["a_u"] * s["a_u"] / s["a_n"]
     sxy = s["a_uv"] - s["a_u"] * s["a_v"] / s["a_n"]
@@ -88,13 +92,14 @@ def candidates(segments: DataFrame, series: Sequence[str] = ()) -> DataFrame:
     def side(k):
         return segments.select(*keys, "last_idx", F.struct(*cols).alias(f"s{k}"))
 
-    s1 = side(1).filter(F.col("s1.i") == 0)
-    s2 = side(2).drop("last_idx")
-    s3 = side(3)
-    c = (s1.join(s2, keys).filter(F.col("s2.i") == F.col("s1.j") + 1)
-         .join(s3.withColumnRenamed("last_idx", "__last3"), keys)
-         .filter((F.col("s3.i") == F.col("s2.j") + 1) & (F.col("s3.j") == F.col("__last3")))
-         .drop("__last3"))
+    # Adjacent segments meet where one's end index plus one is the next one's
+    # start index, so both joins are equi-joins on (series, index).
+    s1 = side(1).filter(F.col("s1.i") == 0).withColumn("__k1", F.col("s1.j") + 1)
+    s2 = (side(2).drop("last_idx")
+          .withColumns({"__k1": F.col("s2.i"), "__k2": F.col("s2.j") + 1}))
+    s3 = (side(3).filter(F.col("s3.j") == F.col("last_idx")).drop("last_idx")
+          .withColumn("__k2", F.col("s3.i")))
+    c = s1.join(s2, keys + ["__k1"]).join(s3, keys + ["__k2"]).drop("__k1", "__k2")
     return c.withColumns({"total_sse": F.col("s1.sse") + F.col("s2.sse") + F.col("s3.sse"),
                           "b1": F.col("s2.x_start"), "b2": F.col("s3.x_start")})
 
