@@ -32,10 +32,12 @@ def test_read_csv_infers_types(spark, scratch):
 
 
 def test_publish_csv_round_trip(spark, scratch):
-    rows = [(1, "Córdoba", 34), (2, None, None), (2, None, None), (5, "Jujuy", 0)]
+    rows = [(1, "Córdoba", 34), (2, None, None), (2, None, None), (5, "Jujuy", 0), (6, " Salta ", 3),
+            (7, "Río, Negro", 1)]
     df = spark.createDataFrame(rows, SCHEMA)
     base = os.path.join(scratch, "out")
     back = publish_csv(df, base)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
-    again = read_current(spark, base, SCHEMA, header="true")
-    assert again.count() == len(rows)
+    again = read_current(spark, base, SCHEMA, header="true", ignoreLeadingWhiteSpace="false",
+                         ignoreTrailingWhiteSpace="false")
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(rows, key=str)

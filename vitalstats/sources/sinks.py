@@ -106,12 +106,21 @@ def read_current(spark: SparkSession, base: str, schema: T.StructType | None = N
     return reader.load(rec["path"])
 
 
+CSV_OPTIONS = {
+    "header": "true",
+    # Spark's CSV writer trims values by default; text is kept as written.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def publish_csv(df: DataFrame, base: str) -> DataFrame:
     """Publish ``df`` as CSV with a header and return the published table,
-    read back with ``df``'s schema."""
+    read back with ``df``'s schema.  Values keep their leading and trailing
+    spaces."""
     spark = df.sparkSession
-    path = publish(df, base, "csv", header="true")
-    return spark.read.schema(df.schema).option("header", "true").csv(path)
+    path = publish(df, base, "csv", **CSV_OPTIONS)
+    return spark.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
 
 
 def publish_table(df: DataFrame, base: str) -> DataFrame:
