@@ -33,7 +33,7 @@ def test_read_csv_infers_types(spark, scratch):
 
 def test_publish_csv_round_trip(spark, scratch):
     rows = [(1, "Córdoba", 34), (2, None, None), (2, None, None), (5, "Jujuy", 0), (6, " Salta ", 3),
-            (7, "Río, Negro", 1)]
+            (7, "Río, Negro", 1), (8, "", 2)]
     df = spark.createDataFrame(rows, SCHEMA)
     base = os.path.join(scratch, "out")
     back = publish_csv(df, base)
