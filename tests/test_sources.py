@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import types as T
 
-from vitalstats.sources.sinks import publish_csv, read_current
+from vitalstats.sources.sinks import CSV_READ_OPTIONS, publish_csv, read_current
 from vitalstats.sources.tables import read_csv
 
 SCHEMA = T.StructType([
@@ -38,6 +38,5 @@ def test_publish_csv_round_trip(spark, scratch):
     base = os.path.join(scratch, "out")
     back = publish_csv(df, base)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
-    again = read_current(spark, base, SCHEMA, header="true", ignoreLeadingWhiteSpace="false",
-                         ignoreTrailingWhiteSpace="false")
+    again = read_current(spark, base, SCHEMA, **CSV_READ_OPTIONS)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(rows, key=str)

@@ -113,14 +113,19 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# The writer marks null as an unquoted empty field and empty text as "".
+# Reading with a null marker that never occurs in text (NUL) keeps the two
+# apart: the unquoted empty field reads as null, the quoted one as "".
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 def publish_csv(df: DataFrame, base: str) -> DataFrame:
     """Publish ``df`` as CSV with a header and return the published table,
     read back with ``df``'s schema.  Values keep their leading and trailing
-    spaces."""
+    spaces, and empty text stays distinct from null."""
     spark = df.sparkSession
     path = publish(df, base, "csv", **CSV_OPTIONS)
-    return spark.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(df.schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def publish_table(df: DataFrame, base: str) -> DataFrame:
