@@ -111,3 +111,15 @@ def test_incremental_register_load(spark, scratch):
     with pytest.raises(RejectedFile):
         load_register_files(spark, [("bad", bad)], reg)
     assert read_register(spark, reg).count() == 3
+
+
+def test_cause_stream_matches_batch_table(spark):
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+    from vitalstats.plans.causes import cause_deaths_monthly
+    from vitalstats.streaming.registers import cause_deaths_stream
+    folder = data_dir("odd")
+    streamed = cause_deaths_stream(spark, folder)
+    batch = cause_deaths_monthly(spark, folder)
+    assert_same_rows([tuple(r) for r in streamed.select(*batch.columns).collect()],
+                     [tuple(r) for r in batch.collect()])
