@@ -5,8 +5,10 @@ import pytest
 from tests.compare import assert_same_rows, duckdb_rows, reference_sql
 from tests.conftest import data_dir
 from vitalstats.plans import cases, causes, covid, diabetes, population, trends
+from vitalstats.streaming import cases as case_streams
+from vitalstats.streaming import registers as register_streams
 
-MODULES = [diabetes, causes, covid, cases, population, trends]
+MODULES = [diabetes, causes, covid, cases, population, trends, case_streams, register_streams]
 
 
 def job(name):
