@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -228,6 +228,18 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
             .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
 
 
+def without_near_duplicates(documents: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    The one with the smallest doc_id stays.  Of rows that share a doc_id, and of
+    equal texts without one, a single row stays."""
+    removed = near_duplicates(documents).filter("not kept").select(F.col("doc_id").alias("_removed"))
+    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
+    return (documents.join(removed, documents["doc_id"] == removed["_removed"], "left_anti")
+            .withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id", unnamed).orderBy("doc_id")))
+            .filter("_copy = 1").drop("_copy"))
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=3, percent=85)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalstats.llm.placing import scattered, with_preceding
+from vitalstats.llm.placing import as_stored, scattered, with_preceding
 from vitalstats.llm.storing import stored
 
 BUCKETS = 16
@@ -89,7 +89,13 @@ def pack(documents: DataFrame, key: list[str], length: Column, order: tuple[Colu
                     F.floor(F.col("place") / rows).alias("batch"), (F.col("place") % rows).alias("row")))
 
 
+def in_batches(documents: DataFrame) -> DataFrame:
+    """The training batch of every document.  Documents that come straight from
+    files enter the batches in the order of the files, so that a mix of sources
+    carries over to them."""
+    return pack(documents, ["doc_id"], token_estimate(), as_stored(documents))
+
+
 def document_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The training batch of every document."""
-    documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return pack(documents, ["doc_id"], token_estimate())
+    """The training batch of every document, scattered by id."""
+    return pack(spark.read.parquet(f"{folder}/documents.parquet"), ["doc_id"], token_estimate())

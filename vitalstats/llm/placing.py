@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,10 +15,15 @@ def scattered(*keys: Column | str) -> tuple[Column, Column]:
     return F.pmod(F.shiftright(hashed, 20), F.lit(SLOTS)), hashed
 
 
-def as_stored(table_rows: int = 1 << 17) -> tuple[Column, Column]:
-    """A slot and an order within it that keep rows as their Parquet files hold them."""
+def as_stored(table: DataFrame, chunk: int = 1 << 17) -> tuple[Column, Column] | None:
+    """A slot and an order within it that keep the rows of ``table`` as its
+    Parquet files hold them, or None if it does not come straight from files."""
     row = F.col("_metadata.row_index")
-    return F.struct(F.col("_metadata.file_name"), F.floor(row / table_rows)), row
+    try:
+        table.select(row)
+    except AnalysisException:
+        return None
+    return F.struct(F.col("_metadata.file_name"), F.floor(row / chunk)), row
 
 
 def with_preceding(rows: DataFrame, group: list[str], slot: str, order: list[Column], amount: Column,
