@@ -30,7 +30,10 @@ DEVIATIONS = 3.0
 
 
 def fit_centres(sample: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
-    """The centres of ``count`` clusters of the sample, by Lloyd's algorithm."""
+    """The centres of ``count`` clusters of the sample, by Lloyd's algorithm; the
+    origin for an empty sample."""
+    if not len(sample):
+        return np.zeros((1, sample.shape[1]))
     rng = np.random.default_rng(11)
     centres = sample[rng.choice(len(sample), min(count, len(sample)), replace=False)]
     for _ in range(rounds):
