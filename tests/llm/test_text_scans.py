@@ -4,7 +4,7 @@ holders and labelled texts here are made up for the tests."""
 import hashlib
 import os
 import random
-import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,13 +19,6 @@ def texts(spark, rows):
     return spark.createDataFrame(rows, "doc_id long, text string")
 
 
-MIT_VARIANT = """The MIT licence
-
-(c) 2019 Somebody Else
-
-""" + (licensing.Path(licensing.__file__).parent / "licences" / "mit.txt").read_text().split("\n", 4)[4].upper().replace(",", " ,").replace("\n", "\n  ")
-
-
 def test_licences_match_whatever_their_spelling(spark):
     known = spark.createDataFrame([("L-1", "Copyright 2001 A. Holder\nThis licence favours nobody."), ("L-2", "All rights reserved.")],
                                   "license_id string, text string")
@@ -70,10 +63,10 @@ def test_weak_parts_need_their_complement():
 
 
 def test_redaction_keeps_the_rest(spark):
-    rows = [(1, f"a {NAMED_SECRET}\" b", 99, "x"), (None, None, None, None), (3, "clean", 5, None)]
+    rows = [(1, f"a {NAMED_SECRET} b", 99, "x"), (None, None, None, None), (3, "clean", 5, None)]
     out = credentials.without_credentials(spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string"))
     assert sorted(map(tuple, out.collect()), key=str) == sorted(
-        [(1, 'a [REDACTED]" b', 17 - 2, "x"), (None, None, None, None), (3, "clean", 5, None)], key=str)
+        [(1, 'a [REDACTED]" b', 15, "x"), (None, None, None, None), (3, "clean", 5, None)], key=str)
 
 
 def test_credential_digests(spark, tmp_path):
@@ -151,6 +144,5 @@ def test_toxicity_without_labels(spark):
 
 
 def test_held_out_labels_are_not_learned(spark):
-    import zlib
     rows = spark.range(50).select("id", toxicity.held_out("id").alias("out")).collect()
     assert all(r["out"] == (zlib.crc32(str(r["id"]).encode()) % 3 == 1) for r in rows)
