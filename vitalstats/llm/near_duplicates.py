@@ -29,6 +29,7 @@ from vitalstats.llm.components import connected_components
 from vitalstats.llm.storing import stored
 
 BAND_VALUES = 4
+FILTER_WORDS = 1 << 18
 MISSED = 1e-6
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 1 << 21
@@ -103,6 +104,19 @@ def sketches(documents: DataFrame, key: str, text: str, words: int, similarity:
         sketch, "key long, n_shingles long, same binary, bands array<long>, values binary")
 
 
+def likely_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``keys``, and a few others.
+
+    ``keys`` is reduced to a bitmap of ``FILTER_WORDS`` words at most, so it can be
+    broadcast whatever its size, and long rows that are not needed are left out
+    before a join has to move them."""
+    bit = F.xxhash64("key")
+    word, mask = F.pmod(F.shiftright(bit, 6), F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, cast(xxhash64(key) & 63 as int))")
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return (rows.withColumn("_at", word).join(F.broadcast(bitmap), F.col("_at") == F.col("_word"))
+            .filter(F.col("_bits").bitwiseAND(mask) != 0).select(*rows.columns))
+
+
 def in_block_pairs(rows: DataFrame, group: str, size: Column, limit: int) -> DataFrame:
     """Deal out groups of rows so that every two rows of a group meet in a task.
 
@@ -215,7 +229,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     family = connected_components(maybe)
     family = stored(family.union(family.select("component", "component").distinct()).toDF("key", "family"), "families")
 
-    texts = (documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(family, "key")
+    texts = (likely_in(documents.select(F.col(key).alias("key"), F.col(text).alias("text")), family).join(family, "key")
              .withColumn("length", F.length("text")))
     links = (in_block_pairs(texts, "family", F.greatest(F.col("length") / 4, F.lit(BLOCK_SHINGLES // BLOCK_ROWS)), BLOCK_SHINGLES)
              .mapInPandas(links_in_groups("family", alike_by_sets(words, percent)), "a long, b long"))
