@@ -50,7 +50,7 @@ def test_rows_above_first_area_have_no_province(spark):
 
 def projection_cells(sheet="02-CABA"):
     cells = []
-    path = PROJECTION.path
+    path = f"any/folder/{PROJECTION.workbook}"
     for block, (r0, _) in enumerate(PROJECTION.blocks):
         for k, c in enumerate(PROJECTION.year_cols):
             cells.append((path, 3, sheet, r0, c, str(2010 + 6 * block + k)))
@@ -73,7 +73,7 @@ def test_projection_layout(spark):
     assert got[(2010, 2, "20-39 años", "masculino")] == 30 and got[(2010, 2, "20-39 años", "femenino")] == 31
     assert got[(2021, 2, "80+ años", "femenino")] == 46
     assert not any(k[2] == "40-49 años" for k in got)
-    assert len(got) == 12 * 2 * 2
+    assert {k[0] for k in got} == set(range(2010, 2028)) and len(got) == 18 * 2 * 2
 
 
 def code_map(spark, icd10="A40-A41.9, I10-I15.9, E14.2, I50.21, R00-R99"):

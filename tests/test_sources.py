@@ -22,6 +22,14 @@ def test_read_csv_by_schema_with_na_nulls(spark, scratch):
     assert got == sorted([(1, "Córdoba", 34), (2, None, None), (3, None, 7), (3, "Salta", 7)], key=str)
 
 
+def test_read_csv_with_quotes_and_line_breaks(spark, scratch):
+    path = os.path.join(scratch, "quoted.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('id,prov,edad\n1,"say ""hi"", ok",3\n2,"a\nb",4\n')
+    got = {tuple(r) for r in read_csv(spark, path, SCHEMA, multi_line=True).collect()}
+    assert got == {(1, 'say "hi", ok', 3), (2, "a\nb", 4)}
+
+
 def test_read_csv_infers_types(spark, scratch):
     path = os.path.join(scratch, "deaths.csv")
     with open(path, "w", encoding="utf-8") as f:
@@ -33,7 +41,7 @@ def test_read_csv_infers_types(spark, scratch):
 
 def test_publish_csv_round_trip(spark, scratch):
     rows = [(1, "Córdoba", 34), (2, None, None), (2, None, None), (5, "Jujuy", 0), (6, " Salta ", 3),
-            (7, "Río, Negro", 1), (8, "", 2)]
+            (7, "Río, Negro", 1), (8, "", 2), (9, "a\nb", 1), (10, 'q"x "" y', 1), (11, "c:\\d\\", 1), (12, '"', 1), (13, "a\r\nb\tc", 1)]
     df = spark.createDataFrame(rows, SCHEMA)
     base = os.path.join(scratch, "out")
     back = publish_csv(df, base)

@@ -69,12 +69,15 @@ def test_trend_frame_crude_and_dsr(spark):
 
 def test_two_way_anova_unbalanced(spark):
     rows = [("a", "F", 4), ("a", "F", 6), ("a", "M", 9), ("b", "F", 10), ("b", "M", 14), ("b", "M", 12),
-            ("c", "F", 20), ("c", "M", 21), ("c", "M", 27), (None, "F", 99)]
+            ("c", "F", 20), ("c", "M", 21), ("c", "M", 27)]
     df = spark.createDataFrame(rows, "level string, sex string, y long")
     r = two_way_anova(df, "y", ["level"], "sex").first()
     assert (r.df1, r.df2) == (3, 5)
     assert r.f_statistic == pytest.approx(32.640264, abs=1e-6)
     assert r.p_value == pytest.approx(0.001041171, abs=1e-9)
+    # A missing category is one more level, not a missing row.
+    more = two_way_anova(df.union(spark.createDataFrame([(None, "F", 99), ("a", None, 5)], df.schema)), "y", ["level"], "sex").first()
+    assert (more.df1, more.df2) == (5, 5)
 
 
 def _broken_line(x):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vitalstats.operators.versions import latest_versions
 from vitalstats.sources import tables
 from vitalstats.sources.sinks import publish, read_current
-from vitalstats.streaming.cases import COVID_DEATHS_BY_MONTH, CONFIRMED_DAILY, run_case_stream
+from vitalstats.streaming.cases import CONFIRMED_DAILY, COVID_DEATHS_BY_MONTH, current_cases, run_case_stream
 from vitalstats.streaming.registers import RejectedFile, load_register_files, read_register
 
 T0 = datetime.datetime(2021, 1, 1, 0, 0, 0)
@@ -70,20 +70,53 @@ def test_stream_merge_restart_and_counts(spark, scratch, parts):
         for f in os.listdir(d):
             if f.endswith(".parquet"):
                 os.link(os.path.join(d, f), os.path.join(inbox, f"{os.path.basename(d)}-{f}"))
-    run_case_stream(spark, frame(spark, BASE), (inbox, {}), state_dir, views, max_files_per_trigger=1)
+    run_case_stream(spark, frame(spark, BASE), inbox, state_dir, views, max_files_per_trigger=1)
     for d in dirs[1:]:
         for f in os.listdir(d):
             if f.endswith(".parquet"):
                 os.link(os.path.join(d, f), os.path.join(inbox, f"{os.path.basename(d)}-{f}"))
-    state = run_case_stream(spark, frame(spark, BASE), (inbox, {}), state_dir, views, max_files_per_trigger=1)
-    state = run_case_stream(spark, frame(spark, BASE), (inbox, {}), state_dir, views, max_files_per_trigger=1)
-    assert current_status(state.read("current")) == expected_current()
+    run_case_stream(spark, frame(spark, BASE), inbox, state_dir, views, max_files_per_trigger=1, compact_after=2)
+    state = run_case_stream(spark, frame(spark, BASE), inbox, state_dir, views, max_files_per_trigger=1)
+    assert current_status(current_cases(state)) == expected_current()
     deaths = {(r.prov_id, r.anio_def, r.mes_def): r.n for r in state.read(COVID_DEATHS_BY_MONTH.name).collect()}
     assert deaths == {(6, 2021, 2): 1, (6, 2021, 3): 1}
     daily = {(r.prov_id, r.fecha): r.n for r in state.read(CONFIRMED_DAILY.name).collect()}
     assert daily == {(6, datetime.date(2021, 1, 2)): 3}
 
 
+def test_a_batch_writes_only_what_it_changes(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    frame(spark, UPDATES).coalesce(1).write.parquet(inbox)
+    state = run_case_stream(spark, frame(spark, BASE + [case(i, 0) for i in range(100, 400)]), inbox, os.path.join(scratch, "state"))
+    snapshot, changes = state.parts("cases")
+    assert snapshot.count() == 303
+    assert sorted(r.id_evento_caso for r in changes.collect()) == [1, 2, 4]
+
+
+def test_streamed_table_equals_the_merged_one_and_resumes(spark, scratch):
+    from tests.compare import assert_same_rows
+    from tests.conftest import data_dir
+    from vitalstats.plans.cases import case_snapshot_upsert
+    from vitalstats.streaming.cases import case_updates_stream_merge
+    streamed = case_updates_stream_merge(spark, data_dir("odd"))
+    assert_same_rows(map(tuple, streamed.collect()), map(tuple, case_snapshot_upsert(spark, data_dir("odd")).collect()))
+    # A second run finds the finished state and reads the same files.
+    assert sorted(case_updates_stream_merge(spark, data_dir("odd")).inputFiles()) == sorted(streamed.inputFiles())
+
+
+def test_repeated_loads_skip_loaded_files_and_replace_outputs(spark):
+    from tests.conftest import data_dir
+    from vitalstats.plans.population import population_table
+    from vitalstats.sources.sinks import log_records, output_folder
+    from vitalstats.streaming.registers import annual_deaths_incremental_load
+    first, second = (annual_deaths_incremental_load(spark, data_dir("odd")) for _ in range(2))
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    base = output_folder(spark, "population_table", data_dir("odd"))
+    for runs in (1, 2):
+        population_table(spark, data_dir("odd"))
+        assert log_records(spark, base).count() == runs
+
+
 def test_publish_keeps_old_versions(spark, scratch):
     base = os.path.join(scratch, "out")
     first = publish(spark.range(3), base)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitalstats.functions import schemes
-from vitalstats.functions.columns import col, first_int, leading_int, lookup
+from vitalstats.functions.columns import col, first_int, leading_int, lookup, trim_ws
 
 
 def age_band(age: str | Column, bands=schemes.AGE6, top=schemes.AGE6_TOP) -> Column:
@@ -55,8 +55,7 @@ def cause_group(code: str | Column, ranges=schemes.CAUSE_RANGES, default=schemes
 
 def normalized_code(code: str | Column) -> Column:
     """ICD-10 code trimmed, upper-cased and cut to its three-character category."""
-    trimmed = F.regexp_replace(col(code), r"^\s+|\s+$", "")
-    return F.substring(F.upper(trimmed), 1, 3)
+    return F.substring(F.upper(trim_ws(code)), 1, 3)
 
 
 def census_epoch(year: str | Column) -> Column:

@@ -6,8 +6,9 @@ inside whole-stage code generation and are visible to the optimizer.
 
 from __future__ import annotations
 
-import unicodedata
 import re
+import unicodedata
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,8 +54,8 @@ def parse_number(c: str | Column) -> Column:
 
 
 def trim_ws(c: str | Column) -> Column:
-    """Strip every kind of white space (tabs and newlines too) from both ends."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    """Strip every kind of white space, no-break spaces too, from both ends."""
+    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
 
 
 def not_in(c: str | Column, values) -> Column:
@@ -81,11 +82,6 @@ def concat_label(*cols: str | Column, sep: str = ":") -> Column:
     return F.concat_ws(sep, *[F.coalesce(col(c).cast("string"), F.lit("NA")) for c in cols])
 
 
-def flag(c: str | Column, value: str = "SI") -> Column:
-    """1 when the text equals ``value`` exactly, else 0 (null included)."""
-    return F.when(col(c) == value, 1).otherwise(0)
-
-
 def normalize_name(name: str) -> str:
     """Unique-friendly snake case: lower case, accents removed, runs of other
     characters replaced by one underscore, ends trimmed."""
@@ -97,15 +93,10 @@ def normalize_name(name: str) -> str:
 
 def normalize_names(names: list[str]) -> list[str]:
     """Normalise a header; blank names become ``x1``, ``x2`` … by position and
-    repeats get a numeric suffix."""
+    repeats get the first numeric suffix that no other name has."""
     out: list[str] = []
-    seen: dict[str, int] = {}
     for i, name in enumerate(names, start=1):
         base = normalize_name(name or "") or f"x{i}"
-        if base in seen:
-            seen[base] += 1
-            base = f"{base}_{seen[base]}"
-        else:
-            seen[base] = 1
-        out.append(base)
+        suffixed = (f"{base}_{n}" for n in count(2))
+        out.append(base if base not in out else next(n for n in suffixed if n not in out))
     return out

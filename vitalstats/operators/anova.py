@@ -65,11 +65,11 @@ def _fit_group(key, pdf):
 
 def two_way_anova(df: DataFrame, y: str, variables: Sequence[str], factor: str) -> DataFrame:
     """One F test per variable of ``y ~ variable + factor``.  Rows with a null
-    response, level or factor are left out of that variable's model."""
-    long = df.select(F.col(y).cast("double").alias("y"), F.col(factor).cast("string").alias("factor"),
-                     F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).cast("string").alias("level"))
+    response are left out; a null level or factor is a category of its own."""
+    long = df.select(F.col(y).cast("double").alias("y"), F.coalesce(F.col(factor).cast("string"), F.lit("")).alias("factor"),
+                     F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.coalesce(F.col(v).cast("string"), F.lit("")).alias("level"))
                                          for v in variables])).alias("v"))
-    cells = (long.filter(F.col("y").isNotNull() & F.col("factor").isNotNull() & F.col("v.level").isNotNull())
+    cells = (long.filter(F.col("y").isNotNull())
              .groupBy(F.col("v.variable").alias("variable"), F.col("v.level").alias("level"), "factor")
              .agg(F.count("*").alias("n"), F.sum("y").alias("s"), F.sum(F.col("y") * F.col("y")).alias("ss")))
     return cells.groupBy("variable").applyInPandas(_fit_group, ANOVA_SCHEMA)

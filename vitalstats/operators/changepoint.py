@@ -178,7 +178,8 @@ def changepoint_summary(df: DataFrame, x: str, y: str, series: Sequence[str] = (
 
     best = best_fit(cands, keys)
     z = z_value(confidence)
-    dof = F.col("N") - 6
+    # Six points leave nothing to judge the fit by: no deviation, no intervals.
+    dof = F.when(F.col("N") > 6, F.col("N") - 6)
     sigma = F.sqrt(F.col("total_sse") / dof)
     rows = [F.struct(F.lit("cp_1").alias("parameter"), F.col("b1").cast("double").alias("estimate"),
                      F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper")),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,39 +35,35 @@ def numeric_summary(df: DataFrame, column: str) -> DataFrame:
                       "mean", F.col("q")[2].alias("q3"), "max_age")
 
 
-def _as_text(field: T.StructField, value):
-    if isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
-    return value.cast("string")
-
-
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: type, rows, nulls, exact distinct count and the
     extremes in the column's own order written as text.
 
-    Counts and extremes come from one typed aggregate over the table.
-    Distinct counts come from one pass over the table unpivoted to
-    (column, value as text): casting to text keeps values distinct, and the
-    map-side de-duplication of (column, value) pairs keeps the shuffle to
-    the distinct values rather than the rows."""
+    The table is read once and reduced to one row per column and value, inside
+    each task first; everything else comes from those counts.  Whole numbers and
+    fractions are ordered as such, all other types as their text is."""
     fields = df.schema.fields
-    aggs = [F.count("*").alias("__rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"n{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(
-        F.lit(i).alias("__i"), F.lit(table_name).alias("table_name"), F.lit(f.name).alias("column_name"),
-        F.lit(f.dataType.simpleString()).alias("data_type"), F.col("__rows").alias("rows"),
-        (F.col("__rows") - F.col(f"n{i}")).alias("nulls"),
-        _as_text(f, F.col(f"lo{i}")).alias("min_value"), _as_text(f, F.col(f"hi{i}")).alias("max_value"),
-    ) for i, f in enumerate(fields)])
-    stats = wide.select(F.inline(rows))
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("__i"), F.col(f"`{f.name}`").cast("string").alias("v")) for i, f in enumerate(fields)
-    ])).alias("kv")).select("kv.*")
-    distinct = long.filter(F.col("v").isNotNull()).groupBy("__i").agg(F.count_distinct("v").alias("distinct_values"))
-    out = stats.join(distinct, "__i", "left")
-    return out.select("table_name", "column_name", "data_type", "rows", "nulls",
-                      F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"),
-                      "min_value", "max_value")
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("column"), F.col(f"`{f.name}`").cast("string").alias("value")) for i, f in enumerate(fields)
+    ])).alias("kv")).groupBy("kv.column", "kv.value").agg(F.count("*").alias("n"))
+    orders = {"whole": F.col("value").try_cast("long"), "fraction": F.col("value").try_cast("double"), "text": F.col("value")}
+    stats = values.groupBy("column").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+        *[F.struct(F.min(v).cast("string").alias("min"), F.max(v).cast("string").alias("max")).alias(k) for k, v in orders.items()])
+
+    def order_of(kind: T.DataType) -> str:
+        return "whole" if isinstance(kind, T.IntegralType) else "fraction" if isinstance(kind, T.FractionalType) else "text"
+
+    columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                                 F.lit(order_of(f.dataType)).alias("order")) for f in fields])
+    # Fractions of a second are left out of a time's text.
+    def extreme(end: str) -> Column:
+        text = F.coalesce(*[F.when(F.col("of.order") == k, F.col(f"{k}.{end}")) for k in orders])
+        return F.when(F.col("of.data_type").startswith("timestamp"), F.substring(text, 1, 19)).otherwise(text).alias(f"{end}_value")
+
+    empty = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("column"))
+    return (empty.join(stats, "column", "left").withColumn("of", F.get(columns, F.col("column")))
+            .select(F.lit(table_name).alias("table_name"), "of.column_name", "of.data_type",
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values")],
+                    extreme("min"), extreme("max")))

@@ -3,6 +3,8 @@ profiles and frequency tables of the raw case list and death register."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from vitalstats.operators.summaries import frequency_table, numeric_summary, tab
 from vitalstats.operators.validation import check_counts, with_failed_checks
 from vitalstats.operators.versions import latest_versions
 from vitalstats.sources import tables
-from vitalstats.sources.sinks import job_folder, publish, publish_table
+from vitalstats.sources.sinks import output_folder, publish, publish_table
 
 KEY, STAMP = "id_evento_caso", "ultima_actualizacion"
 
@@ -20,7 +22,7 @@ KEY, STAMP = "id_evento_caso", "ultima_actualizacion"
 def distinct_case_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The line list without exact repeated rows, published as Parquet."""
     out = tables.covid_cases(spark, folder).distinct()
-    return publish_table(out, output or job_folder(spark, "distinct_case_rows"))
+    return publish_table(out, output or output_folder(spark, "distinct_case_rows", folder))
 
 
 def merged_cases(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +34,7 @@ def merged_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def case_snapshot_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the update feed into the case table and publish the merged table."""
-    return publish_table(merged_cases(spark, folder), output or job_folder(spark, "case_snapshot_upsert"))
+    return publish_table(merged_cases(spark, folder), output or output_folder(spark, "case_snapshot_upsert", folder))
 
 
 def case_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,8 +61,8 @@ def case_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_case_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Update rows older than the version the merge keeps for their case."""
-    cases = tables.covid_cases(spark, folder).select(KEY, STAMP)
     updates = tables.case_updates(spark, folder).select(KEY, STAMP).distinct()
+    cases = tables.covid_cases(spark, folder).select(KEY, STAMP).join(updates, KEY, "left_semi")
     kept = cases.unionByName(updates).groupBy(KEY).agg(F.max(STAMP).alias("kept_at"))
     late = updates.join(kept, KEY, "inner").filter(F.col(STAMP) < F.col("kept_at"))
     return late.select(KEY, F.col(STAMP).alias("updated_at"), "kept_at",
@@ -90,17 +92,16 @@ def case_checks(known_province) -> dict:
 
 
 def case_validation_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Validate line-list rows: publish clean rows and quarantined rows with
-    their reasons, and return one row per distinct failing case version and
-    reason."""
-    base = output or job_folder(spark, "case_validation_quarantine")
+    """Validate line-list rows: publish them, clean and quarantined ones apart,
+    with their reasons, and return one row per distinct failing case version
+    and reason."""
+    base = output or output_folder(spark, "case_validation_quarantine", folder)
     cases = tables.covid_cases(spark, folder)
     known = tables.provinces(spark, folder).select(F.col("prov_id").alias("__known"))
     marked = cases.join(known, cases["residencia_provincia_id"] == known["__known"], "left")
     checked = with_failed_checks(marked, case_checks(F.col("__known").isNotNull())).drop("__known")
-    publish(checked.filter(F.size("failed_checks") == 0).drop("failed_checks"), f"{base}/clean")
-    path = publish(checked.filter(F.size("failed_checks") > 0), f"{base}/quarantine")
-    quarantined = spark.read.parquet(path)
+    path = publish(checked.withColumn("quarantined", F.size("failed_checks") > 0), base, partition_by=["quarantined"])
+    quarantined = spark.read.parquet(path).filter(F.col("quarantined").cast("boolean"))
     return (quarantined.select(KEY, STAMP, F.explode("failed_checks").alias("reason")).distinct())
 
 
@@ -126,9 +127,8 @@ def death_register_validation(spark: SparkSession, folder: str, output: str | No
     marked = deaths.join(known, first_int("jurisdiccion") == known["__known"], "left")
     checks = register_checks(F.col("__known").isNotNull())
     checked = with_failed_checks(marked, checks).drop("__known")
-    publish(checked.filter(F.size("failed_checks") > 0),
-            f"{output or job_folder(spark, 'death_register_validation')}/quarantine")
-    return check_counts(marked, checks, F.col("cantidad"))
+    path = publish(checked.filter(F.size("failed_checks") > 0), output or output_folder(spark, "death_register_validation", folder))
+    return check_counts(spark.read.parquet(path), {c: F.array_contains("failed_checks", c) for c in checks}, F.col("cantidad"))
 
 
 def raw_tables_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,3 +156,25 @@ def death_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency tables of the categorical fields of the raw death register."""
     return frequency_table(tables.monthly_deaths(spark, folder),
                            ["region", "jurisdiccion", "sexo_nombre", "grupo_etario", "grupo_causa_defuncion_CIE10"])
+
+
+def category_label_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories found in the raw tables beside the labels that they receive
+    by position, and whether there are as many of one as of the other."""
+    cases, monthly = tables.covid_cases(spark, folder), tables.monthly_deaths(spark, folder)
+    sex, region = F.col("sexo"), F.col("region")
+    checks = [
+        ("sexo", cases, sex, (F.col("clasificacion_resumen") == "Confirmado") & (sex != "NR"), schemes.SEX_LABELS.values()),
+        ("region", monthly, region, region != schemes.MONTHLY_REGION_UNKNOWN, schemes.MONTHLY_REGIONS.values()),
+        ("grupo_etario", monthly, F.col("grupo_etario"), F.col("grupo_etario").between(*schemes.MONTHLY_AGE_RANGE), schemes.AGE6_LABELS),
+        ("grupo_edad", tables.annual_register(spark, folder), F.col("grupo_edad"), F.col("grupo_edad").between(*schemes.ANNUAL_AGE_RANGE),
+         schemes.AGE4_LABELS),
+    ]
+    found = [rows.agg(F.sort_array(F.collect_set(F.when(wanted, level))).alias("levels"))
+             .select(F.lit(name).alias("columna"), "levels", F.array(*map(F.lit, labels)).alias("labels"))
+             for name, rows, level, wanted, labels in checks]
+    sizes = F.size("levels"), F.size("labels")
+    return (reduce(DataFrame.union, found)
+            .select("*", F.explode(F.sequence(F.lit(1), F.greatest(*sizes))).alias("position"))
+            .select("columna", "position", F.get("levels", F.col("position") - 1).alias("level"),
+                    F.get("labels", F.col("position") - 1).alias("label"), (sizes[0] == sizes[1]).alias("counts_match")))

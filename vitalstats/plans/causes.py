@@ -9,27 +9,28 @@ test is a left join that Spark turns into a broadcast at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstats.functions import schemes
 from vitalstats.functions.classify import (cause_group, jurisdiction_id, jurisdiction_name,
                                            monthly_region, normalized_code)
-from vitalstats.functions.columns import leading_int, lookup
+from vitalstats.functions.columns import leading_int, lookup, trim_ws
 from vitalstats.operators.rates import standardized_rate, strict_sum, with_crude_rate
 from vitalstats.operators.reshape import explode_domains, null_safe_join
 from vitalstats.plans.population import census_population, projected_population_from_cells
 from vitalstats.sources import tables
-from vitalstats.sources.sinks import job_folder, publish_csv, publish_table
+from vitalstats.sources.sinks import materialize, output_folder, publish_csv, publish_table
+from vitalstats.sources.workbook import workbook_name
 
-CODE_MAP_PATH = "raw/cause_icd_code_map_2024.xlsx"
+CODE_MAP = "cause_icd_code_map_2024.xlsx"
 CAUSE_KEYS = ["prov_id", "prov_nombre", "region", "anio_def", "mes_def", "sexo", "grupo_etario", "causa_def_c"]
 
 
-def code_map_rows(cells: DataFrame, path: str = CODE_MAP_PATH, sheet_index: int = 1, skip: int = 2) -> DataFrame:
+def code_map_rows(cells: DataFrame, workbook: str = CODE_MAP, sheet_index: int = 1, skip: int = 2) -> DataFrame:
     """Cause and ICD10 text of each row of the code map, below the title and
     header rows."""
-    rows = cells.filter((F.col("path") == path) & (F.col("sheet_index") == sheet_index) & (F.col("row") > skip))
+    rows = cells.filter((workbook_name("path") == workbook) & (F.col("sheet_index") == sheet_index) & (F.col("row") > skip))
     return (rows.filter(F.col("col").isin(1, 2)).groupBy("row")
             .agg(F.max(F.when(F.col("col") == 1, F.col("value"))).alias("cause"),
                  F.max(F.when(F.col("col") == 2, F.col("value"))).alias("icd10")))
@@ -42,12 +43,12 @@ def _pieces(icd10: Column, split_hyphen: bool) -> Column:
     return F.explode(F.split(text, ","))
 
 
-def garbage_codes_frame(cells: DataFrame, path: str = CODE_MAP_PATH) -> DataFrame:
+def garbage_codes_frame(cells: DataFrame, workbook: str = CODE_MAP) -> DataFrame:
     """One row per (cause, code) of the garbage causes.  A range keeps only its
     two ends and a sub-code keeps its category plus the following digit."""
-    rows = code_map_rows(cells, path).filter(F.col("cause").contains("Garbage"))
+    rows = code_map_rows(cells, workbook).filter(F.col("cause").contains("Garbage"))
     codes = rows.select("cause", _pieces(F.col("icd10"), True).alias("piece"))
-    return (codes.select("cause", F.regexp_replace("piece", r"^\s+|\s+$", "").alias("code"))
+    return (codes.select("cause", trim_ws("piece").alias("code"))
             .filter(F.col("code") != "").distinct())
 
 
@@ -56,20 +57,20 @@ def _code_number(code: Column) -> Column:
     return (F.ascii(F.substring(code, 1, 1)) - 65) * 100 + F.substring(code, 2, 2).cast("int")
 
 
-def garbage_codes_expanded_frame(cells: DataFrame, path: str = CODE_MAP_PATH) -> DataFrame:
+def garbage_codes_expanded_frame(cells: DataFrame, workbook: str = CODE_MAP) -> DataFrame:
     """Garbage codes with each range ``X-Y`` listed in full, letter by letter."""
-    rows = code_map_rows(cells, path).filter(F.col("cause").contains("Garbage"))
+    rows = code_map_rows(cells, workbook).filter(F.col("cause").contains("Garbage"))
     pieces = (rows.select("cause", _pieces(F.col("icd10"), False).alias("piece"))
-              .select("cause", F.regexp_replace("piece", r"^\s+|\s+$", "").alias("piece"))
+              .select("cause", trim_ws("piece").alias("piece"))
               .filter(F.col("piece") != ""))
     ends = F.split(F.col("piece"), "-")
-    lo = F.regexp_replace(F.get(ends, 0), r"^\s+|\s+$", "")
-    hi = F.regexp_replace(F.get(ends, 1), r"^\s+|\s+$", "")
+    lo = trim_ws(F.get(ends, 0))
+    hi = trim_ws(F.get(ends, 1))
     simple = r"^[A-Z][0-9]{2}$"
     is_range = (F.size(ends) == 2) & lo.rlike(simple) & hi.rlike(simple) & (_code_number(lo) <= _code_number(hi))
     expanded = F.transform(F.sequence(_code_number(lo), _code_number(hi)),
                            lambda k: F.concat(F.char(F.floor(k / 100) + 65), F.lpad((k % 100).cast("string"), 2, "0")))
-    fallback = F.filter(F.transform(ends, lambda e: F.regexp_replace(e, r"^\s+|\s+$", "")), lambda e: e != "")
+    fallback = F.filter(F.transform(ends, lambda e: trim_ws(e)), lambda e: e != "")
     codes = F.when(is_range, expanded).otherwise(fallback)
     return pieces.select("cause", F.explode(codes).alias("code")).distinct()
 
@@ -131,7 +132,7 @@ def cause_deaths_monthly(spark: SparkSession, folder: str, output: str | None =
     """Monthly deaths at 20+ by province, region, sex, band and cause group,
     garbage codes apart; published as CSV with a header."""
     out = _cause_deaths(spark, folder)
-    return publish_csv(out, output or job_folder(spark, "cause_deaths_monthly"))
+    return publish_csv(out, output or output_folder(spark, "cause_deaths_monthly", folder))
 
 
 def cause_deaths_monthly_normalized(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +158,6 @@ def cause_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     long = wide.select("causa_def", F.explode(F.array(*[
         F.struct(F.lit(label).alias("causa_def_c"), F.col(f"c{i}").alias("n")) for i, label in enumerate(labels)
     ])).alias("cell")).select("causa_def", "cell.causa_def_c", "cell.n")
-    from pyspark.sql import Window
     long = long.withColumn("__total", F.sum("n").over(Window.partitionBy("causa_def_c")))
     return long.filter(F.col("__total") > 0).select("causa_def", "causa_def_c", F.col("n").cast("long").alias("n"))
 
@@ -177,7 +177,7 @@ def excess_deaths_monthly(spark: SparkSession, folder: str, years=(2020, 2021, 2
     """Observed deaths per region, cause and month against the mean of the same
     month in the baseline years (a year without deaths counts as 0)."""
     c = _cause_deaths(spark, folder)
-    totals = c.groupBy("region", "causa_def_c", "anio_def", "mes_def").agg(F.sum("n").alias("total"))
+    totals = materialize(c.groupBy("region", "causa_def_c", "anio_def", "mes_def").agg(F.sum("n").alias("total")))
     pairs = totals.select("region", "causa_def_c").distinct()
     grid = explode_domains(pairs, {"anio_def": list(years), "mes_def": list(range(1, 13))})
     b0, b1 = baseline_years
@@ -217,8 +217,9 @@ def cause_crude_rate_annual(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*keys, "deaths", "proy_pob", "rate", "rate_lower", "rate_upper")
 
 
-def _found_causes(c: DataFrame) -> Column:
-    return c.select(F.collect_set("causa_def_c").alias("s")).scalar()
+def _found_causes(totals: DataFrame) -> Column:
+    """The causes in a small table of totals, as one array."""
+    return totals.select(F.collect_set("causa_def_c").alias("s")).scalar()
 
 
 def cause_standardized_rate_annual(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,9 +229,9 @@ def cause_standardized_rate_annual(spark: SparkSession, folder: str) -> DataFram
     provs = proj.select("prov_id").distinct()
     grid = explode_domains(provs, {"anio_def": list(range(2015, 2022)), "grupo_edad": schemes.AGE6_LABELS,
                                    "sexo": schemes.SEXES})
-    grid = grid.withColumn("causa_def_c", F.explode(_found_causes(c)))
-    x = (c.groupBy("anio_def", "prov_id", F.col("grupo_etario").alias("grupo_edad"), "sexo", "causa_def_c")
-         .agg(F.sum("n").alias("x")))
+    x = materialize(c.groupBy("anio_def", "prov_id", F.col("grupo_etario").alias("grupo_edad"), "sexo", "causa_def_c")
+                    .agg(F.sum("n").alias("x")))
+    grid = grid.withColumn("causa_def_c", F.explode(_found_causes(x)))
     n = proj.select(F.col("anio").alias("anio_def"), "prov_id", "grupo_edad", "sexo", F.col("proy_pob").alias("n"))
     w = (census.filter(F.col("anio_censo") == 2010).groupBy("grupo_edad", "sexo")
          .agg(F.sum("poblacion").alias("w")))
@@ -248,12 +249,11 @@ def cause_standardized_rate_annual(spark: SparkSession, folder: str) -> DataFram
 def cause_national_trend(spark: SparkSession, folder: str) -> DataFrame:
     """National crude and standardised rates by cause, year and sex, 2015-2021."""
     c, proj, census = _annual_cause_strata(spark, folder)
-    seed = c.select(F.lit(1).alias("one")).limit(1)
-    grid = explode_domains(seed, {"anio_def": list(range(2015, 2022)), "sexo": schemes.SEXES,
-                                  "grupo_edad": schemes.AGE6_LABELS}).drop("one")
-    grid = grid.withColumn("causa_def_c", F.explode(_found_causes(c)))
-    x = (c.groupBy("anio_def", "sexo", F.col("grupo_etario").alias("grupo_edad"), "causa_def_c")
-         .agg(F.sum("n").alias("x")))
+    x = materialize(c.groupBy("anio_def", "sexo", F.col("grupo_etario").alias("grupo_edad"), "causa_def_c")
+                    .agg(F.sum("n").alias("x")))
+    grid = explode_domains(spark.range(2015, 2022).select(F.col("id").cast("int").alias("anio_def")),
+                           {"sexo": schemes.SEXES, "grupo_edad": schemes.AGE6_LABELS})
+    grid = grid.withColumn("causa_def_c", F.explode(_found_causes(x)))
     n = (proj.groupBy(F.col("anio").alias("anio_def"), "grupo_edad", "sexo")
          .agg(F.sum("proy_pob").alias("n")))
     w = (census.filter(F.col("anio_censo") == 2010).groupBy("grupo_edad", "sexo")
@@ -277,7 +277,7 @@ def monthly_register_compaction(spark: SparkSession, folder: str, output: str |
     d = tables.monthly_deaths(spark, folder)
     keys = [c for c in d.columns if c != "cantidad"]
     out = d.groupBy(*keys).agg(F.sum("cantidad").cast("long").alias("cantidad"))
-    return publish_table(out, output or job_folder(spark, "monthly_register_compaction"))
+    return publish_table(out, output or output_folder(spark, "monthly_register_compaction", folder))
 
 
 def register_reconciliation(spark: SparkSession, folder: str, years=(2015, 2022)) -> DataFrame:
@@ -296,3 +296,45 @@ def register_reconciliation(spark: SparkSession, folder: str, years=(2015, 2022)
     return out.select(F.col("anio").cast("int").alias("anio"), "prov_id", m.alias("monthly_total"),
                       a.alias("annual_total"), (m - a).alias("difference"),
                       F.when(a != 0, (m - a) / a).alias("rel_difference"))
+
+
+def excess_deaths_by_cause_annual(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly deaths by cause and province in 2020-2022 against the linear trend
+    of 2015-2019, beside the plain average of those years.
+
+    The five base years lie around 2017, so the trend is (2 * sum + (year - 2017)
+    * moment) / 10 in whole numbers, and its sign is exact."""
+    year = F.col("anio_def")
+    base = year.between(2015, 2019)
+
+    def total(condition: Column, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
+
+    per_cause = _cause_deaths(spark, folder).groupBy("prov_id", "causa_def_c").agg(
+        total(base, F.col("n")).alias("deaths"), total(base, F.col("n") * (year - 2017)).alias("moment"),
+        F.array(*[F.struct(F.lit(y).alias("anio_def"), total(year == y, F.col("n")).alias("observed")) for y in (2020, 2021, 2022)])
+        .alias("years"))
+    expected = (2 * F.col("deaths") + (F.col("anio_def") - 2017) * F.col("moment")) / 10
+    return (per_cause.select("*", F.inline("years"))
+            .withColumns({"expected": expected, "average": F.col("deaths") / 5})
+            .select("prov_id", "causa_def_c", "anio_def", "observed", "expected", "average",
+                    (F.col("observed") - F.col("expected")).alias("excess"),
+                    (F.col("observed") - F.col("average")).alias("excess_average"),
+                    F.when(F.col("expected") > 0, F.col("observed") / F.col("expected")).alias("ratio")))
+
+
+def cause_deaths_sorted_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the monthly deaths by cause as CSV sorted by its keys, and read it
+    back with ``linea``, each row's place in the published order.
+
+    Regions keep the order of the register's codes; nulls come last."""
+    region_place = F.array_position(F.array(*map(F.lit, schemes.MONTHLY_REGIONS.values())), F.col("region"))
+    keys = [region_place if k == "region" else F.col(k) for k in CAUSE_KEYS]
+    published = publish_csv(_cause_deaths(spark, folder).orderBy(*[k.asc_nulls_last() for k in keys]),
+                            output or output_folder(spark, "cause_deaths_sorted_export", folder))
+    # Files are named in the order of their contents, and each is read by one task.
+    lines = materialize(published.select("*", F.col("_metadata.file_name").alias("file"), F.monotonically_increasing_id().alias("at")))
+    before = lines.groupBy("file").count().select(
+        "file", (F.sum("count").over(Window.orderBy("file")) - F.col("count")).alias("before"))
+    place = F.row_number().over(Window.partitionBy("file").orderBy("at"))
+    return lines.join(before, "file").select((F.col("before") + place).alias("linea"), *CAUSE_KEYS, "n")

@@ -17,9 +17,9 @@ from vitalstats.functions.classify import age_band, region_by_name, sex_label
 from vitalstats.functions.columns import parse_ymd
 from vitalstats.operators.rates import standardized_rate, strict_sum, with_crude_rate
 from vitalstats.operators.reshape import complete_grid, explode_domains
-from vitalstats.plans.population import census_population, projected_population_from_cells
+from vitalstats.plans.population import census_population, projected_population_from_cells, projected_totals
 from vitalstats.sources import tables
-from vitalstats.sources.sinks import job_folder, publish_csv
+from vitalstats.sources.sinks import materialize, output_folder, publish_csv
 
 
 def confirmed() -> Column:
@@ -63,7 +63,7 @@ def covid_deaths(cases: DataFrame) -> DataFrame:
 
 
 def with_parsed_dates(cases: DataFrame) -> DataFrame:
-    """Every ``fecha*`` column parsed as a date (Catalyst drops the unused ones)."""
+    """The cases with every ``fecha`` column as a date, null where it is not one."""
     return cases.withColumns({c: parse_ymd(c) for c in cases.columns if c.startswith("fecha")})
 
 
@@ -74,11 +74,12 @@ def covid_deaths_monthly(spark: SparkSession, folder: str, output: str | None =
     cases = tables.covid_cases(spark, folder)
     deaths = covid_deaths(cases).withColumn("region", region_by_name("prov_nombre"))
     keys = ["region", "prov_id", "prov_nombre", "anio_def", "mes_def", "grupo_edad", "sexo"]
-    counts = deaths.groupBy(*keys).agg(F.count("*").alias("n_def_covid"))
+    # The grid takes its values from the counts, so they are made once.
+    counts = materialize(deaths.groupBy(*keys).agg(F.count("*").alias("n_def_covid")))
     full = complete_grid(counts, ["region", "prov_id", "prov_nombre"],
                          ["anio_def", "mes_def", "grupo_edad", "sexo"], "n_def_covid")
     out = full.select(*keys, F.col("n_def_covid").cast("long"))
-    return publish_csv(out, output or job_folder(spark, "covid_deaths_monthly"))
+    return publish_csv(out, output or output_folder(spark, "covid_deaths_monthly", folder))
 
 
 def covid_deaths_monthly_full_grid(spark: SparkSession, folder: str, years=(2020, 2021, 2022)) -> DataFrame:
@@ -217,14 +218,15 @@ def case_age_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
                     F.col("q")[2].alias("p90")))
 
 
-def distinct_cases_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def distinct_cases_approx(spark: SparkSession, folder: str, lg_buckets: int = 14) -> DataFrame:
     """Approximate distinct cases per province and opening month over the line
-    list and its update feed (HyperLogLog++, relative error ``rsd``)."""
+    list and its update feed, from mergeable sketches of 2 ** ``lg_buckets``
+    buckets.  Small groups are counted exactly, larger ones within about 1 %."""
     cols = ["id_evento_caso", "residencia_provincia_id", "fecha_apertura"]
     rows = (tables.covid_cases(spark, folder).select(*cols)
             .unionByName(tables.case_updates(spark, folder).select(*cols)))
     return (rows.groupBy(F.col("residencia_provincia_id").alias("prov_id"), *_opening_month())
-            .agg(F.approx_count_distinct("id_evento_caso", rsd).cast("long").alias("estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id_evento_caso", F.lit(lg_buckets))).alias("estimate")))
 
 
 def covid_share_of_deaths(spark: SparkSession, folder: str, years=(2020, 2021, 2022)) -> DataFrame:
@@ -262,3 +264,50 @@ def reporting_province_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     cond = confirmed() & (F.col("residencia_provincia_id") != F.col("carga_provincia_id"))
     rows = distinct_cases(cases, cond, ["residencia_provincia_id", "carga_provincia_id"])
     return rows.groupBy("residencia_provincia_id", "carga_provincia_id").agg(F.count("*").alias("cases"))
+
+
+def clean_covid_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Adult confirmed residents, dead or alive, one row per case, with real
+    dates and with sex, age band and region labelled."""
+    kept = tables.covid_cases(spark, folder).filter(resident_adult()).distinct()
+    return with_parsed_dates(kept).select(
+        "id_evento_caso", sex_label("sexo").alias("sexo"), "edad", age_band("edad").alias("grupo_edad"),
+        "edad_anios_meses", "residencia_pais_nombre", F.col("residencia_provincia_id").alias("prov_id"),
+        F.col("residencia_provincia_nombre").alias("prov_nombre"),
+        region_by_name("residencia_provincia_nombre").alias("region"), "residencia_departamento_id",
+        "residencia_departamento_nombre", "carga_provincia_id", "carga_provincia_nombre", "fecha_inicio_sintomas",
+        "fecha_apertura", "sepi_apertura", "fecha_internacion", "cuidado_intensivo", "fecha_cui_intensivo", "fallecido",
+        "fecha_fallecimiento", "asistencia_respiratoria_mecanica", "origen_financiamiento", "clasificacion",
+        "clasificacion_resumen", "fecha_diagnostico", "ultima_actualizacion")
+
+
+def case_fatality_by_age_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths among confirmed adult residents by age band and week of case opening."""
+    rows = distinct_cases(tables.covid_cases(spark, folder), resident_adult(), ["edad", "fecha_apertura", "sepi_apertura", "fallecido"])
+    return (rows.groupBy(F.year(parse_ymd("fecha_apertura")).alias("anio"), F.col("sepi_apertura").alias("semana"),
+                         age_band("edad").alias("grupo_edad"))
+            .agg(F.count("*").alias("cases"), F.count_if(F.col("fallecido") == "SI").alias("deaths"))
+            .withColumn("cfr", F.col("deaths") / F.col("cases")))
+
+
+def case_incidence_14_days(spark: SparkSession, folder: str, first: str = "2020-03-01", last: str = "2022-12-31") -> DataFrame:
+    """Confirmed cases of the last 14 days per province and day, per 100,000
+    inhabitants and against the 14 days before."""
+    rows = distinct_cases(tables.covid_cases(spark, folder), confirmed() & (F.col("residencia_pais_nombre") == "Argentina"),
+                          ["residencia_provincia_id", "fecha_apertura"])
+    daily = (rows.groupBy(F.col("residencia_provincia_id").alias("prov_id"), parse_ymd("fecha_apertura").alias("fecha"))
+             .agg(F.count("*").alias("cases")))
+    start, end = F.to_date(F.lit(first)), F.to_date(F.lit(last))
+    # The days before the first one only feed its windows.
+    days = tables.provinces(spark, folder).select("prov_id", F.explode(F.sequence(F.date_sub(start, 27), end)).alias("fecha"))
+
+    def cases_in(from_day: int, to_day: int) -> Column:
+        return F.sum("new_cases").over(Window.partitionBy("prov_id").orderBy("fecha").rowsBetween(from_day, to_day))
+
+    waves = (days.join(daily, ["prov_id", "fecha"], "left").withColumn("new_cases", F.coalesce("cases", F.lit(0)).cast("long"))
+             .withColumns({"cases_14d": cases_in(-13, 0), "previous_14d": F.coalesce(cases_in(-27, -14), F.lit(0))})
+             .filter(F.col("fecha") >= start).withColumn("anio", F.year("fecha")))
+    out = waves.join(projected_totals(tables.report_cells(spark, folder)), ["prov_id", "anio"], "left")
+    return out.select("prov_id", "fecha", "new_cases", "cases_14d", "previous_14d", "poblacion",
+                      F.when(F.col("poblacion") > 0, F.col("cases_14d") / F.col("poblacion") * 100_000).alias("incidence_14d"),
+                      F.when(F.col("previous_14d") > 0, F.col("cases_14d") / F.col("previous_14d")).alias("ratio"))

@@ -11,17 +11,18 @@ shuffle works on a table whose size does not grow with the register.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstats.functions import schemes
 from vitalstats.functions.classify import cause_group, census_epoch, region_by_id
 from vitalstats.functions.columns import concat_label, leading_int, lookup, not_in
-from vitalstats.operators.rates import standardized_rate, strict_sum, with_crude_rate
+from vitalstats.functions.stats import z_value
+from vitalstats.operators.rates import dsr_aggregates, dsr_columns, standardized_rate, strict_sum, with_crude_rate
 from vitalstats.operators.reshape import explode_domains
-from vitalstats.plans.population import census_population
+from vitalstats.plans.population import census_population, projected_population_from_cells
 from vitalstats.sources import tables
-from vitalstats.sources.sinks import job_folder, publish_table
+from vitalstats.sources.sinks import materialize, output_folder, publish_table
 
 STRATUM = ["anio_defun", "prov_id", "prov_nombre", "grupo_edad", "sexo"]
 
@@ -34,7 +35,7 @@ def annual_register_union(spark: SparkSession, folder: str) -> DataFrame:
 def annual_deaths_union(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append the annual death files into one register and publish it."""
     out = annual_register_union(spark, folder)
-    return publish_table(out, output or job_folder(spark, "annual_deaths_union"))
+    return publish_table(out, output or output_folder(spark, "annual_deaths_union", folder))
 
 
 def adult_register(register: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def complete_strata(spark: SparkSession, folder: str) -> DataFrame:
     other domains from the province table and the band scheme, so the grid
     is built with generators, not joins.
     """
-    deaths = diabetes_deaths_annual(spark, folder)
+    deaths = materialize(diabetes_deaths_annual(spark, folder))
     provinces = tables.provinces(spark, folder)
     census4 = census_population(tables.workbook_cells(spark, folder), schemes.AGE4, schemes.AGE4_TOP)
     years = deaths.select(F.collect_set("anio_defun").alias("y"))
@@ -261,7 +262,6 @@ def top_causes_by_province(spark: SparkSession, folder: str, k: int = 10) -> Dat
 
     The rank filter lets Spark keep only the top rows per province inside
     each task before the shuffle (window group limit)."""
-    from pyspark.sql import Window
     reg = tables.annual_register(spark, folder)
     prov = tables.provinces(spark, folder).select("prov_id")
     deaths = (reg.join(prov, reg["jurisdiccion_de_residencia_id"] == prov["prov_id"], "left_semi")
@@ -271,3 +271,49 @@ def top_causes_by_province(spark: SparkSession, folder: str, k: int = 10) -> Dat
     w = Window.partitionBy("prov_id").orderBy(F.col("deaths").desc(), F.col("code").asc_nulls_last())
     ranked = deaths.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("prov_id", F.col("rank").cast("int").alias("rank"), "code", "deaths")
+
+
+def standardized_rate_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Each province's standardised rate over that of every other province and of
+    the nation (id 0), per year, with 95% limits on the logarithmic scale."""
+    strata = materialize(_national_strata(spark, folder).select("anio_defun", "prov_id", "grupo_edad", "sexo", "x", "n", "w"))
+    nation = (strata.groupBy("anio_defun", F.lit(0).alias("prov_id"), "grupo_edad", "sexo")
+              .agg(F.sum("x").alias("x"), strict_sum("n").alias("n"), F.first("w").alias("w")))
+    sums = strata.unionByName(nation).groupBy("anio_defun", "prov_id").agg(*dsr_aggregates("x", "n", "w"))
+    rate = F.col("__s1") / F.col("__w")
+    areas = materialize(sums.withColumns(dsr_columns(("dsr", "lower", "upper"))).select(
+        "anio_defun", "prov_id", "dsr", F.when(F.col("dsr").isNotNull(), F.col("__s2") / F.pow("__w", F.lit(2)) / rate / rate).alias("spread")))
+    others = areas.select("anio_defun", F.col("prov_id").alias("ref_id"), F.col("dsr").alias("ref_dsr"), F.col("spread").alias("ref_spread"))
+    ratio, width = F.col("dsr") / F.col("ref_dsr"), z_value() * F.sqrt(F.col("spread") + F.col("ref_spread"))
+    return (areas.filter("prov_id <> 0").join(others, "anio_defun").filter("prov_id <> ref_id")
+            .select("anio_defun", "prov_id", "ref_id", "dsr", "ref_dsr", ratio.alias("ratio"),
+                    (ratio * F.exp(-width)).alias("ratio_lower"), (ratio * F.exp(width)).alias("ratio_upper")))
+
+
+def diabetes_rate_projected_population(spark: SparkSession, folder: str, years=(2010, 2023)) -> DataFrame:
+    """Crude diabetes death rate per year, province, band and sex over each
+    year's own projected population, with zero where nobody died."""
+    keys = ["anio_defun", "prov_id", "grupo_edad", "sexo"]
+    grid = explode_domains(tables.provinces(spark, folder).select("prov_id"), {
+        "anio_defun": list(range(years[0], years[1] + 1)), "grupo_edad": schemes.AGE4_LABELS, "sexo": schemes.SEXES})
+    deaths = diabetes_deaths_annual(spark, folder).groupBy(*keys).agg(F.sum("defun_dm").alias("deaths"))
+    people = (projected_population_from_cells(tables.report_cells(spark, folder), bands=schemes.AGE4, top=schemes.AGE4_TOP)
+              .withColumnRenamed("anio", "anio_defun"))
+    out = (grid.join(deaths, keys, "left").join(people, keys, "left")
+           .withColumn("deaths", F.coalesce("deaths", F.lit(0)).cast("long")))
+    return with_crude_rate(out, "deaths", "proy_pob", ("tasa_br", "tasa_br_lower", "tasa_br_upper")).select(
+        *keys, "deaths", "proy_pob", "tasa_br", "tasa_br_lower", "tasa_br_upper")
+
+
+def mortality_table_encoded(spark: SparkSession, folder: str, codebook: str | None = None) -> DataFrame:
+    """The mortality table with category codes for its text columns.
+
+    A code is the place, from 1, of a text among the column's texts in byte order.
+    The codebook (column, code, text) is published under ``codebook``."""
+    table = materialize(mortality_table(spark, folder))
+    coded = ["prov_nombre", "grupo_edad", "sexo", "region"]
+    texts = table.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in coded])
+    book = texts.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("texts")) for c in coded])).alias("c"))
+    publish_table(book.select("c.column", F.posexplode("c.texts").alias("code", "text")).withColumn("code", F.col("code") + 1),
+                  codebook or output_folder(spark, "mortality_codebook", folder))
+    return table.withColumns({c: F.array_position(texts.select(c).scalar(), F.col(c)).cast("int") for c in coded})

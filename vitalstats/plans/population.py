@@ -3,7 +3,7 @@
 Both inputs arrive as spreadsheet cells (``path, sheet_index, sheet, row,
 col, value``).  A census sheet stacks one block per province under an
 ``AREA # <id>`` row; a projection workbook has one sheet per province with
-two blocks of six years side by side.  The jobs below rebuild tidy tables
+blocks of six years side by side.  The jobs below rebuild tidy tables
 from those layouts with a fill-down window, joins against the header cells
 and one aggregate.
 """
@@ -20,14 +20,15 @@ from vitalstats.functions.classify import age_band_from_lower
 from vitalstats.functions.columns import first_int, leading_int, parse_number
 from vitalstats.operators.reshape import fill_down
 from vitalstats.sources import tables
-from vitalstats.sources.workbook import rows_of
+from vitalstats.sources.sinks import materialize, output_folder, publish_csv
+from vitalstats.sources.workbook import read_workbooks, rows_of, workbook_name
 
 
 @dataclass(frozen=True)
 class CensusSheet:
     """Where one census report lives and which column holds each sex."""
     year: int
-    path: str
+    workbook: str
     sheet_index: int = 1
     label_col: int = 2
     male_col: int = 3
@@ -36,18 +37,18 @@ class CensusSheet:
 
 # Census reports: 2001 and 2010 list men first, 2022 lists women first.
 CENSUS_SHEETS = (
-    CensusSheet(2001, "raw/census_2001_population_age_sex.xlsx"),
-    CensusSheet(2010, "raw/census_2010_population_age_sex.xlsx"),
-    CensusSheet(2022, "raw/census_2022_population_age_sex.xlsx", male_col=4, female_col=3),
+    CensusSheet(2001, "census_2001_population_age_sex.xlsx"),
+    CensusSheet(2010, "census_2010_population_age_sex.xlsx"),
+    CensusSheet(2022, "census_2022_population_age_sex.xlsx", male_col=4, female_col=3),
 )
 
 
 @dataclass(frozen=True)
 class ProjectionLayout:
     """Layout of the provincial projection workbook."""
-    path: str = "raw/population_projections_by_province_2010_2040.xlsx"
+    workbook: str = "population_projections_by_province_2010_2040.xlsx"
     first_sheet: int = 3
-    blocks: tuple = ((3, 28), (31, 56))
+    blocks: tuple = ((3, 28), (31, 56), (59, 84))
     year_cols: tuple = (2, 6, 10, 14, 18, 22)
     label_col: int = 1
     male_offset: int = 1
@@ -60,7 +61,7 @@ PROJECTION = ProjectionLayout()
 def _pick(path_col, sheets: tuple[CensusSheet, ...], attr: str):
     expr = None
     for s in sheets:
-        cond = path_col == s.path
+        cond = workbook_name(path_col) == s.workbook
         expr = F.when(cond, getattr(s, attr)) if expr is None else expr.when(cond, getattr(s, attr))
     return expr
 
@@ -76,7 +77,7 @@ def census_population(cells: DataFrame, bands=schemes.AGE6, top=schemes.AGE6_TOP
     """
     wanted = None
     for s in sheets:
-        c = (F.col("path") == s.path) & (F.col("sheet_index") == s.sheet_index)
+        c = (workbook_name("path") == s.workbook) & (F.col("sheet_index") == s.sheet_index)
         wanted = c if wanted is None else wanted | c
     label_cols = {s.label_col for s in sheets}
     value_cols = {s.male_col for s in sheets} | {s.female_col for s in sheets}
@@ -88,7 +89,7 @@ def census_population(cells: DataFrame, bands=schemes.AGE6, top=schemes.AGE6_TOP
     def by_col(attr):
         expr = None
         for s in sheets:
-            cond = F.col("path") == s.path
+            cond = workbook_name("path") == s.workbook
             v = cell_of[getattr(s, attr)]
             expr = F.when(cond, v) if expr is None else expr.when(cond, v)
         return expr
@@ -126,7 +127,7 @@ def projected_population_from_cells(cells: DataFrame, layout: ProjectionLayout =
     kept when its label starts with an age of at least the first band's
     lower bound and every men and women cell of the block is present.
     """
-    sheets = cells.filter((F.col("path") == layout.path) & (F.col("sheet_index") >= layout.first_sheet))
+    sheets = cells.filter((workbook_name("path") == layout.workbook) & (F.col("sheet_index") >= layout.first_sheet))
     block = None
     for i, (r0, r1) in enumerate(layout.blocks):
         cond = F.col("row").between(r0, r1)
@@ -186,6 +187,26 @@ def projected_population(spark: SparkSession, folder: str) -> DataFrame:
     return projected_population_from_cells(tables.workbook_cells(spark, folder))
 
 
+def projected_totals(cells: DataFrame, layout: ProjectionLayout = PROJECTION) -> DataFrame:
+    """Projected population of all ages and both sexes by year and province,
+    from the row labelled ``Total`` of each block."""
+    sheets = cells.filter((workbook_name("path") == layout.workbook) & (F.col("sheet_index") >= layout.first_sheet))
+    blocks = F.array(*[F.struct(F.lit(first).alias("first"), F.lit(last).alias("last")) for first, last in layout.blocks])
+    block = F.get(F.filter(blocks, lambda b: F.col("row").between(b["first"], b["last"])), 0)
+    placed = sheets.withColumn("first", block["first"]).filter("first is not null")
+    rows = placed.groupBy("sheet", "first", "row").agg(
+        F.max(F.when(F.col("col") == layout.label_col, F.col("value"))).alias("label"),
+        *[F.max(F.when(F.col("col") == c, F.col("value"))).alias(f"c{c}") for c in layout.year_cols])
+    per_block = rows.groupBy("sheet", "first").agg(*[
+        F.struct(F.max(F.when(F.col("row") == F.col("first"), first_int(f"c{c}"))).alias("anio"),
+                 F.max(F.when((F.col("row") > F.col("first")) & (F.col("label") == "Total"), parse_number(f"c{c}"))).alias("total"))
+        .alias(f"y{c}") for c in layout.year_cols])
+    return (per_block.select(first_int(F.substring("sheet", 1, 2)).alias("prov_id"),
+                             F.explode(F.array(*[f"y{c}" for c in layout.year_cols])).alias("y"))
+            .filter("y.anio is not null")
+            .select("prov_id", "y.anio", F.col("y.total").cast("long").alias("poblacion")))
+
+
 def population_table_frame(cells: DataFrame) -> DataFrame:
     proj = projected_population_from_cells(cells)
     census = census_population(cells)
@@ -199,9 +220,14 @@ def population_table_frame(cells: DataFrame) -> DataFrame:
 def population_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Yearly projections beside the 2010 and 2022 census populations,
     published as CSV with a header."""
-    from vitalstats.sources.sinks import job_folder, publish_csv
     out = population_table_frame(tables.workbook_cells(spark, folder))
-    return publish_csv(out, output or job_folder(spark, "population_table"))
+    return publish_csv(out, output or output_folder(spark, "population_table", folder))
+
+
+def population_from_workbooks(spark: SparkSession, workbooks: str, output: str) -> DataFrame:
+    """The population table of the .xlsx reports in a folder, for all years that
+    they project, published as CSV with a header under ``output``."""
+    return publish_csv(population_table_frame(materialize(read_workbooks(spark, workbooks))), output)
 
 
 def denominator_consistency(spark: SparkSession, folder: str) -> DataFrame:

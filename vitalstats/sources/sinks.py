@@ -13,6 +13,8 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -54,22 +56,44 @@ def shared_root(spark: SparkSession) -> str:
     return _local_roots[key]
 
 
-def job_folder(spark: SparkSession, job: str) -> str:
-    """A folder of this run for ``job`` under the shared root."""
-    return f"{shared_root(spark)}/vitalstats/{job}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+def _named(spark: SparkSession, job: str, key: str) -> str:
+    return f"{shared_root(spark)}/vitalstats/{job}/{sha256(key.encode()).hexdigest()[:16]}"
+
+
+def output_folder(spark: SparkSession, job: str, folder: str) -> str:
+    """Where ``job`` publishes its results for the tables in ``folder``.  It is the
+    same for every run, so a new result replaces the one before it."""
+    return _named(spark, job, folder.rstrip("/"))
+
+
+def state_folder(spark: SparkSession, job: str, folder: str, tables: Sequence[str]) -> str:
+    """Where ``job`` keeps what it has done with ``tables`` of ``folder``.
+
+    A later run finds it and goes on from there.  The files' names, sizes and
+    times are part of the key, so changed input starts anew."""
+    files = (spark.read.format("binaryFile").load([f"{folder.rstrip('/')}/{t}.parquet" for t in tables])
+             .agg(F.sum(F.xxhash64("path", "length", "modificationTime") % (1 << 40))).first()[0])
+    return _named(spark, job, f"{folder.rstrip('/')} {files}")
 
 
 def new_run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def log_records(spark: SparkSession, base: str) -> DataFrame | None:
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The records of a log, or None if nothing has been logged yet."""
     try:
-        return spark.read.schema(_LOG_SCHEMA).json(f"{base}/_log")
-    except AnalysisException:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def log_records(spark: SparkSession, base: str) -> DataFrame | None:
+    return read_log(spark, f"{base}/_log", _LOG_SCHEMA)
+
+
 def append_log(spark: SparkSession, base: str, run_id: str, path: str, fmt: str, tag: str = "") -> None:
     row = [(run_id, path, fmt, time.time_ns(), tag)]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{base}/_log")
@@ -85,12 +109,13 @@ def latest_record(spark: SparkSession, base: str, tag: str | None = None):
     return rows[0] if rows else None
 
 
-def publish(df: DataFrame, base: str, fmt: str = "parquet", tag: str = "", **options) -> str:
+def publish(df: DataFrame, base: str, fmt: str = "parquet", tag: str = "", partition_by: Sequence[str] = (),
+            **options) -> str:
     """Write ``df`` as a new version under ``base`` and make it the current one."""
     spark = df.sparkSession
     run_id = new_run_id()
     path = f"{base}/run={run_id}"
-    df.write.format(fmt).options(**options).mode("errorifexists").save(path)
+    df.write.format(fmt).options(**options).partitionBy(*partition_by).mode("errorifexists").save(path)
     append_log(spark, base, run_id, path, fmt, tag)
     return path
 
@@ -108,6 +133,8 @@ def read_current(spark: SparkSession, base: str, schema: T.StructType | None = N
 
 CSV_OPTIONS = {
     "header": "true",
+    # A quote inside a value is doubled, as other programs write and read it.
+    "escape": '"',
     # Spark's CSV writer trims values by default; text is kept as written.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -116,13 +143,13 @@ CSV_OPTIONS = {
 # The writer marks null as an unquoted empty field and empty text as "".
 # Reading with a null marker that never occurs in text (NUL) keeps the two
 # apart: the unquoted empty field reads as null, the quoted one as "".
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true"}
 
 
 def publish_csv(df: DataFrame, base: str) -> DataFrame:
     """Publish ``df`` as CSV with a header and return the published table,
-    read back with ``df``'s schema.  Values keep their leading and trailing
-    spaces, and empty text stays distinct from null."""
+    read back with ``df``'s schema.  Values keep their spaces, quotes and line
+    breaks, and empty text stays distinct from null."""
     spark = df.sparkSession
     path = publish(df, base, "csv", **CSV_OPTIONS)
     return spark.read.schema(df.schema).options(**CSV_READ_OPTIONS).csv(path)

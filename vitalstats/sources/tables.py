@@ -84,18 +84,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def stream_location(folder: str, name: str) -> tuple[str, dict]:
-    """Path and options to read table ``name`` as a file stream.
-
-    A table stored as a folder of Parquet files is streamed from that folder;
-    a table stored as one file is streamed from its parent folder, filtered
-    to that file's name."""
-    import os
-    path = table_path(folder, name)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        return folder.rstrip("/"), {"pathGlobFilter": f"{name}.parquet"}
-    return path, {}
+def stream_path(folder: str, name: str) -> str:
+    """Path pattern to read table ``name`` as a file stream, whether it is stored
+    as one file or as a folder of them."""
+    return f"{folder.rstrip('/')}/{{{name}}}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -106,14 +98,15 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             null_value: str = "NA") -> DataFrame:
+             null_value: str = "NA", multi_line: bool = False) -> DataFrame:
     """Delimited text with a header row, as open-data portals publish the
     line list and registers.  With ``schema`` every column is read as text
     and then matched to the schema by header name and cast, so files whose
     columns come in another order still line up; without it types are
     inferred from the data (one extra pass).  ``null_value`` and empty
-    fields read as null."""
-    reader = spark.read.option("header", "true").option("nullValue", null_value)
+    fields read as null.  Set ``multi_line`` if values hold line breaks; a file
+    is then read by one task."""
+    reader = spark.read.options(header=True, escape='"', nullValue=null_value, multiLine=multi_line)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return conform(reader.csv(path), schema)
@@ -139,6 +132,11 @@ def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "workbook_cells", CELLS_SCHEMA)
 
 
+def report_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """All spreadsheet cells, with the later years of the population projections."""
+    return workbook_cells(spark, folder).unionByName(read_table(spark, folder, "projection_cells", CELLS_SCHEMA))
+
+
 def with_normalized_names(df: DataFrame) -> DataFrame:
     """Rename every column to its normalised snake-case form."""
     return df.toDF(*normalize_names(df.columns))
@@ -154,11 +152,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
-def annual_register_file(spark: SparkSession, path: str) -> DataFrame:
-    """One annual death file with normalised header, conformed to the register."""
-    return conform(with_normalized_names(spark.read.parquet(path)), ANNUAL_REGISTER_SCHEMA)
-
-
 def annual_register(spark: SparkSession, folder: str, names=("annual_deaths", "annual_deaths_2023")) -> DataFrame:
     """All annual death files appended by normalised column name."""
     frames = [with_normalized_names(spark.read.parquet(table_path(folder, n))) for n in names]

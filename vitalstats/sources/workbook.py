@@ -39,13 +39,6 @@ def column_number(letters: str) -> int:
     return n
 
 
-def parse_a1_range(a1: str) -> tuple[int, int, int, int]:
-    """``B12:D562`` -> (first_row, last_row, first_col, last_col)."""
-    start, end = a1.upper().split(":")
-    s, e = _CELL_REF.match(start), _CELL_REF.match(end)
-    return int(s.group(2)), int(e.group(2)), column_number(s.group(1)), column_number(e.group(1))
-
-
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     try:
         root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
@@ -107,23 +100,9 @@ def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.[xX][lL][sS]
     return files.select("path", "content").mapInPandas(_decode_batches, CELLS_SCHEMA)
 
 
-def sheet(cells: DataFrame, path: str | None = None, sheet_index: int | None = None,
-          path_like: str | None = None) -> DataFrame:
-    """Cells of one workbook (exact ``path`` or SQL LIKE pattern) and sheet."""
-    out = cells
-    if path is not None:
-        out = out.filter(F.col("path") == path)
-    if path_like is not None:
-        out = out.filter(F.col("path").like(path_like))
-    if sheet_index is not None:
-        out = out.filter(F.col("sheet_index") == sheet_index)
-    return out
-
-
-def cell_range(cells: DataFrame, a1: str) -> DataFrame:
-    """Cells inside an A1 rectangle such as ``B12:D562``."""
-    r0, r1, c0, c1 = parse_a1_range(a1)
-    return cells.filter(F.col("row").between(r0, r1) & F.col("col").between(c0, c1))
+def workbook_name(path: str | Column) -> Column:
+    """The file name of a workbook, wherever it lies."""
+    return F.substring_index(path, "/", -1)
 
 
 def rows_of(cells: DataFrame, columns: dict[int, str], keys=("path", "sheet_index", "sheet", "row")) -> DataFrame:

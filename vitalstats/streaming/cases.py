@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,11 @@ from vitalstats.functions.columns import parse_ymd
 from vitalstats.operators.versions import latest_versions
 from vitalstats.plans.covid import resident_adult
 from vitalstats.sources import tables
-from vitalstats.sources.sinks import job_folder
+from vitalstats.sources.sinks import materialize, state_folder
 from vitalstats.streaming.state import EpochState
 
 KEY, STAMP = "id_evento_caso", "ultima_actualizacion"
+COMPACT_AFTER = 50
 
 
 @dataclass(frozen=True)
@@ -64,74 +66,81 @@ CONFIRMED_DAILY = CountView(
 )
 
 
-def _apply_batch(state: EpochState, views: tuple[CountView, ...]):
+def current_cases(state: EpochState, ids: DataFrame | None = None) -> DataFrame:
+    """The current version of every case, or of those in ``ids``.
+
+    The state holds a snapshot and, in parts of their own, the versions that
+    later batches brought."""
+    snapshot, *changes = state.parts("cases")
+    if ids is not None:
+        snapshot, changes = snapshot.join(ids, KEY, "left_semi"), [c.join(ids, KEY, "left_semi") for c in changes]
+    if not changes:
+        return snapshot
+    newer = latest_versions(snapshot.limit(0), reduce(DataFrame.unionByName, changes), KEY, STAMP, tables.LINE_LIST_COLUMNS)
+    return snapshot.join(newer, KEY, "left_anti").unionByName(newer)
+
+
+def _apply_batch(state: EpochState, views: tuple[CountView, ...], compact_after: int):
     def apply(batch: DataFrame, epoch: int) -> None:
-        last = state.last_epoch()
-        if last is not None and epoch <= last:
+        if state.last_epoch is not None and epoch <= state.last_epoch:
             return
-        batch.persist()
-        current = state.read("current")
-        incoming = latest_versions(batch.limit(0), batch, KEY, STAMP, tables.LINE_LIST_COLUMNS)
-        ids = incoming.select(KEY)
-        old = current.join(ids, KEY, "left_semi")
-        new = latest_versions(old, incoming, KEY, STAMP, tables.LINE_LIST_COLUMNS)
-        frames = {"current": current.join(ids, KEY, "left_anti").unionByName(new)}
-        for v in views:
-            frames[v.name] = v.apply(state.read(v.name), old, new)
-        state.commit(epoch, frames)
-        batch.unpersist()
+        if len(state.tables["cases"]) > compact_after:
+            # No new batch is part of the snapshot, so the epoch stays.
+            state.commit(state.last_epoch, {"cases": current_cases(state)})
+        incoming = materialize(latest_versions(batch.limit(0), batch, KEY, STAMP, tables.LINE_LIST_COLUMNS))
+        old = current_cases(state, incoming.select(KEY))
+        known = old.select(KEY, F.col(STAMP).alias("known_at"))
+        new = materialize(incoming.join(known, KEY, "left")
+                          .filter(F.col("known_at").isNull() | (F.col(STAMP) >= F.col("known_at")))
+                          .select(*tables.LINE_LIST_COLUMNS))
+        replaced = materialize(old.join(new, KEY, "left_semi")) if views else old
+        state.commit(epoch, {v.name: v.apply(state.read(v.name), replaced, new) for v in views}, {"cases": new})
     return apply
 
 
-def run_case_stream(spark: SparkSession, base: DataFrame, updates: tuple[str, dict], state_dir: str,
-                    views: tuple[CountView, ...] = (), max_files_per_trigger: int | None = None) -> EpochState:
-    """Merge the update files at ``updates`` (a path and reader options, read
-    as a stream) into
-    ``base`` and keep ``views`` current; returns the committed state.
+def run_case_stream(spark: SparkSession, base: DataFrame, updates: str, state_dir: str,
+                    views: tuple[CountView, ...] = (), max_files_per_trigger: int | None = None,
+                    compact_after: int = COMPACT_AFTER) -> EpochState:
+    """Merge the update files at ``updates``, read as a stream, into ``base`` and
+    keep ``views`` current; returns the committed state.
 
-    ``state_dir`` holds the stream checkpoint and the versioned tables, so
-    calling this again with the same folder resumes where it stopped.
-    """
+    ``state_dir`` holds the stream checkpoint and the state, so calling this again
+    with the same folder resumes where it stopped.  A batch writes the versions
+    that it changes and no others.  When more than ``compact_after`` parts have
+    gathered, they are merged into a new snapshot."""
     state = EpochState(spark, f"{state_dir}/state")
-    if state.last_epoch() is None:
-        start = base.select(*tables.LINE_LIST_COLUMNS).distinct()
-        frames = {"current": start}
-        frames.update({v.name: v.full(start) for v in views})
-        state.commit(-1, frames)
-    reader = spark.readStream.schema(tables.LINE_LIST_SCHEMA).options(**updates[1])
+    if state.last_epoch is None:
+        start = materialize(base.select(*tables.LINE_LIST_COLUMNS).distinct())
+        state.commit(-1, {"cases": start, **{v.name: v.full(start) for v in views}})
+    reader = spark.readStream.schema(tables.LINE_LIST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(updates[0]).writeStream
+    query = (reader.parquet(updates).writeStream
              .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .foreachBatch(_apply_batch(state, views))
+             .foreachBatch(_apply_batch(state, views, compact_after))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return state
 
 
-def _stream_folder(folder: str, name: str) -> tuple[str, dict]:
-    return tables.stream_location(folder, name)
+def _streamed(spark: SparkSession, folder: str, job: str, views: tuple[CountView, ...] = ()) -> EpochState:
+    return run_case_stream(spark, tables.covid_cases(spark, folder), tables.stream_path(folder, "case_updates"),
+                           state_folder(spark, job, folder, ["covid_cases", "case_updates"]), views)
 
 
-def case_updates_stream_merge(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+def case_updates_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Current case table after streaming the update feed into the line list."""
-    state = run_case_stream(spark, tables.covid_cases(spark, folder), _stream_folder(folder, "case_updates"),
-                            state_dir or job_folder(spark, "case_updates_stream_merge"))
-    return state.read("current").select(*tables.LINE_LIST_COLUMNS)
+    return current_cases(_streamed(spark, folder, "case_updates_stream_merge")).select(*tables.LINE_LIST_COLUMNS)
 
 
-def stream_covid_deaths_by_month(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+def stream_covid_deaths_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly COVID-19 deaths per province over the current case versions,
     corrected as updates stream in."""
-    state = run_case_stream(spark, tables.covid_cases(spark, folder), _stream_folder(folder, "case_updates"),
-                            state_dir or job_folder(spark, "stream_covid_deaths_by_month"),
-                            (COVID_DEATHS_BY_MONTH,))
-    return state.read(COVID_DEATHS_BY_MONTH.name).select("prov_id", "anio_def", "mes_def",
-                                                         F.col("n").alias("n_def_covid"))
+    state = _streamed(spark, folder, "stream_covid_deaths_by_month", (COVID_DEATHS_BY_MONTH,))
+    return state.read(COVID_DEATHS_BY_MONTH.name).select("prov_id", "anio_def", "mes_def", F.col("n").alias("n_def_covid"))
 
 
-def stream_confirmed_cases_daily(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+def stream_confirmed_cases_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily confirmed cases per province over the current case versions."""
-    state = run_case_stream(spark, tables.covid_cases(spark, folder), _stream_folder(folder, "case_updates"),
-                            state_dir or job_folder(spark, "stream_confirmed_cases_daily"), (CONFIRMED_DAILY,))
+    state = _streamed(spark, folder, "stream_confirmed_cases_daily", (CONFIRMED_DAILY,))
     return state.read(CONFIRMED_DAILY.name).select("prov_id", "fecha", F.col("n").alias("confirmed"))

@@ -8,26 +8,24 @@ from pyspark.sql import functions as F
 
 from vitalstats.plans.causes import CAUSE_KEYS, classify_causes, eligible_register, garbage_codes_frame
 from vitalstats.sources import tables
-from vitalstats.sources.sinks import job_folder, log_records, publish
+from vitalstats.sources.sinks import log_records, publish, state_folder
 from vitalstats.streaming.state import EpochState
 
 
-def run_cause_stream(spark: SparkSession, deaths: tuple[str, dict], cells: DataFrame, state_dir: str,
+def run_cause_stream(spark: SparkSession, deaths: str, cells: DataFrame, state_dir: str,
                      max_files_per_trigger: int | None = None) -> EpochState:
-    """Stream the monthly register from ``deaths`` (path and reader options) into the deaths-by-cause
-    table.  The running sums live in Spark's state store (checkpointed in
+    """Stream the monthly register from ``deaths`` into the deaths-by-cause table.  The running sums live in Spark's state store (checkpointed in
     ``state_dir``); after each batch the updated table is committed."""
     state = EpochState(spark, f"{state_dir}/state")
     garbage = garbage_codes_frame(cells)
-    reader = spark.readStream.schema(tables.MONTHLY_DEATHS_SCHEMA).options(**deaths[1])
+    reader = spark.readStream.schema(tables.MONTHLY_DEATHS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = classify_causes(eligible_register(reader.parquet(deaths[0])), garbage)
+    rows = classify_causes(eligible_register(reader.parquet(deaths)), garbage)
     sums = rows.groupBy(*CAUSE_KEYS).agg(F.sum("cantidad").alias("n"))
 
     def commit(batch: DataFrame, epoch: int) -> None:
-        last = state.last_epoch()
-        if last is not None and epoch <= last:
+        if state.last_epoch is not None and epoch <= state.last_epoch:
             return
         table = batch.select(*CAUSE_KEYS, F.coalesce("n", F.lit(0)).cast("long").alias("n"))
         state.commit(epoch, {"cause_deaths": table})
@@ -39,10 +37,10 @@ def run_cause_stream(spark: SparkSession, deaths: tuple[str, dict], cells: DataF
     return state
 
 
-def cause_deaths_stream(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+def cause_deaths_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly deaths by cause maintained while the register streams in."""
-    state = run_cause_stream(spark, tables.stream_location(folder, "monthly_deaths"), tables.workbook_cells(spark, folder),
-                             state_dir or job_folder(spark, "cause_deaths_stream"))
+    state = run_cause_stream(spark, tables.stream_path(folder, "monthly_deaths"), tables.workbook_cells(spark, folder),
+                             state_folder(spark, "cause_deaths_stream", folder, ["monthly_deaths", "workbook_cells"]))
     return state.read("cause_deaths")
 
 
@@ -84,7 +82,8 @@ def read_register(spark: SparkSession, register_dir: str, schema=tables.ANNUAL_R
     return spark.read.schema(schema).parquet(*paths)
 
 
-def annual_deaths_incremental_load(spark: SparkSession, folder: str, register_dir: str | None = None) -> DataFrame:
+def annual_deaths_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the 2005-2022 and then the 2023 annual death files into one register."""
-    files = [(n, tables.table_path(folder, n)) for n in ("annual_deaths", "annual_deaths_2023")]
-    return load_register_files(spark, files, register_dir or job_folder(spark, "annual_deaths_incremental_load"))
+    names = ["annual_deaths", "annual_deaths_2023"]
+    return load_register_files(spark, [(n, tables.table_path(folder, n)) for n in names],
+                               state_folder(spark, "annual_deaths_incremental_load", folder, names))

@@ -1,10 +1,10 @@
 """Epoch-stamped state for ``foreachBatch`` sinks.
 
-Each committed micro-batch writes its tables into fresh folders and then
-appends one record ``(epoch, tables)`` to ``<state>/_log``.  A batch that
-Spark replays after a failure finds its epoch already committed and is
-skipped, so a restart neither loses nor applies a batch twice; a batch that
-died before its record was written left nothing visible behind.
+A table of the state is a list of folders.  A committed micro-batch writes new
+folders and then appends one record with the lists to ``<state>/_log``, so its
+changes become visible at once.  A batch that Spark replays after a failure finds
+its epoch already committed and is skipped; a batch that died before its record was
+written left nothing visible behind.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalstats.sources.sinks import read_log
+
 _SCHEMA = T.StructType([
     T.StructField("epoch", T.LongType()),
     T.StructField("written_at", T.LongType()),
@@ -26,37 +28,34 @@ _SCHEMA = T.StructType([
 
 
 class EpochState:
+    """The last committed state under ``folder``.  The log is read once; after that,
+    this object is the only writer and knows what it committed."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-
-    def _latest(self):
-        try:
-            log = self.spark.read.schema(_SCHEMA).json(f"{self.folder}/_log")
-            rows = log.orderBy(F.col("epoch").desc(), F.col("written_at").desc()).limit(1).collect()
-        except AnalysisException:
-            return None
-        return rows[0] if rows else None
-
-    def last_epoch(self) -> int | None:
-        rec = self._latest()
-        return None if rec is None else rec["epoch"]
-
-    def tables(self) -> dict[str, str]:
-        rec = self._latest()
-        return {} if rec is None else json.loads(rec["tables"])
-
-    def read(self, name: str) -> DataFrame | None:
-        path = self.tables().get(name)
-        return None if path is None else self.spark.read.parquet(path)
-
-    def commit(self, epoch: int, frames: dict[str, DataFrame]) -> None:
-        """Write every table of ``epoch``, then make them current at once."""
-        stamp = f"{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        paths = dict(self.tables())
-        for name, df in frames.items():
-            path = f"{self.folder}/{name}/epoch={stamp}"
-            df.write.mode("errorifexists").parquet(path)
-            paths[name] = path
-        row = [(int(epoch), time.time_ns(), json.dumps(paths))]
-        self.spark.createDataFrame(row, _SCHEMA).coalesce(1).write.mode("append").json(f"{self.folder}/_log")
+        self.last_epoch: int | None = None
+        self.tables: dict[str, list[str]] = {}
+        log = read_log(spark, f"{self.folder}/_log", _SCHEMA)
+        last = None if log is None else log.orderBy(F.desc("epoch"), F.desc("written_at")).first()
+        if last is not None:
+            self.last_epoch, self.tables = last["epoch"], json.loads(last["tables"])
+
+    def parts(self, name: str) -> list[DataFrame]:
+        """The parts of a table, oldest first."""
+        return [self.spark.read.parquet(path) for path in self.tables[name]]
+
+    def read(self, name: str) -> DataFrame:
+        """All parts of a table together."""
+        return self.spark.read.parquet(*self.tables[name])
+
+    def commit(self, epoch: int, replace: Mapping[str, DataFrame], append: Mapping[str, DataFrame] | None = None) -> None:
+        """Write new tables and new parts of tables, then make them current at once."""
+        tables = {name: list(paths) for name, paths in self.tables.items()} | {name: [] for name in replace}
+        for name, rows in [*replace.items(), *(append or {}).items()]:
+            path = f"{self.folder}/{name}/epoch={epoch:012d}-{uuid.uuid4().hex[:8]}"
+            rows.write.parquet(path)
+            tables.setdefault(name, []).append(path)
+        record = [(int(epoch), time.time_ns(), json.dumps(tables))]
+        self.spark.createDataFrame(record, _SCHEMA).coalesce(1).write.mode("append").json(f"{self.folder}/_log")
+        self.last_epoch, self.tables = epoch, tables
