@@ -24,14 +24,22 @@ def connected_components(links: DataFrame) -> DataFrame:
                    .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct(), "links")
     while True:
         both = edges.union(edges.select("component", "node"))
-        lowest = both.groupBy("node").agg(F.min("component").alias("lowest"))
-        large = (both.join(lowest, "node").filter("component > node")
+        large = (with_lowest(both).filter("component > node")
                  .select(F.col("component").alias("node"), F.least("node", "lowest").alias("component")).distinct())
-        lowest = large.groupBy("node").agg(F.min("component").alias("lowest"))
-        small = (large.join(lowest, "node").filter("component > lowest")
-                 .select(F.col("component").alias("node"), F.col("lowest").alias("component"))
-                 .union(lowest).distinct())
+        small = (with_lowest(large)
+                 .select(F.explode(F.array(F.struct("node", F.col("lowest").alias("component")),
+                                           F.struct(F.col("component").alias("node"), F.col("lowest").alias("component")))).alias("link"))
+                 .select("link.*").filter("node > component").distinct())
         edges = stored(small, "links")
         chained = edges.join(edges.select(F.col("node").alias("component")), "component", "left_semi")
         if chained.isEmpty() and edges.groupBy("node").count().filter("count > 1").isEmpty():
             return edges
+
+
+def with_lowest(edges: DataFrame) -> DataFrame:
+    """The edges with the smallest component linked to each one's node.
+
+    The smallest ones are stored first.  Both sides of the join are then read as
+    they are, and Spark can split the edges of a node that has very many."""
+    lowest = stored(edges.groupBy("node").agg(F.min("component").alias("lowest")), "lowest")
+    return edges.join(lowest, "node")
