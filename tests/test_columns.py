@@ -2,8 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
-
 from vitalstats.functions.classify import (age_band, cause_group, census_epoch, jurisdiction_id, jurisdiction_name,
                                            normalized_code, region_by_id, region_by_name)
 from vitalstats.functions.columns import (concat_label, leading_int, normalize_names, not_in, parse_number,
@@ -75,3 +73,12 @@ def test_jurisdiction(spark):
 def test_normalize_names():
     assert normalize_names(["Año", "edad_años_meses", "", "Sexo ID", "sexo id"]) == \
         ["ano", "edad_anos_meses", "x3", "sexo_id", "sexo_id_2"]
+
+
+def test_normalized_names_are_unique():
+    assert normalize_names(["a", "a", "a_2", "A", ""]) == ["a", "a_2", "a_2_2", "a_3", "x5"]
+
+
+def test_trim_every_kind_of_space(spark):
+    df = spark.createDataFrame([("\u00a0 a b\t\u2003\n",)], "v string")
+    assert df.select(trim_ws("v")).first()[0] == "a b"

@@ -16,7 +16,6 @@ per series (years, bounded by the calendar), never with the number of rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
