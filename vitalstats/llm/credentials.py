@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
-from hashlib import sha256
 from typing import NamedTuple
 
 import pandas as pd
