@@ -123,6 +123,8 @@ def in_block_pairs(rows: DataFrame, group: str, size: Column, limit: int) -> Dat
     Groups above ``limit``, by the sum of ``size``, are cut into blocks by hash, and
     each pair of blocks is dealt out on its own.  Adds ``pair`` and sorts each
     partition by group and pair.  Groups of a single row are left out."""
+    # Comparing takes longer than the few bytes suggest, so small tasks stay apart.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     totals = (rows.groupBy(group).agg(F.count("*").alias("_rows"), F.sum(size).alias("_total")).filter("_rows > 1")
               .select(group, F.ceil(F.col("_total") / limit).cast("int").alias("_blocks")))
     block = F.pmod(F.xxhash64("key", F.lit(1)), F.col("_blocks")).cast("int")
@@ -130,7 +132,7 @@ def in_block_pairs(rows: DataFrame, group: str, size: Column, limit: int) -> Dat
     pairs = F.when(F.col("_blocks") <= 2, F.array(F.lit(0))).otherwise(F.transform(
         others, lambda other: F.least(block, other) * F.col("_blocks") + F.greatest(block, other)))
     return (rows.join(totals, group).select(*rows.columns, F.explode(pairs).alias("pair"))
-            .repartition(group, "pair").sortWithinPartitions(group, "pair"))
+            .repartition(tasks, group, "pair").sortWithinPartitions(group, "pair"))
 
 
 def spanning_links(similar: np.ndarray) -> np.ndarray:
