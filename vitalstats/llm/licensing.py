@@ -13,6 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstats.llm.storing import stored
+
 # One-line notices by which a text states its licence, under the licence's
 # SPDX identifier.
 NOTICES = {
@@ -77,7 +79,9 @@ def find_licences(texts: DataFrame, key: str, text: str, known: DataFrame) -> Da
     one-line text is reported as a whole only.  Missing and empty texts hold
     none.  A text that equals two known licences gives a row for each; repeated
     rows are reported as often as they occur."""
-    digests = known.select("license_id", words_digest(canonical("text")).alias("digest")).distinct().filter("digest is not null")
+    # Stored, so that Spark knows how few they are and need not shuffle the lines.
+    digests = stored(known.select("license_id", words_digest(canonical("text")).alias("digest")).distinct()
+                     .filter("digest is not null"), "licences")
     lines = F.split("canonical", "\n")
     whole = F.array(F.struct(F.lit(0).alias("line"), words_digest(F.col("canonical")).alias("digest")))
     each = F.when(F.size(lines) > 1, F.transform(lines, lambda x, i: F.struct((i + 1).alias("line"), words_digest(x).alias("digest"))))
