@@ -121,6 +121,8 @@ def test_sums_beyond_double_precision_stay_exact():
 
 def test_approximate_search_finds_nearly_all(spark, monkeypatch):
     monkeypatch.setattr(approximate_search, "LIST_ROWS", 300)
+    monkeypatch.setattr(approximate_search, "SHELF_ROWS", 500)
+    monkeypatch.setattr(approximate_search, "BLOCK_QUERIES", 40)
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((3000, 40)) * rng.uniform(0.5, 2, (3000, 1))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
@@ -133,3 +135,9 @@ def test_approximate_search_finds_nearly_all(spark, monkeypatch):
     few = found_by_query(approximate_search.nearest(table.filter("id < 5"), "id", "v", is_query).collect())
     assert len(few[0]) == 4
     assert approximate_search.nearest(table.limit(0), "id", "v", is_query).collect() == []
+
+
+def test_shelves_hold_small_lists_together_and_large_ones_apart():
+    first, parts = approximate_search.shelve(np.array([3, 4, 5, 25, 0, 2]), 10)
+    assert list(parts) == [1, 1, 1, 3, 1, 1]
+    assert list(first) == [0, 0, 1, 2, 5, 5]

@@ -24,6 +24,8 @@ NEIGHBOURS = 20
 SAMPLE = 20_000
 LIST_ROWS = 4096
 MOST_LISTS = 4096
+SHELF_ROWS = 1 << 14
+BLOCK_QUERIES = 1 << 10
 PROBED = 0.9
 COLUMNS = 16
 DEVIATIONS = 3.0
@@ -72,18 +74,22 @@ class ColumnBlocks:
         self.squares = [(b * b).sum(axis=1) for b in self.blocks]
         self.rows, self.width = vectors.shape
 
-    def near(self, query: np.ndarray, neighbours: int) -> np.ndarray:
-        """Positions of the vectors that no test abandoned.
-
-        The first vectors are measured in full to learn what is near.  A rotated
-        difference has a share d/D of its square in d of D columns on average,
-        with the variance of a beta distribution; one that is too large for the
-        distance to be within reach ends the comparison."""
-        first = min(self.rows, 8 * neighbours)
-        whole = sum(s[:first] - 2 * b[:first] @ query[cut] for b, s, cut in zip(self.blocks, self.squares, self.cuts)) + query @ query
-        reach = np.partition(whole, neighbours - 1)[neighbours - 1] if first > neighbours else np.inf
-        alive = np.arange(self.rows)
-        so_far = np.zeros(self.rows)
+    def near(self, query: np.ndarray, best: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the vectors that no test abandoned, and the ``neighbours``
+        smallest squared distances so far, of which ``best`` has those of earlier lists.
+
+        If they are too few to tell what is near, some vectors are measured in full
+        first.  A rotated difference has a share d/D of its square in d of D columns
+        on average, with the variance of a beta distribution; one that is too large
+        for the distance to be within reach ends the comparison."""
+        if len(best) < neighbours:
+            first = min(self.rows, 8 * neighbours)
+            known = np.append(best, sum(s[:first] - 2 * b[:first] @ query[cut] for b, s, cut in zip(self.blocks, self.squares, self.cuts))
+                              + query @ query)
+        else:
+            known = best
+        reach = np.partition(known, neighbours - 1)[neighbours - 1] if len(known) >= neighbours else np.inf
+        alive, so_far = np.arange(self.rows), np.zeros(self.rows)
         for block, squares, cut in zip(self.blocks, self.squares, self.cuts):
             part = query[cut]
             everything = len(alive) == self.rows
@@ -93,7 +99,21 @@ class ColumnBlocks:
             spread = math.sqrt(2 * share * (1 - share) / (self.width + 2))
             stays = so_far <= reach * (share + DEVIATIONS * spread) + 1e-9
             alive, so_far = alive[stays], so_far[stays]
-        return alive
+        best = np.append(best, so_far)
+        return alive, np.partition(best, neighbours - 1)[:neighbours] if len(best) > neighbours else best
+
+
+def shelve(sizes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Put lists on shelves of about ``rows`` rows each: every list's first shelf,
+    and how many it takes.  Small lists share a shelf, large ones fill several."""
+    parts = np.maximum(-(-sizes // rows), 1)
+    first, shelf, filled = np.zeros(len(sizes), int), 0, 0
+    for i, (size, count) in enumerate(zip(sizes, parts)):
+        if filled and filled + size > rows:
+            shelf, filled = shelf + 1, 0
+        first[i] = shelf
+        shelf, filled = (shelf + count, 0) if count > 1 else (shelf, filled + size)
+    return first, parts
 
 
 def nearest(rows: DataFrame, key: str, vector: str, is_query, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -104,10 +124,11 @@ def nearest(rows: DataFrame, key: str, vector: str, is_query, neighbours: int =
     or have missing or non-finite components take no part, shorter ones count as
     ending in zeros, and ties go to the smaller key.  Rows with the query's own
     key are not compared with it.  The centres come from ``SAMPLE`` rows chosen by
-    hash; every row is in a list, and lists above ``LIST_ROWS`` are searched in parts."""
+    hash, and every row is in a list.  A task searches one shelf of lists for one block
+    of queries, so neither a common vector nor many queries fill it."""
     usable = stored(finite_vectors(rows, key, vector).filter(F.exists("vector", lambda x: x != 0)), "vectors")
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    n, longest, width = usable.agg(F.count("*"), F.coalesce(F.max(square), F.lit(1.0)),
+    n, asked, longest, width = usable.agg(F.count("*"), F.count_if(is_query("key")), F.coalesce(F.max(square), F.lit(1.0)),
                                    F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     radius = math.sqrt(longest)
     sample = usable.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).toPandas()
@@ -122,7 +143,8 @@ def nearest(rows: DataFrame, key: str, vector: str, is_query, neighbours: int =
     sizes = np.zeros(max(len(centres), 1), int)
     for row in listed.groupBy("list").count().collect():
         sizes[row["list"]] = row["count"]
-    parts = -(-sizes // LIST_ROWS)
+    first, parts = shelve(sizes, SHELF_ROWS)
+    query_blocks = -(-asked // BLOCK_QUERIES) or 1
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         enough = max(PROBED * sizes.sum(), neighbours + 1)
@@ -130,29 +152,38 @@ def nearest(rows: DataFrame, key: str, vector: str, is_query, neighbours: int =
             queries = np.column_stack([as_matrix(batch["vector"], width), np.zeros(len(batch))])
             order = distances(queries, centres).argsort(axis=1)
             before = np.cumsum(sizes[order], axis=1) - sizes[order]
-            lists = [[f"{i}-{p}" for i in o[b < enough] for p in range(parts[i])] for o, b in zip(order, before)]
-            yield pd.DataFrame({"key": batch["key"], "vector": batch["vector"], "part": lists}).explode("part").dropna()
+            lists = [o[b < enough] for o, b in zip(order, before)]
+            shelves = [sorted({s for i in chosen for s in range(first[i], first[i] + parts[i])}) for chosen in lists]
+            yield batch.assign(lists=lists, shelf=shelves)
 
-    questions = usable.filter(is_query("key")).mapInPandas(choose, "key long, vector array<double>, part string")
-    part_count = F.get(F.array(*[F.lit(int(p)) for p in parts]), F.col("list"))
-    answers = listed.select("key", "vector", F.concat_ws("-", "list", F.pmod(F.xxhash64("key", "vector"), part_count)).alias("part"))
+    questions = (usable.filter(is_query("key")).mapInPandas(choose, "key long, vector array<double>, lists array<int>, shelf array<int>")
+                 .withColumns({"shelf": F.explode("shelf"), "query_block": F.pmod(F.xxhash64("key"), F.lit(query_blocks)).cast("int")}))
+    places = F.array(*[F.struct(F.lit(int(f)).alias("first"), F.lit(int(p)).alias("parts")) for f, p in zip(first, parts)])
+    place = F.get(places, F.col("list"))
+    answers = (listed.withColumn("shelf", (place["first"] + F.pmod(F.xxhash64("key", "vector"), place["parts"])).cast("int"))
+               .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))))
 
     def search(asked: pd.DataFrame, searched: pd.DataFrame) -> pd.DataFrame:
-        found: dict[str, list[np.ndarray]] = {"query": [], "key": [], "score": []}
-        if len(asked) and len(searched):
-            keys, vectors, turn = searched["key"].to_numpy(), as_matrix(searched["vector"], width), rotation(width + 1)
-            blocks = ColumnBlocks(on_sphere(vectors, radius) @ turn)
-            queries = as_matrix(asked["vector"], width)
-            for query, values, turned in zip(asked["key"], queries, np.column_stack([queries, np.zeros(len(queries))]) @ turn):
-                at = blocks.near(turned, neighbours + 1)
-                at = at[keys[at] != query]
-                scores = vectors[at] @ values
-                best = top_positions(scores, keys[at], neighbours)
-                for name, column in zip(found, (np.full(len(best), query), keys[at][best], scores[best])):
-                    found[name].append(column)
-        return pd.DataFrame({name: np.concatenate(columns) if columns else [] for name, columns in found.items()})
-
-    met = questions.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(search, "query long, key long, score double")
+        turn, shelf = rotation(width + 1), {}
+        for i, rows in searched.groupby("list"):
+            vectors = as_matrix(rows["vector"], width)
+            shelf[i] = rows["key"].to_numpy(), vectors, ColumnBlocks(on_sphere(vectors, radius) @ turn)
+        found: list[pd.DataFrame] = []
+        for query, vector, lists in zip(asked["key"], as_matrix(asked["vector"], width), asked["lists"]):
+            turned, best, keys, scores = np.append(vector, 0) @ turn, np.empty(0), [], []
+            for names, vectors, blocks in (shelf[i] for i in lists if i in shelf):
+                at, best = blocks.near(turned, best, neighbours + 1)
+                keys.append(names[at])
+                scores.append(vectors[at] @ vector)
+            if keys:
+                names, values = np.concatenate(keys), np.concatenate(scores)
+                names, values = names[names != query], values[names != query]
+                top = top_positions(values, names, neighbours)
+                found.append(pd.DataFrame({"query": query, "key": names[top], "score": values[top]}))
+        return pd.concat(found) if found else pd.DataFrame({"query": [], "key": [], "score": []})
+
+    met = (questions.groupBy("shelf", "query_block").cogroup(answers.groupBy("shelf", "query_block"))
+           .applyInPandas(search, "query long, key long, score double"))
     return best_per_query(met, neighbours)
 
 
