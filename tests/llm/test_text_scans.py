@@ -104,22 +104,46 @@ def test_token_counts_of_real_vocabulary(spark):
     assert sorted(map(tuple, counts), key=str) == sorted(expected, key=str)
 
 
-def brute_force(index, text, k):
-    query = index.vector(index.counts(text))
-    scores = [sum(w * index.vector({index.terms[t]: n for t, n in c.items()}).get(q, 0) for q, w in query.items())
-              for _, _, c in index.examples]
+def example_index(texts_and_labels):
+    counter = toxicity.TermCounter()
+    return toxicity.ExampleIndex([(i, toxic, *counter.count(text)) for i, (text, toxic) in enumerate(texts_and_labels)])
+
+
+def brute_force(index, examples, text, k):
+    def vector(text):
+        hashes, counts = toxicity.TermCounter().count(text)
+        at = index.places(hashes)
+        return dict(zip(hashes.tolist(), index.weights(at, counts).tolist()))
+
+    query = vector(text)
+    scores = [sum(w * example.get(q, 0) for q, w in query.items()) for example in map(vector, examples)]
     return sorted((round(s, 9) for s in scores if s > 0), reverse=True)[:k]
 
 
 def test_nearest_examples_are_exact():
     rng = random.Random(2)
-    words = ["alpha", "beta", "gamma", "delta", "omega"]
-    examples = [(i, rng.randint(0, 1), {w: rng.randint(1, 5) for w in rng.sample(words, rng.randint(1, 4))}) for i in range(500)]
-    index = toxicity.ExampleIndex(examples, others=10, toxic_others=1)
-    for _ in range(50):
-        text = " ".join(rng.choices(words, k=rng.randint(1, 9)))
-        found = [round(s, 9) for s, _ in index.nearest(index.vector(index.counts(text)))]
-        assert found == pytest.approx(brute_force(index, text, index.neighbours))
+    words = ["alpha", "beta", "gamma", "delta", "omega", *[f"x{i}" for i in range(60)]]
+    examples = [" ".join(rng.choices(words, [20] * 5 + [1] * 60, k=rng.randint(1, 9))) for _ in range(500)] + [""]
+    index = example_index([(e, rng.randint(0, 1)) for e in examples])
+    assert 0 < len(index.common[1]) < len(index.terms)
+    asked = [" ".join(rng.choices([*words, "unknown"], k=rng.randint(1, 9))) for _ in range(50)]
+    for text, (_, nearest) in zip(asked, index.score(asked)):
+        assert [round(s, 9) for s, _ in nearest] == pytest.approx(brute_force(index, examples, text, index.neighbours))
+
+
+def test_all_words_of_a_text_count_for_its_toxicity():
+    rng = random.Random(6)
+    plain = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
+    # "zonk" stands for an insult, "quux" for one that hardly any example has.
+    insults = {i: "quux" if i < 10 else "zonk" for i in range(0, 600, 5)}
+    examples = [" ".join([*rng.choices(plain, k=20), *[insults[i]] * 2] if i in insults else
+                         rng.choices(plain, k=20 if i % 20 != 1 else 2000)) for i in range(600)]
+    index = example_index([(text, int(i in insults)) for i, text in enumerate(examples)])
+    assert len(index.ids) == 600
+    long = " ".join(rng.choices(plain, k=10_000))
+    unknown = " ".join(f"{i}" for i in range(10_000))
+    scores = [s for s, _ in index.score([f"{long} zonk", f"{unknown} zonk", "quux quux", " ".join(plain[:15]) + " zonk zonk"])]
+    assert max(scores[:2]) < 0.5 and min(scores[2:]) >= toxicity.THRESHOLD
 
 
 def test_toxicity_learns_from_labels_and_scores_every_row(spark):

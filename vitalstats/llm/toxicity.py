@@ -1,36 +1,34 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-A bounded sample of labelled texts is kept as TF-IDF vectors over the words and
-word beginnings that set toxic examples apart.  For each text, an inverted index
-finds the examples with the highest cosine similarity exactly: the largest
-weight of each term in each block of examples bounds what the block can offer,
-and blocks that cannot improve the result are not opened.  The examples found
-vote with their similarity, and are returned as evidence.
+A bounded sample of labelled texts, toxic and clean, is kept as TF-IDF vectors
+over all their words and word beginnings.  Terms that occur more often in toxic
+examples than in clean ones weigh more (relevance frequency), as a few insults
+would otherwise drown in the rest of a text, but no term is left out.  For each
+text, an inverted index gives its cosine similarity to every example.  The
+nearest ones vote with their similarity, and are returned as evidence.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from vitalstats.llm.storing import stored
 
 EXAMPLES = 12_000
 NEIGHBOURS = 15
 THRESHOLD = 0.7
-LEAST_EXAMPLES = 4
-LEAST_TOXIC_SHARE = 0.9
-TERMS_PER_EXAMPLE = 2
 PRIOR_WEIGHT = 0.5
-BLOCK = 64
+BEGINNING_WEIGHT = 0.5
+COMMON = 16
+BATCH = 128
 REMEMBERED = 1 << 18
 
 WORD = re.compile(r"\w+")
@@ -42,153 +40,164 @@ def terms_of(word: str) -> list[str]:
     return [word, *[f"{word[:n]}*" for n in BEGINNINGS if n < len(word)]]
 
 
-def count_terms(text: str | None) -> Counter[str]:
-    counts: Counter[str] = Counter()
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
-        for term in terms_of(word):
-            counts[term] += n
-    return counts
-
-
-def choose_terms(examples: list[set[str]]) -> list[str]:
-    """Terms that between them tell as many of the toxic ``examples`` as possible.
-
-    Takes the term found in most examples again and again.  An example with
-    ``TERMS_PER_EXAMPLE`` chosen terms no longer counts, so words that occur only
-    in company of better ones are left out, and so are the other forms of a
-    chosen term.  Stops at terms with under ``LEAST_EXAMPLES`` examples."""
-    left = [set(e) for e in examples]
-    found = [0] * len(left)
-    cover = Counter(term for terms in left for term in terms)
-    chosen = []
-    while cover:
-        best = min(cover, key=lambda term: (-cover[term], len(term), term))
-        if cover[best] < LEAST_EXAMPLES:
-            break
-        chosen.append(best)
-        stem = best.rstrip("*")
-        for i, terms in enumerate(left):
-            if best in terms:
-                found[i] += 1
-                done = found[i] >= TERMS_PER_EXAMPLE
-                gone = set(terms) if done else {t for t in terms if t.startswith(stem) or stem.startswith(t.rstrip("*"))}
-                cover.subtract(gone)
-                terms -= gone
-        cover = +cover
-    return chosen
-
-
-@dataclass
-class ExampleIndex:
-    """Labelled examples as a block-max inverted index.
-
-    ``examples`` has (id, label, {term: count}) for each example with one of
-    the terms; ``others`` and ``toxic_others`` count those with none."""
-    examples: list[tuple[int, int, dict[str, int]]]
-    others: int
-    toxic_others: int
-    neighbours: int = NEIGHBOURS
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict)
-
-    def __post_init__(self) -> None:
-        total = len(self.examples) + self.others
-        frequency = Counter(term for _, _, counts in self.examples for term in counts)
-        self.terms = {term: i for i, term in enumerate(sorted(frequency))}
-        self.idf = np.array([math.log(1 + total / frequency[t]) for t in self.terms])
-        self.ids = [e[0] for e in self.examples]
-        self.labels = np.array([e[1] for e in self.examples], float)
-        self.prior = (self.labels.sum() + self.toxic_others) / max(total, 1)
-        self.highest = np.zeros((len(self.terms), -(-len(self.examples) // BLOCK)))
-        self.postings = defaultdict(list)
-        for i, (_, _, counts) in enumerate(self.examples):
-            for term, weight in self.vector({self.terms[t]: n for t, n in counts.items()}).items():
-                block = i // BLOCK
-                self.postings[term, block].append((i % BLOCK, weight))
-                self.highest[term, block] = max(self.highest[term, block], weight)
-        self.postings = {k: tuple(map(np.array, zip(*v))) for k, v in self.postings.items()}
-
-    def vector(self, counts: dict[int, int]) -> dict[int, float]:
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items()}
-        length = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / length for t, w in weights.items()}
-
-    def counts(self, text: str | None) -> dict[int, int]:
-        """How often each of the index's terms occurs in a text."""
-        found: Counter[int] = Counter()
+def term_hashes(word: str) -> list[int]:
+    """The hashes of a word's terms: even for the word, odd for its beginnings."""
+    return [xxh3_64_intdigest(t.encode("utf-8", "replace")) & ~1 | (i > 0) for i, t in enumerate(terms_of(word))]
+
+
+class TermCounter:
+    """Counts the terms of texts, and remembers the hashes of words seen before."""
+
+    def __init__(self) -> None:
+        self.known: dict[str, list[int]] = {}
+
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of a text's terms, and how often each occurs."""
+        found: list[int] = []
         for word in WORD.findall((text or "").lower()):
-            terms = self.known.get(word)
-            if terms is None:
+            hashes = self.known.get(word)
+            if hashes is None:
                 if len(self.known) >= REMEMBERED:
                     self.known.clear()
-                terms = self.known[word] = tuple(self.terms[t] for t in terms_of(word) if t in self.terms)
-            found.update(terms) if terms else None
-        return found
-
-    def nearest(self, query: dict[int, float]) -> list[tuple[float, int]]:
-        """The examples most similar to ``query``, as (similarity, position)."""
-        bounds = sum(w * self.highest[t] for t, w in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= (best[-1][0] if len(best) == self.neighbours else 0):
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if (term, block) in self.postings:
-                    places, weights = self.postings[term, block]
-                    scores[places] += weight * weights
-            best += [(scores[i], int(block) * BLOCK + int(i)) for i in np.flatnonzero(scores)]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:self.neighbours]
-        return best
-
-    def score(self, text: str | None) -> tuple[float, list[tuple[float, int]]]:
-        """The estimated chance that a text is toxic, and the examples that say so."""
-        counts = self.counts(text)
-        if not counts:
-            return self.toxic_others / max(self.others, 1), []
-        found = self.nearest(self.vector(counts))
-        votes = sum(s * self.labels[i] for s, i in found)
-        return float((votes + PRIOR_WEIGHT * self.prior) / (sum(s for s, _ in found) + PRIOR_WEIGHT)), found
+                hashes = self.known[word] = term_hashes(word)
+            found += hashes
+        return np.unique(np.array(found, np.uint64), return_counts=True)
+
+
+class ExampleIndex:
+    """Labelled examples as an inverted index.
+
+    ``examples`` has (id, label, hashes of terms, their counts) for each."""
+
+    def __init__(self, examples: Iterable[tuple[int, int, np.ndarray, np.ndarray]], neighbours: int = NEIGHBOURS) -> None:
+        self.neighbours = neighbours
+        ids, labels, sizes, hashes, counts = [], [], [], bytearray(), bytearray()
+        for doc, toxic, found, times in examples:
+            ids.append(doc)
+            labels.append(toxic)
+            sizes.append(len(found))
+            hashes += found.data
+            counts += times.astype(np.int32).data
+        total = len(ids)
+        self.ids, self.labels, sizes = np.array(ids, np.int64), np.array(labels, float), np.array(sizes, np.int64)
+        self.prior = self.labels.mean() if total else 0.0
+        self.wordless = self.labels[sizes == 0].mean() if (sizes == 0).any() else 0.0
+
+        # Everything is kept in the order of the terms, and in small types: there are millions of postings.
+        order = np.argsort(np.frombuffer(hashes, np.uint64))
+        found = np.frombuffer(hashes, np.uint64)[order]
+        self.starts = np.flatnonzero(np.append(True, found[1:] != found[:-1])[:len(found)])
+        self.terms = found[self.starts]
+        self.frequency = np.diff(self.starts, append=len(found))
+        del found, hashes
+        self.holders = np.repeat(np.arange(total, dtype=np.min_scalar_type(total)), sizes)[order]
+        self.held = 1 + np.log(np.frombuffer(counts, np.int32)[order], dtype=np.float32)
+        del order, counts
+        toxic = np.add.reduceat(self.labels.astype(np.int32)[self.holders], self.starts) if len(self.starts) else np.zeros(0)
+        relevance = np.log2(2 + toxic / np.maximum(self.frequency - toxic, 1))
+        rarity = np.log(1 + total / self.frequency) * np.where(self.terms % 2, BEGINNING_WEIGHT, 1)
+        # The last two weights are those of words and beginnings in no example.
+        self.term_weights = np.append(rarity * relevance, np.log(1 + total) * np.array([1, BEGINNING_WEIGHT]))
+        self.held *= np.repeat(self.term_weights[:-2].astype(np.float32), self.frequency)
+        lengths = np.sqrt(np.bincount(self.holders, self.held ** 2, total))
+        self.held /= np.maximum(lengths, 1e-9).astype(np.float32)[self.holders]
+
+    def weights(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The vector of a text that has the terms ``at`` so many times, of length 1."""
+        found = (1 + np.log(counts)) * self.term_weights[at]
+        return (found / max(np.sqrt(found @ found), 1e-9)).astype(np.float32)
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """Where ``terms`` has each of the hashes; one of the two places after its end
+        for words and beginnings that it lacks."""
+        at = np.searchsorted(self.terms, hashes)
+        inside = at < len(self.terms)
+        inside[inside] = self.terms[at[inside]] == hashes[inside]
+        return np.where(inside, at, len(self.terms) + (hashes % 2).astype(np.int64))
+
+    def postings(self, at: np.ndarray) -> np.ndarray:
+        """The positions of all postings of the terms ``at``, one term after the other."""
+        length = self.frequency[at]
+        return np.repeat(self.starts[at] - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+    @cached_property
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """Terms that one in ``COMMON`` examples has are faster to add up as a
+        matrix: the row of each term, or -1, and the rows."""
+        often = np.flatnonzero(self.frequency * COMMON > len(self.ids))
+        row = np.full(len(self.terms) + 2, -1)
+        row[often] = np.arange(len(often))
+        matrix = np.zeros((len(often), len(self.ids)), np.float32)
+        found = self.postings(often)
+        matrix[np.repeat(np.arange(len(often)), self.frequency[often]), self.holders[found]] = self.held[found]
+        return row, matrix
+
+    def similarities(self, counted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine similarity of each counted text to each example."""
+        row, matrix = self.common
+        often = np.zeros((len(counted), len(matrix)), np.float32)
+        rest = []
+        for i, (hashes, counts) in enumerate(counted):
+            at = self.places(hashes)
+            weights = self.weights(at, counts)
+            often[i, row[at[row[at] >= 0]]] = weights[row[at] >= 0]
+            rare = (row[at] < 0) & (at < len(self.terms))
+            rest.append((at[rare], weights[rare]))
+        out = often @ matrix
+        for scores, (at, weights) in zip(out, rest):
+            found = self.postings(at)
+            scores += np.bincount(self.holders[found], self.held[found] * np.repeat(weights, self.frequency[at]), len(self.ids))
+        return out
+
+    def nearest(self, similar: np.ndarray) -> list[tuple[float, int]]:
+        """The highest of a text's similarities, as (similarity, position)."""
+        least = np.partition(similar, -self.neighbours)[-self.neighbours] if len(similar) > self.neighbours else 0
+        found = np.flatnonzero((similar >= least) & (similar > 0))
+        return [(float(similar[i]), int(i)) for i in found[np.lexsort((self.ids[found], -similar[found]))][:self.neighbours]]
+
+    def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[tuple[float, int]]]]:
+        """For each text, the estimated chance that it is toxic, and the examples that say so."""
+        counter = TermCounter()
+        for start in range(0, len(texts), BATCH):
+            counted = [counter.count(t) for t in texts[start:start + BATCH]]
+            for (hashes, _), similar in zip(counted, self.similarities(counted)):
+                found = self.nearest(similar)
+                votes = sum(s * self.labels[i] for s, i in found)
+                score = (votes + PRIOR_WEIGHT * self.prior) / (sum(s for s, _ in found) + PRIOR_WEIGHT)
+                yield float(score if len(hashes) else self.wordless), found
 
 
 def fit(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
     """Build an index from at most ``examples`` labelled documents.
 
     ``labels`` (doc_id, toxic) is sampled by hash; rows without a label or an id
-    are left out.  All that reaches the driver is the sample's chosen terms."""
+    are left out.  All that reaches the driver is the sample's counted terms."""
     sample = (labels.filter("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
 
-    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counter = TermCounter()
         for batch in batches:
-            counted = [count_terms(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "term": [list(c) for c in counted],
-                                "n": [list(c.values()) for c in counted]})
+            counted = [counter.count(t) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [t.tobytes() for t, _ in counted],
+                                "counts": [n.astype(np.int32).tobytes() for _, n in counted]})
 
     # The sample's size is bounded by ``examples``, so it may be broadcast.
-    read = stored(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-                  .mapInPandas(terms, "doc_id long, toxic int, term array<string>, n array<int>"), "examples")
-    each = read.select("doc_id", "toxic", F.explode(F.arrays_zip("term", "n")).alias("t")).select("doc_id", "toxic", "t.*")
-    telling = (each.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-               .filter((F.col("toxic") >= LEAST_EXAMPLES) & (F.col("toxic") >= LEAST_TOXIC_SHARE * F.col("n"))).select("term"))
-    found: dict[int, tuple[int, dict[str, int]]] = defaultdict(lambda: (0, {}))
-    for row in each.join(telling, "term").collect():
-        found[row["doc_id"]] = (row["toxic"], found[row["doc_id"]][1] | {row["term"]: row["n"]})
-    chosen = set(choose_terms([set(counts) for toxic, counts in found.values() if toxic]))
-    kept = [(doc, toxic, {t: n for t, n in counts.items() if t in chosen}) for doc, (toxic, counts) in sorted(found.items())]
-    kept = [e for e in kept if e[2]]
-    total, toxic = read.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    return ExampleIndex(kept, total - len(kept), toxic - sum(e[1] for e in kept))
+    counted = stored(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                     .mapInPandas(count, "doc_id long, toxic int, terms binary, counts binary"), "examples")
+    return ExampleIndex((r["doc_id"], r["toxic"], np.frombuffer(r["terms"], np.uint64), np.frombuffer(r["counts"], np.int32))
+                        for r in counted.toLocalIterator())
 
 
 def score_texts(documents: DataFrame, index: ExampleIndex) -> DataFrame:
     """doc_id, ``score`` from 0 to 1, and ``evidence``, the nearest examples' ids,
-    labels and similarities.  Texts without any telling term, empty and missing
-    ones too, get the share of toxic ones among such examples."""
+    labels and similarities.  Texts without words, empty and missing ones too, get
+    the share of toxic ones among such examples."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scored = [index.score(t) for t in batch["text"]]
+            scored = list(index.score(list(batch["text"])))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _ in scored], "evidence": [
-                [{"doc_id": index.ids[i], "toxic": int(index.labels[i]), "similarity": float(s)} for s, i in found]
+                [{"doc_id": int(index.ids[i]), "toxic": int(index.labels[i]), "similarity": float(s)} for s, i in found]
                 for _, found in scored]})
 
     return documents.select("doc_id", "text").mapInPandas(
@@ -218,6 +227,6 @@ def without_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: index.score(t)[0]).astype(float)
+        return pd.Series([s for s, _ in index.score(list(texts))], dtype=float)
 
     return documents.filter(score("text") < THRESHOLD)
