@@ -35,6 +35,22 @@ def test_known_licence_texts_are_found_with_other_holders(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 0, "BSD-3-Clause")]
 
 
+def test_licence_texts_are_found_in_their_usual_forms(spark):
+    folder = licensing.Path(licensing.__file__).parent / "licences"
+    rows, want = [], []
+    for name, (licence, _) in licensing.TEXTS.items():
+        text = (folder / f"{name}.txt").read_text().strip()
+        rows += [text, text.split("\n\n", 1)[1]]
+        want += [licence, licence]
+    mit, bsd, gpl = [(folder / f"{n}.txt").read_text() for n in ("mit", "bsd-3-clause", "gpl-2.0")]
+    rows += ["The MIT License (MIT)" + mit.removeprefix("MIT License"),
+             bsd.replace("<year>, <copyright holders>", "2020, The Example Authors\r\nAll rights reserved."),
+             gpl.split("END OF TERMS")[0] + "END OF TERMS AND CONDITIONS\n"]
+    want += ["MIT", "BSD-3-Clause", "GPL-2.0"]
+    found = licensing.find_licences(texts(spark, list(enumerate(rows))), "doc_id", "text", licensing.known_licences(spark))
+    assert sorted((r["doc_id"], r["license_id"]) for r in found.filter("line = 0").collect()) == list(enumerate(want))
+
+
 NAMED_SECRET = 'api_key = "Zx81kq"'
 ACCESS_ID = "AKIA" + "EXAMPLEEXAMPLE42"
 RANDOM = "aB3dE5fG7hJ9kL1mN2pQ4rS6tU8vW0xY"
