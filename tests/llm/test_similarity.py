@@ -78,6 +78,15 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.without_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_rows_with_shared_or_missing_ids_are_compared_by_text(spark):
+    first, second = [" ".join(f"{w}{i}" for i in range(60)) for w in ("word", "term")]
+    rows = [(1, first, 1), (5, first + " end", 2), (5, second, 3), (None, "no id " + second, 4), (None, "x " * 9, 5), (7, " ", 6), (7, " ", 7)]
+    rows += [(None, " ".join(f"other{i}" for i in range(60)) + end, 8) for end in ("", " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place int")
+    assert sorted(r["place"] for r in near_duplicates.without_near_duplicates(docs).collect() if r["place"] < 6) == [1, 3, 5]
+    assert sorted(r["place"] for r in near_duplicates.without_near_duplicates(docs).collect() if r["place"] > 5) in ([6, 8], [7, 8])
+
+
 def brute_search(rows, k):
     width = max(len(v) for _, v in rows)
     full = {key: np.pad(np.array(v, float), (0, width - len(v))) for key, v in rows}

@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -247,13 +247,17 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with all its columns.
 
-    The one with the smallest doc_id stays.  Of rows that share a doc_id, and of
-    equal texts without one, a single row stays."""
-    removed = near_duplicates(documents).filter("not kept").select(F.col("doc_id").alias("_removed"))
-    unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return (documents.join(removed, documents["doc_id"] == removed["_removed"], "left_anti")
-            .withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id", unnamed).orderBy("doc_id")))
-            .filter("_copy = 1").drop("_copy"))
+    Rows are told apart by themselves and not by doc_id, which may be missing or
+    shared by different texts.  The one with the smallest doc_id stays.  Texts
+    without words only count as copies of the same text with the same doc_id."""
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()).withColumn("_text", F.xxhash64("text")), "rows")
+    groups = near_duplicates(rows, "_row", "text").select(F.col("_row").alias("_member"), "n_shingles", "component_id")
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")), F.when(wordless, F.col("doc_id")), F.when(wordless, F.col("_text"))]
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_text", "_row"))
+    stays = (rows.select("_row", "doc_id", "_text").join(groups, F.col("_row") == F.col("_member"))
+             .groupBy(*[g.alias(f"_group_{i}") for i, g in enumerate(group)]).agg(first["_row"].alias("_stays")))
+    return rows.join(stays, F.col("_row") == F.col("_stays"), "left_semi").select(*documents.columns)
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
