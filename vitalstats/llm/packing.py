@@ -2,8 +2,10 @@
 
 Batches are padded to a common length, so documents are first sorted into
 length buckets.  The bucket boundaries come from dynamic programming over the
-histogram of all lengths and are the ones that need the least padding.  Inside
-a bucket, consecutive documents fill batches up to the token budget.
+histogram of all lengths and are the ones that need the least padding, up to the
+width of its bins: lengths from 128 on share bins of at most 1/64 of their size,
+so the padded total may exceed the least possible by under 1.6 %.  Inside a
+bucket, consecutive documents fill batches up to the token budget.
 """
 
 from __future__ import annotations
