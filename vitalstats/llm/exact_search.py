@@ -1,10 +1,11 @@
-"""Exact top-k search by reading sorted lists, without random access.
-
-Each component of the vectors gives one list of rows, sorted by that component.
-A query's score is the sum of what each list adds to it, so it reads every list
-from the end that adds most.  What has been read bounds every row's score from
-below and above.  Reading stops as soon as few rows can still be among the best,
-and only their scores are resolved.
+"""Exact top-k search by bounds from sorted lists.
+
+Each component of the vectors gives one list of values, sorted.  The values at up
+to three depths of the lists bound every row's score from below and above, as if
+the lists had been read that far.  The bounds of a whole block are computed at once
+as matrix products over all components, which is more work than the plain inner
+products.  Rows that cannot be among the best are left out, and the scores of the
+others are resolved.
 
 The table is compared in blocks: each task searches one block of rows for one
 block of queries, and the best of all blocks are merged.
