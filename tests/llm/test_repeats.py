@@ -43,10 +43,10 @@ def test_removed_bytes(spark, monkeypatch, most):
     monkeypatch.setattr(repeats, "MOST_SPANS", most)
     monkeypatch.setattr(repeats, "BIN_SPANS", 50)
     texts = corpus(most)
-    table = spark.createDataFrame([(i if i % 50 else None, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, core int")
+    table = spark.createDataFrame([((1 << 60) + i if i % 50 else None, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, core int")
     found = Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in repeats.cut_repeats(table, length=40).collect())
     data = [(t or "").encode() for t in texts]
-    want = Counter((i if i % 50 else None, len(t), sum(f), runs(f), bytes(b for b, gone in zip(t, f) if not gone))
+    want = Counter(((1 << 60) + i if i % 50 else None, len(t), sum(f), runs(f), bytes(b for b, gone in zip(t, f) if not gone))
                    for i, (t, f) in enumerate(zip(data, covered(data, 40))))
     assert found == want
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -82,6 +83,12 @@ def cores(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
         yield from zip((at[first] + base).tolist(), (first + base).tolist(), (last + base).tolist())
 
 
+def in_frames(rows: Iterator[tuple], columns: list[str], most: int) -> Iterator[pd.DataFrame]:
+    """The rows as tables of at most ``most`` rows, so that few of them are held at a time."""
+    while part := list(islice(rows, most)):
+        yield pd.DataFrame(part, columns=columns)
+
+
 def text_key(text: Column) -> list[Column]:
     """Hash and size, by which equal texts are known."""
     return [F.xxhash64(text).alias(TEXT[0]), F.octet_length(text).alias(TEXT[1])]
@@ -129,48 +136,51 @@ def maximal_repeats(passages: list[bytes], starts: list[int], length: int) -> It
             open_intervals.append((shares, first))
 
 
-def find_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
-    """All occurrences of repeats of at least ``length`` bytes in the UTF-8 texts.
+def repeated_spans(documents: DataFrame, text: str, length: int) -> tuple[DataFrame, DataFrame]:
+    """Where spans of repeated cores start, and what repeats in them.
 
-    Returns ``repeat`` (a hash of the repeated string), its ``size``, the text by
-    ``text_hash`` and ``n_bytes``, and the byte at which it ``start``s.  Equal texts are one
-    text here, whose passages all count as repeats.  Strings are compared as far
-    as the strings around one core reach, so a longer repeat is returned as several that
-    overlap.  Missing texts and those shorter than ``length`` have none."""
+    The first table has the text, ``start``, ``size``, core and span, and whether all spans of
+    the core are ``alike``.  For those that are not, the second has ``offset`` and
+    ``size`` of each occurrence of a repeat in the span."""
     whole = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(*text_key(whole), whole.alias("text")).filter(F.col("n_bytes") >= length)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for key, size, value in zip(batch["text_hash"], batch["n_bytes"], batch["text"]):
-                data = value.encode()
-                found = [(first, last - first + 1, signed(xxh3_64_intdigest(data[at:at + length // 2])),
-                          signed(xxh3_64_intdigest(data[first:last + length]))) for at, first, last in cores(data, length)]
-                yield pd.DataFrame(found, columns=["start", "starts", *SPAN]).assign(text_hash=key, n_bytes=size)
-
-    schema = "text_hash long, n_bytes int, start int, starts int, core long, span long"
-    rows = stored(texts.mapInPandas(scan, schema), "cores")
+        rows = ((key, len(data), first, last - first + 1, signed(xxh3_64_intdigest(data[at:at + length // 2])), signed(xxh3_64_intdigest(data[first:last + length])))
+                for batch in batches for key, data in zip(batch["text_hash"], map(str.encode, batch["text"])) for at, first, last in cores(data, length))
+        return in_frames(rows, [*TEXT, "start", "starts", *SPAN], 1 << 15)
+
+    rows = stored(texts.mapInPandas(scan, "text_hash long, n_bytes int, start int, starts int, core long, span long"), "cores")
     often = (rows.groupBy("core").agg(F.count("*").alias("n"), (F.min("span") == F.max("span")).alias("alike"))
              .filter("n > 1").drop("n"))
-    repeated = stored(rows.join(often, "core"), "repeated-cores")
-    size = (F.col("starts") + (length - 1)).alias("size")
-    same = repeated.filter("alike").select(F.col("span").alias("repeat"), size, *TEXT, "start")
+    size = F.col("starts") + (length - 1)
+    repeated = stored(rows.join(often, "core").withColumn("size", size), "repeated-cores")
 
     # One text is asked for each distinct span.
-    mixed = repeated.filter("not alike")
-    spans = stored(mixed.groupBy(*SPAN).agg(F.count("*").alias("copies"), F.min(F.struct(*TEXT, "start")).alias("at"), F.first("starts").alias("starts")), "spans")
-    wanted = stored(spans.groupBy("at.text_hash", "at.n_bytes").agg(F.collect_list(F.struct(*SPAN, "copies", "at.start", "starts")).alias("spans")), "wanted-spans")
-    in_text = F.encode("text", "utf-8")
-    cut = (texts.join(wanted, TEXT).withColumn("data", in_text).select("data", F.explode("spans").alias("s"))
-           .select("s.core", "s.span", "s.copies", "s.starts", F.substring("data", F.col("s.start") + 1, F.col("s.starts") + (length - 1)).alias("passage"))
-           .groupBy(*SPAN).agg(*[F.first(c).alias(c) for c in ("copies", "starts", "passage")]))
-    in_core = stored(spans.groupBy("core").agg((F.count("*") > MOST_SPANS).alias("many")), "span-counts")
-    passages = stored(cut.join(in_core, "core"), "passages")
-
+    spans = stored(repeated.filter("not alike").groupBy(*SPAN)
+                   .agg(F.count("*").alias("copies"), F.min(F.struct(*TEXT, "start")).alias("at"), F.first("starts").alias("starts")), "spans")
+    wanted = stored(spans.groupBy("at.text_hash", "at.n_bytes").agg(F.collect_list(F.struct(*SPAN, "at.start", "starts")).alias("spans")), "wanted-spans")
+    cut = (texts.join(wanted, TEXT).withColumn("data", F.encode("text", "utf-8")).select("data", F.explode("spans").alias("s"))
+           .select("s.core", "s.span", "s.starts", F.substring("data", F.col("s.start") + 1, F.col("s.starts") + (length - 1)).alias("passage"))
+           .groupBy(*SPAN).agg(*[F.first(c).alias(c) for c in ("starts", "passage")]))
+    passages = stored(cut.join(spans.groupBy("core").agg((F.count("*") > MOST_SPANS).alias("many")), "core"), "passages")
     found = _in_bins(passages.filter("not many"), length).unionByName(_by_counting(passages.filter("many"), length))
-    whole_spans = spans.filter("copies > 1").select(*SPAN, F.lit(0).alias("offset"), size, F.col("span").alias("repeat"))
-    parts = stored(found.unionByName(whole_spans), "found-repeats")
-    return same.unionByName(mixed.join(parts, SPAN).select("repeat", "size", *TEXT, (F.col("start") + F.col("offset")).alias("start")))
+    copied = spans.filter("copies > 1").select(*SPAN, F.lit(0).alias("offset"), size.alias("size"), F.col("span").alias("repeat"))
+    return repeated, stored(found.unionByName(copied), "found-repeats")
+
+
+def find_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH) -> DataFrame:
+    """All occurrences of repeats of at least ``length`` bytes in the UTF-8 texts.
+
+    Returns ``repeat`` (a hash of the repeated string), its ``size``, the text by
+    ``text_hash`` and ``n_bytes``, and the byte at which it ``start``s.  A text that occurs
+    several times returns its rows as often.  Strings are compared as far as the strings around
+    one core reach, so a longer repeat is returned as several that
+    overlap.  Missing texts and those shorter than ``length`` have none."""
+    spans, parts = repeated_spans(documents, text, length)
+    return (spans.filter("alike").select(F.col("span").alias("repeat"), "size", *TEXT, "start")
+            .unionByName(spans.filter("not alike").drop("size").join(parts, SPAN)
+                         .select("repeat", "size", *TEXT, (F.col("start") + F.col("offset")).alias("start"))))
 
 
 def _in_bins(passages: DataFrame, length: int) -> DataFrame:
@@ -192,10 +202,9 @@ def _by_counting(passages: DataFrame, length: int) -> DataFrame:
     No task needs to see all passages of a core.  The few repeated hashes are copied under
     several salts, so rows with one very common string are joined in several tasks."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for core, span, starts, data in zip(batch["core"], batch["span"], batch["starts"], batch["passage"]):
-                yield pd.DataFrame({"core": core, "span": span, "offset": range(starts), "size": length,
-                                    "repeat": [signed(xxh3_64_intdigest(data[i:i + length])) for i in range(starts)]})
+        rows = ((core, span, i, length, signed(xxh3_64_intdigest(data[i:i + length]))) for batch in batches
+                for core, span, starts, data in zip(batch["core"], batch["span"], batch["starts"], batch["passage"]) for i in range(starts))
+        return in_frames(rows, [*SPAN, "offset", "size", "repeat"], 1 << 15)
 
     rows = stored(passages.mapInPandas(scan, "core long, span long, offset int, size int, repeat long"), "strings")
     twice = (rows.groupBy("core", "repeat").agg(F.count("*").alias("n")).filter("n > 1")
@@ -211,28 +220,34 @@ def cut_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", l
     Returns ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``.
     A cut may part the bytes of a character.  All copies of a text lose what they share, and no
     copy is spared.  Missing texts are empty ones; repeated and missing keys are kept."""
-    places = stored(find_repeats(documents, text, length).groupBy(*TEXT).agg(F.collect_set(F.struct("start", "size")).alias("places")), "repeat-places")
+    spans, parts = repeated_spans(documents, text, length)
+    longest = parts.groupBy(*SPAN, "offset").agg(F.max("size").alias("size"))
+    covered = longest.groupBy(*SPAN).agg(F.collect_list(F.struct("offset", "size")).alias("parts"))
+    places = stored(
+        spans.filter("alike").select(*TEXT, "start", F.array(F.struct(F.lit(0).alias("offset"), "size")).alias("parts"))
+        .unionByName(spans.filter("not alike").join(covered, SPAN).select(*TEXT, "start", "parts"))
+        .groupBy(*TEXT).agg(F.collect_set(F.struct("start", "parts")).alias("places")), "repeat-places")
     whole = F.coalesce(F.col(text), F.lit(""))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for value, places in zip(batch["text"], batch["places"]):
-                data, kept, end, spans, removed = value.encode(), [], -1, 0, 0
-                for start, stop in sorted((p["start"], p["start"] + p["size"]) for p in (places if places is not None else ())):
-                    if start > end:
-                        kept.append(data[max(end, 0):start])
-                        spans, end = spans + 1, start
-                    if stop > end:
-                        removed, end = removed + stop - end, stop
-                kept.append(data[max(end, 0):])
-                out.append((len(data), removed, spans, b"".join(kept)))
-            yield pd.concat([batch[["key"]].reset_index(drop=True), pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])], axis=1)
+    def without(data: bytes, places: list[tuple[int, int]]) -> tuple[int, int, int, bytes]:
+        kept, end, spans, removed = [], 0, 0, 0
+        for start, stop in sorted(places):
+            if start > end or not spans:
+                kept.append(data[end:start])
+                spans, end = spans + 1, start
+            if stop > end:
+                removed, end = removed + stop - end, stop
+        return len(data), removed, spans, b"".join([*kept, data[end:]])
+
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        rows = (without(value.encode(), [(at["start"] + p["offset"], at["start"] + p["offset"] + p["size"])
+                                         for at in (places if places is not None else ()) for p in at["parts"]])
+                for texts, found in batches for value, places in zip(texts, found))
+        return in_frames(rows, ["n_bytes", "n_removed", "n_spans", "kept"], 256)
 
     rows = documents.select(F.col(key).alias("key"), *text_key(whole), whole.alias("text"))
-    kind = documents.schema[key].dataType.simpleString()
-    return (rows.join(places, TEXT, "left").select("key", "text", "places")
-            .mapInPandas(cut, f"key {kind}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key))
+    return rows.join(places, TEXT, "left").select(F.col("key").alias(key), cut("text", "places").alias("cut")).select(key, "cut.*")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
