@@ -67,5 +67,18 @@ def test_maximal_repeats_with_all_occurrences():
     assert found == {(8, ((0, 2), (1, 2))), (5, ((0, 2), (1, 2), (2, 2)))}
 
 
+def test_every_occurrence_of_a_repeat_is_found(spark):
+    rng = random.Random(9)
+    shared = "".join(rng.choices("abcd", k=60))
+    texts = ["".join(rng.choices("abcd", k=30)) + shared[:n] + "".join(rng.choices("abcd", k=30)) for n in (60, 60, 60, 50, 50)]
+    table = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = repeats.find_repeats(table, length=40).collect()
+    places = {}
+    for r in found:
+        places.setdefault(r["repeat"], set()).add((r["text_hash"], r["start"], r["size"]))
+    assert all(len(p) > 1 and len({size for _, _, size in p}) == 1 for p in places.values())
+    assert max(len(p) for p in places.values()) == 5
+
+
 def test_no_documents(spark):
     assert repeats.cut_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from vitalstats.llm.joining import join_frequent_apart
 from vitalstats.llm.storing import stored
 
 LENGTH = 400
@@ -136,12 +137,24 @@ def maximal_repeats(passages: list[bytes], starts: list[int], length: int) -> It
             open_intervals.append((shares, first))
 
 
-def repeated_spans(documents: DataFrame, text: str, length: int) -> tuple[DataFrame, DataFrame]:
+def merged(owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of the same owner that touch or overlap, as one."""
+    order = np.lexsort((start, owner))
+    owner, start = owner[order].astype(np.int64), start[order]
+    # With its owner in front, no range reaches one of the next owner.
+    reached = np.maximum.accumulate((owner << 32) + end[order])
+    first = np.flatnonzero(np.append(True, (owner << 32)[1:] + start[1:] > reached[:-1]))
+    last = np.append(first[1:], len(order)) - 1
+    return owner[first], start[first], reached[last] & 0xFFFFFFFF
+
+
+def repeated_spans(documents: DataFrame, text: str, length: int, every: bool) -> tuple[DataFrame, DataFrame]:
     """Where spans of repeated cores start, and what repeats in them.
 
     The first table has the text, ``start``, ``size``, core and span, and whether all spans of
     the core are ``alike``.  For those that are not, the second has ``offset`` and
-    ``size`` of each occurrence of a repeat in the span."""
+    ``size`` of each occurrence of a repeat in the span, or unless ``every`` one is asked for,
+    of the stretches that they cover together."""
     whole = F.coalesce(F.col(text), F.lit(""))
     texts = documents.select(*text_key(whole), whole.alias("text")).filter(F.col("n_bytes") >= length)
 
@@ -151,10 +164,9 @@ def repeated_spans(documents: DataFrame, text: str, length: int) -> tuple[DataFr
         return in_frames(rows, [*TEXT, "start", "starts", *SPAN], 1 << 15)
 
     rows = stored(texts.mapInPandas(scan, "text_hash long, n_bytes int, start int, starts int, core long, span long"), "cores")
-    often = (rows.groupBy("core").agg(F.count("*").alias("n"), (F.min("span") == F.max("span")).alias("alike"))
-             .filter("n > 1").drop("n"))
+    often = stored(rows.groupBy("core").agg(F.count("*").alias("n"), (F.min("span") == F.max("span")).alias("alike")).filter("n > 1"), "repeated")
     size = F.col("starts") + (length - 1)
-    repeated = stored(rows.join(often, "core").withColumn("size", size), "repeated-cores")
+    repeated = stored(join_frequent_apart(rows, often, "core", "n", rows.count()).drop("n").withColumn("size", size), "repeated-cores")
 
     # One text is asked for each distinct span.
     spans = stored(repeated.filter("not alike").groupBy(*SPAN)
@@ -164,7 +176,7 @@ def repeated_spans(documents: DataFrame, text: str, length: int) -> tuple[DataFr
            .select("s.core", "s.span", "s.starts", F.substring("data", F.col("s.start") + 1, F.col("s.starts") + (length - 1)).alias("passage"))
            .groupBy(*SPAN).agg(*[F.first(c).alias(c) for c in ("starts", "passage")]))
     passages = stored(cut.join(spans.groupBy("core").agg((F.count("*") > MOST_SPANS).alias("many")), "core"), "passages")
-    found = _in_bins(passages.filter("not many"), length).unionByName(_by_counting(passages.filter("many"), length))
+    found = _in_bins(passages.filter("not many"), length, every).unionByName(_by_counting(passages.filter("many"), length))
     copied = spans.filter("copies > 1").select(*SPAN, F.lit(0).alias("offset"), size.alias("size"), F.col("span").alias("repeat"))
     return repeated, stored(found.unionByName(copied), "found-repeats")
 
@@ -177,22 +189,30 @@ def find_repeats(documents: DataFrame, text: str = "text", length: int = LENGTH)
     several times returns its rows as often.  Strings are compared as far as the strings around
     one core reach, so a longer repeat is returned as several that
     overlap.  Missing texts and those shorter than ``length`` have none."""
-    spans, parts = repeated_spans(documents, text, length)
+    spans, parts = repeated_spans(documents, text, length, True)
     return (spans.filter("alike").select(F.col("span").alias("repeat"), "size", *TEXT, "start")
             .unionByName(spans.filter("not alike").drop("size").join(parts, SPAN)
                          .select("repeat", "size", *TEXT, (F.col("start") + F.col("offset")).alias("start"))))
 
 
-def _in_bins(passages: DataFrame, length: int) -> DataFrame:
+def _in_bins(passages: DataFrame, length: int, every: bool) -> DataFrame:
     """The maximal repeats among passages of the same core, from one suffix array per bin."""
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [pd.DataFrame({"core": rows["core"].to_numpy()[owner], "span": rows["span"].to_numpy()[owner], "offset": offset, "size": size,
-                               "repeat": signed(xxh3_64_intdigest(rows["passage"].iloc[owner[0]][offset[0]:offset[0] + size]))})
-                 for size, owner, offset in maximal_repeats(list(rows["passage"]), rows["starts"].tolist(), length)]
-        return pd.concat(found) if found else pd.DataFrame(columns=[*SPAN, "offset", "size", "repeat"])
+        texts = list(rows["passage"])
+        found = list(maximal_repeats(texts, rows["starts"].tolist(), length))
+        if not found:
+            return pd.DataFrame(columns=[*SPAN, "offset", "size", "repeat"])
+        sizes = np.repeat([size for size, _, _ in found], [len(owner) for _, owner, _ in found])
+        owner, offset = (np.concatenate([f[i] for f in found]) for i in (1, 2))
+        if every:
+            repeat = np.repeat([signed(xxh3_64_intdigest(texts[o[0]][at[0]:at[0] + size])) for size, o, at in found], [len(o) for _, o, _ in found])
+        else:
+            owner, offset, end = merged(owner, offset, offset + sizes)
+            sizes, repeat = end - offset, None
+        return pd.DataFrame({"core": rows["core"].to_numpy()[owner], "span": rows["span"].to_numpy()[owner], "offset": offset, "size": sizes, "repeat": repeat})
 
     bins = passages.count() // BIN_SPANS + 1
-    return (passages.groupBy(F.pmod(F.xxhash64("core"), F.lit(bins)).alias("bin"))
+    return (passages.withColumn("bin", F.pmod(F.xxhash64("core"), F.lit(bins))).repartition(bins // 4 + 1, "bin").groupBy("bin")
             .applyInPandas(scan, "core long, span long, offset int, size int, repeat long"))
 
 
@@ -220,7 +240,7 @@ def cut_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", l
     Returns ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed bytes) and ``kept``.
     A cut may part the bytes of a character.  All copies of a text lose what they share, and no
     copy is spared.  Missing texts are empty ones; repeated and missing keys are kept."""
-    spans, parts = repeated_spans(documents, text, length)
+    spans, parts = repeated_spans(documents, text, length, False)
     longest = parts.groupBy(*SPAN, "offset").agg(F.max("size").alias("size"))
     covered = longest.groupBy(*SPAN).agg(F.collect_list(F.struct("offset", "size")).alias("parts"))
     places = stored(

@@ -20,13 +20,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalstats.llm.joining import join_frequent_apart
 from vitalstats.llm.storing import stored
 from vitalstats.llm.vectors import as_matrix
 
 GRID = 256
 COMPONENTS = 4
 NEGLIGIBLE = 1e-12
-FREQUENT = 1000
 
 
 def on_grid(rows: DataFrame, key: str, vector: str, grid: int = GRID) -> DataFrame:
@@ -127,11 +127,7 @@ def whiten(rows: DataFrame, key: str, vector: str, components: int = COMPONENTS,
 
     white = stored(distinct.mapInPandas(project, "x array<long>, copies long, weight long, deviation long, whitened array<double>"), "white-vectors")
     error = identity_error(white, len(variances), total)
-    # Fewer than FREQUENT vectors can each have that part of all rows, so these may be
-    # broadcast, and no task gets all copies of one of them.
-    frequent = F.col("copies") * FREQUENT > count
-    most = F.broadcast(white.filter(frequent))
-    joined = gridded.join(most, "x").unionByName(gridded.join(most, "x", "left_anti").join(white.filter(~frequent), "x"))
+    joined = join_frequent_apart(gridded, white, "x", "copies", count)
     explained = F.array(*[F.lit(float(v)) for v in variances / np.trace(covariance)])
     return (joined.select("key", "deviation", F.posexplode("whitened").alias("place", "whitened"))
             .select("key", (F.col("place") + 1).alias("component"), F.lit(total).cast("long").alias("n"), "deviation", "whitened",
