@@ -4,10 +4,13 @@ small cell tables built here (all values made up for the tests)."""
 import io
 import zipfile
 
+import pytest
+
 from vitalstats.plans.causes import (cause_deaths_frame, garbage_codes_expanded_frame, garbage_codes_frame)
-from vitalstats.plans.population import PROJECTION, census_population, projected_population_from_cells
+from vitalstats.plans.population import PROJECTION, census_population, population_range_check, projected_population_from_cells
+from vitalstats.sources.number_formats import shown
 from vitalstats.sources.tables import CELLS_SCHEMA, MONTHLY_DEATHS_SCHEMA
-from vitalstats.sources.workbook import decode_xlsx, read_workbooks
+from vitalstats.sources.workbook import CellRange, decode_xlsx, parse_range, read_range, read_workbooks
 
 CENSUS = "raw/census_2010_population_age_sex.xlsx"
 CENSUS_2022 = "raw/census_2022_population_age_sex.xlsx"
@@ -149,3 +152,54 @@ def test_read_workbooks_from_folder(spark, scratch):
     cells = read_workbooks(spark, scratch).collect()
     assert len(cells) == 10
     assert {os.path.basename(r.path) for r in cells} == {"a.xlsx", "B.XLSX"}
+
+
+@pytest.mark.parametrize("value, code, text", [
+    (44197, "dd/mm/yyyy", "01/01/2021"), (44197.75, "d-mmm-yy h:mm AM/PM", "1-Jan-21 6:00 PM"), (0.125, "0.0%", "12.5%"), (0.125, "0%", "13%"),
+    (1234567.891, "#,##0", "1,234,568"), (1234.5, "#,##0.00", "1,234.50"), (-3.25, '0.0;"("0.0")"', "(3.3)"), (0, '0;-0;"none"', "none"),
+    (1.5, "[h]:mm:ss", "36:00:00"), (12345, "0.00E+00", "1.23E+04"), (1 / 3, "General", "0.333333333"), (1200, "General", "1200"),
+    (0.1 + 0.2, "General", "0.3"), (2.5, "0.0##", "2.5"), (7, '0" años"', "7 años"), (0.5, "hh:mm", "12:00"), (44197, "[$-409]mmmm yyyy", "January 2021")])
+def test_numbers_as_shown(value, code, text):
+    assert shown(value, code) == text
+
+
+def test_dates_percentages_and_truth_values_of_a_workbook():
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(make_xlsx())) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            if name != "xl/worksheets/sheet1.xml":
+                new.writestr(name, old.read(name))
+        new.writestr("xl/styles.xml", f'<styleSheet {main}><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/></numFmts>'
+                                      '<cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="10"/></cellXfs></styleSheet>')
+        new.writestr("xl/worksheets/sheet1.xml", f'<worksheet {main}><sheetData><row r="1"><c r="A1" s="1"><v>44197</v></c><c r="B1" s="2"><v>0.5</v></c>'
+                                                 '<c r="C1" t="b"><v>1</v></c><c r="D1" t="str"><v>made up</v></c><c r="E1" t="e"><v>#N/A</v></c></row></sheetData></worksheet>')
+    assert [c[5] for c in decode_xlsx("w.xlsx", out.getvalue()) if c[1] == 1] == ["2021-01-01", "50.00%", "TRUE", "made up", "#N/A"]
+
+
+def test_ranges(spark):
+    assert parse_range("B12:D562") == CellRange(12, 562, 2, 4) and parse_range("$B:AA") == CellRange(1, None, 2, 27)
+    for wrong in ("B12", "D1:B2", "B9:D3", "12:14"):
+        with pytest.raises(ValueError):
+            parse_range(wrong)
+    rows = [("p", 1, "s", 2, 1, "left"), ("p", 1, "s", 3, 2, "Edad"), ("p", 1, "s", 3, 3, "Mujer"), ("p", 1, "s", 5, 2, "0-4"), ("p", 1, "s", 5, 9, "right"),
+            ("p", 1, "s", 7, 3, "8"), ("p", 1, "s", 9, 2, "below")]
+    cells = spark.createDataFrame(rows, CELLS_SCHEMA)
+    table = read_range(cells, "B3:D8")
+    assert table.columns[4:] == ["edad", "mujer", "x3"]
+    assert sorted(tuple(r)[3:] for r in table.collect()) == [(4, None, None, None), (5, "0-4", None, None), (6, None, None, None), (7, None, "8", None), (8, None, None, None)]
+    assert [r["row"] for r in read_range(cells, "B6:C", ["a", "b"]).orderBy("row").collect()] == [6, 7, 8, 9]
+
+
+def test_rows_outside_a_fixed_range_are_reported(spark, scratch):
+    sheet = "raw/census_{}_population_age_sex.xlsx"
+    cells = []
+    for year, start in ((2001, 13), (2010, 559), (2022, 13)):
+        block = [("AREA # 02", "CABA"), None, ("Edad", "Varón", "Mujer"), ("0-4", "1,000", "2"), ("95 y más", "-", "3"), ("Total", "1,000", "5")]
+        cells += [(sheet.format(year), 1, "Cuadro 1", start + i, 2 + j, v) for i, row in enumerate(block) if row for j, v in enumerate(row)]
+    spark.createDataFrame(cells + projection_cells(), CELLS_SCHEMA).write.parquet(f"{scratch}/workbook_cells.parquet")
+    found = {(r.rango, r.anio, r.sexo): (r.printed, r.in_range, r.missing, r.complete) for r in population_range_check(spark, scratch).collect()}
+    assert found["B12:D563", 2001, "masculino"] == (1000, 1000, 0, True) and found["B12:D609", 2022, "masculino"] == (5, 5, 0, True)
+    assert found["B12:D562", 2010, "femenino"] == (5, 2, 3, False) and found["B12:D563", 2010, "femenino"] == (5, 5, 0, True)
+    assert found["A3:X28", 2010, "masculino"] == (10, 90, -80, False) and ("A3:X28", 2016, "masculino") not in found
+    assert len(found) == 2 * 5 + 2 * 12

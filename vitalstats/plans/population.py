@@ -11,8 +11,9 @@ and one aggregate.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalstats.functions import schemes
@@ -21,7 +22,7 @@ from vitalstats.functions.columns import first_int, leading_int, parse_number
 from vitalstats.operators.reshape import fill_down
 from vitalstats.sources import tables
 from vitalstats.sources.sinks import materialize, output_folder, publish_csv
-from vitalstats.sources.workbook import read_workbooks, rows_of, workbook_name
+from vitalstats.sources.workbook import parse_range, read_range, read_workbooks, workbook_name
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,7 @@ CENSUS_SHEETS = (
     CensusSheet(2010, "census_2010_population_age_sex.xlsx"),
     CensusSheet(2022, "census_2022_population_age_sex.xlsx", male_col=4, female_col=3),
 )
+CENSUS_AREA = "B:D"
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,7 @@ class ProjectionLayout:
     """Layout of the provincial projection workbook."""
     workbook: str = "population_projections_by_province_2010_2040.xlsx"
     first_sheet: int = 3
+    area: str = "A:X"
     blocks: tuple = ((3, 28), (31, 56), (59, 84))
     year_cols: tuple = (2, 6, 10, 14, 18, 22)
     label_col: int = 1
@@ -66,55 +69,71 @@ def _pick(path_col, sheets: tuple[CensusSheet, ...], attr: str):
     return expr
 
 
-def census_population(cells: DataFrame, bands=schemes.AGE6, top=schemes.AGE6_TOP,
-                      sheets: tuple[CensusSheet, ...] = CENSUS_SHEETS) -> DataFrame:
-    """Population by census year, province, age band and sex.
+def census_rows(cells: DataFrame, sheets: tuple[CensusSheet, ...] = CENSUS_SHEETS, area: str = CENSUS_AREA) -> DataFrame:
+    """The rows of the census sheets with their ``anio_censo``, ``prov_id``, ``label`` and
+    the count of each sex as text.
 
-    Every row belongs to the province of the nearest ``AREA`` row at or above
-    it.  Age rows are those whose label starts with the band's lower bound;
-    header, total and younger rows are ignored.  A count is the first number
-    of the cell (``,`` groups thousands); ``-`` and blank cells add 0.
-    """
+    Every row belongs to the province of the nearest ``AREA`` row at or above it."""
     wanted = None
     for s in sheets:
         c = (workbook_name("path") == s.workbook) & (F.col("sheet_index") == s.sheet_index)
         wanted = c if wanted is None else wanted | c
-    label_cols = {s.label_col for s in sheets}
-    value_cols = {s.male_col for s in sheets} | {s.female_col for s in sheets}
-    cols = {c: f"c{c}" for c in sorted(label_cols | value_cols)}
-    grid = rows_of(cells.filter(wanted), cols)
+    bounds = parse_range(area)
+    grid = read_range(cells.filter(wanted), area, [f"c{c}" for c in range(bounds.first_col, bounds.last_col + 1)])
+
+    def by_col(attr: str) -> Column:
+        return F.coalesce(*[F.when(workbook_name("path") == s.workbook, F.col(f"c{getattr(s, attr)}")) for s in sheets])
+
+    grid = grid.select("path", "sheet_index", "row", _pick(F.col("path"), sheets, "year").cast("int").alias("anio_censo"),
+                       by_col("label_col").alias("label"), by_col("male_col").alias("masculino"), by_col("female_col").alias("femenino"))
+    return fill_down(grid, F.when(F.col("label").startswith("AREA"), first_int("label")), "prov_id", ["path", "sheet_index"], "row")
 
-    cell_of = {c: F.col(n) for c, n in cols.items()}
 
-    def by_col(attr):
-        expr = None
-        for s in sheets:
-            cond = workbook_name("path") == s.workbook
-            v = cell_of[getattr(s, attr)]
-            expr = F.when(cond, v) if expr is None else expr.when(cond, v)
-        return expr
+def by_sex(rows: DataFrame) -> DataFrame:
+    """One row per sex, with the number in its column as ``count``; text without one counts 0."""
+    sexes = F.explode(F.array(*[F.struct(F.lit(s).alias("sexo"), F.col(s).alias("raw")) for s in ("masculino", "femenino")]))
+    return (rows.withColumn("of", sexes)
+            .withColumns({"sexo": F.col("of.sexo"), "count": F.coalesce(parse_number("of.raw"), F.lit(0.0)).cast("long")})
+            .drop("of", "masculino", "femenino"))
 
-    grid = grid.withColumn("label", by_col("label_col"))
-    area = F.when(F.col("label").startswith("AREA"), first_int("label"))
-    grid = fill_down(grid, area, "prov_id", ["path", "sheet_index"], "row")
 
+def census_population(cells: DataFrame, bands=schemes.AGE6, top=schemes.AGE6_TOP,
+                      sheets: tuple[CensusSheet, ...] = CENSUS_SHEETS) -> DataFrame:
+    """Population by census year, province, age band and sex.
+
+    Age rows are those whose label starts with the band's lower bound;
+    header, total and younger rows are ignored.  A count is the first number
+    of the cell (``,`` groups thousands); ``-`` and blank cells add 0.
+    """
     lower = leading_int("label")
-    ages = grid.filter(lower >= bands[0][0]).withColumns({
-        "anio_censo": _pick(F.col("path"), sheets, "year"),
-        "grupo_edad": age_band_from_lower(lower, bands, top),
-    })
-    long = ages.select(
-        "anio_censo", "prov_id", "grupo_edad",
-        F.explode(F.array(
-            F.struct(F.lit("masculino").alias("sexo"), by_col("male_col").alias("raw")),
-            F.struct(F.lit("femenino").alias("sexo"), by_col("female_col").alias("raw")),
-        )).alias("s"),
-    )
-    value = F.coalesce(parse_number(F.col("s.raw")), F.lit(0.0)).cast("long")
-    return (long.groupBy(F.col("anio_censo").cast("int").alias("anio_censo"),
-                         F.col("prov_id").cast("int").alias("prov_id"),
-                         "grupo_edad", F.col("s.sexo").alias("sexo"))
-            .agg(F.sum(value).cast("long").alias("poblacion")))
+    ages = census_rows(cells, sheets).filter(lower >= bands[0][0]).withColumn("grupo_edad", age_band_from_lower(lower, bands, top))
+    return by_sex(ages).groupBy("anio_censo", "prov_id", "grupo_edad", "sexo").agg(F.sum("count").alias("poblacion"))
+
+
+def projection_rows(cells: DataFrame, layout: ProjectionLayout = PROJECTION, area: str | None = None) -> DataFrame:
+    """The rows of the projection sheets, once for each year of their block: ``prov_id``,
+    ``anio``, ``label``, the count of each sex as text, and whether the row has all counts.
+
+    A block's first row holds the years; under each year the men and women
+    are ``male_offset`` and ``female_offset`` columns to the right.  The cells are
+    read once, and everything else follows from a sheet's own rows."""
+    sheets = cells.filter((workbook_name("path") == layout.workbook) & (F.col("sheet_index") >= layout.first_sheet))
+    area = area or layout.area
+    bounds = parse_range(area)
+    grid = read_range(sheets, area, [f"c{c}" for c in range(bounds.first_col, bounds.last_col + 1)])
+    blocks = F.array(*[F.struct(F.lit(first).alias("first"), F.lit(last).alias("last")) for first, last in layout.blocks])
+    block = F.get(F.filter(blocks, lambda b: F.col("row").between(b["first"], b["last"])), 0)
+    placed = grid.withColumn("first", block["first"]).filter("first is not null")
+    in_block = Window.partitionBy("path", "sheet_index", "first")
+    header = F.array(*[first_int(f"c{c}") for c in layout.year_cols])
+    years = F.max(F.when(F.col("row") == F.col("first"), header)).over(in_block)
+    counts = F.filter(F.array(*[F.struct(F.get("years", F.lit(i)).alias("anio"), F.col(f"c{c + layout.male_offset}").alias("masculino"),
+                                         F.col(f"c{c + layout.female_offset}").alias("femenino")) for i, c in enumerate(layout.year_cols)]),
+                      lambda y: y["anio"].isNotNull())
+    return (placed.withColumn("years", years).filter(F.col("row") > F.col("first")).withColumn("counts", counts)
+            .withColumn("whole", F.forall("counts", lambda y: y["masculino"].isNotNull() & y["femenino"].isNotNull()))
+            .select(first_int(F.substring("sheet", 1, 2)).alias("prov_id"), "row", F.col(f"c{layout.label_col}").alias("label"), "whole", F.explode("counts").alias("of"))
+            .select("prov_id", "row", "label", "whole", "of.*"))
 
 
 def projected_population_from_cells(cells: DataFrame, layout: ProjectionLayout = PROJECTION,
@@ -122,54 +141,47 @@ def projected_population_from_cells(cells: DataFrame, layout: ProjectionLayout =
     """Projected population by year, province, band and sex from one sheet
     per province.
 
-    A block's first row holds the years; under each year the men and women
-    are ``male_offset`` and ``female_offset`` columns to the right.  A row is
-    kept when its label starts with an age of at least the first band's
+    A row is kept when its label starts with an age of at least the first band's
     lower bound and every men and women cell of the block is present.
     """
-    sheets = cells.filter((workbook_name("path") == layout.workbook) & (F.col("sheet_index") >= layout.first_sheet))
-    block = None
-    for i, (r0, r1) in enumerate(layout.blocks):
-        cond = F.col("row").between(r0, r1)
-        block = F.when(cond, i) if block is None else block.when(cond, i)
-    first_row = None
-    for i, (r0, _) in enumerate(layout.blocks):
-        cond = F.col("block") == i
-        first_row = F.when(cond, r0) if first_row is None else first_row.when(cond, r0)
-    sheets = sheets.withColumn("block", block).filter(F.col("block").isNotNull())
-    sheets = sheets.withColumn("is_header", F.col("row") == first_row)
-
-    keys = ["path", "sheet_index", "block"]
-    headers = (sheets.filter(F.col("is_header") & F.col("col").isin(list(layout.year_cols)))
-               .select(*keys, F.col("col").alias("year_col"), first_int("value").alias("anio"))
-               .dropDuplicates(keys + ["year_col"]))
-    expected = headers.groupBy(*keys).agg((F.count("*") * 2).alias("expected"))
-
-    body = sheets.filter(~F.col("is_header"))
-    labels = (body.filter(F.col("col") == layout.label_col)
-              .groupBy(*keys, "sheet", "row").agg(F.max("value").alias("label")))
-    values = (body.filter(F.col("col") != layout.label_col)
-              .dropDuplicates(keys + ["row", "col"])
-              .select(*keys, "row", F.explode(F.array(
-                  F.struct((F.col("col") - layout.male_offset).alias("year_col"), F.lit("masculino").alias("sexo")),
-                  F.struct((F.col("col") - layout.female_offset).alias("year_col"), F.lit("femenino").alias("sexo")),
-              )).alias("k"), "value")
-              .select(*keys, "row", "k.year_col", "k.sexo", "value")
-              .join(headers, keys + ["year_col"], "inner"))
-    present = values.groupBy(*keys, "row").agg(F.count("*").alias("present"))
-
     lower = leading_int("label")
-    rows = (labels.filter(lower >= bands[0][0])
-            .join(present, keys + ["row"], "inner")
-            .join(expected, keys, "inner")
-            .filter(F.col("present") == F.col("expected"))
-            .select(*keys, "sheet", "row", age_band_from_lower(lower, bands, top).alias("grupo_edad")))
-    counts = values.join(rows, keys + ["row"], "inner")
-    value = F.coalesce(parse_number("value"), F.lit(0.0)).cast("long")
-    return (counts.groupBy(F.col("anio").cast("int").alias("anio"),
-                           first_int(F.substring("sheet", 1, 2)).alias("prov_id"),
-                           "grupo_edad", "sexo")
-            .agg(F.sum(value).cast("long").alias("proy_pob")))
+    ages = projection_rows(cells, layout).filter(F.col("whole") & (lower >= bands[0][0])).withColumn("grupo_edad", age_band_from_lower(lower, bands, top))
+    return by_sex(ages).groupBy("anio", "prov_id", "grupo_edad", "sexo").agg(F.sum("count").alias("proy_pob"))
+
+
+# The cell ranges that the study has read from each report.
+STUDY_RANGES = {2001: ["B12:D563"], 2010: ["B12:D562", "B12:D563"], 2022: ["B12:D609", "B12:D610"]}
+STUDY_PROJECTION_RANGES = ["A3:X28", "A31:X56"]
+
+
+def population_range_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the ranges that the study reads hold each province's whole population.
+
+    A report that grows by a few rows pushes its last provinces out of a fixed range without
+    any error.  So the ages inside each range are added up and compared with the total
+    that the report prints for the province, wherever that stands."""
+    cells = tables.workbook_cells(spark, folder)
+    census = materialize(by_sex(census_rows(cells).filter("prov_id is not null").withColumnRenamed("anio_censo", "anio")))
+    projected = materialize(by_sex(projection_rows(cells)))
+    keys = ["anio", "prov_id", "sexo"]
+    is_age = leading_int("label").isNotNull()
+    found = []
+    for sheet in CENSUS_SHEETS:
+        known = census.filter(F.col("anio") == sheet.year)
+        for area in STUDY_RANGES[sheet.year]:
+            own = cells.filter((workbook_name("path") == sheet.workbook) & (F.col("sheet_index") == sheet.sheet_index))
+            # The range says which rows are read, and the whole sheet to which province they belong.
+            read = read_range(own, area, ["label", "first", "second"]).select("row").join(known, "row")
+            found.append((area, known, read.filter(is_age)))
+    for area in STUDY_PROJECTION_RANGES:
+        read = materialize(by_sex(projection_rows(cells, area=area)))
+        found.append((area, projected.join(read.select("anio").distinct(), "anio", "left_semi"), read.filter(is_age & F.col("whole"))))
+    checks = [known.groupBy(*keys).agg(F.max(F.when(F.col("label") == "Total", F.col("count"))).alias("printed"))
+              .join(read.groupBy(*keys).agg(F.sum("count").alias("in_range")), keys, "left")
+              .select(F.lit(area).alias("rango"), *keys, "printed", F.coalesce("in_range", F.lit(0)).cast("long").alias("in_range"))
+              for area, known, read in found]
+    missing = F.col("printed") - F.col("in_range")
+    return reduce(DataFrame.unionByName, checks).withColumns({"missing": missing, "complete": missing == 0})
 
 
 def census_population_age6(spark: SparkSession, folder: str) -> DataFrame:
