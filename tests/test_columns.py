@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from vitalstats.functions.classify import (age_band, cause_group, census_epoch, jurisdiction_id, jurisdiction_name,
                                            normalized_code, region_by_id, region_by_name)
 from vitalstats.functions.columns import (concat_label, leading_int, normalize_names, not_in, parse_number,
@@ -82,3 +83,11 @@ def test_normalized_names_are_unique():
 def test_trim_every_kind_of_space(spark):
     df = spark.createDataFrame([("\u00a0 a b\t\u2003\n",)], "v string")
     assert df.select(trim_ws("v")).first()[0] == "a b"
+
+
+def test_an_unknown_category_fails_and_is_named(spark):
+    from vitalstats.functions.classify import monthly_region
+    known = spark.createDataFrame([("1.Centro",), ("9.Patagonia Sur",), (None,)], "region string")
+    assert [r[0] for r in known.select(monthly_region("region")).collect()] == ["Centro", "Patagonia Sur", None]
+    with pytest.raises(Exception, match="no label for category: 11.Nueva"):
+        known.union(spark.createDataFrame([("11.Nueva",)], "region string")).select(monthly_region("region")).collect()

@@ -300,6 +300,34 @@ def test_profile_and_labels(spark, folder):
     assert labels["grupo_edad", 4].label == "75+ años" and len(labels) == 2 + 9 + 6 + 4
 
 
+def test_profile_copies_no_rows(spark, folder):
+    plan = cases.raw_tables_profile(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    # All rows are aggregated once, and each distinct count reads its column alone.
+    assert "Expand" not in plan and plan.count("explode") == 2
+    schemas = [line for line in cases.raw_tables_profile(spark, folder)._jdf.queryExecution().toString().split("ReadSchema: ")[1:]]
+    assert sum(s.split(">")[0].count(":") > 1 for s in schemas) == 2
+
+
+def test_trend_intervals_hold_the_spread_between_fits(spark):
+    from vitalstats.operators.changepoint import candidates, changepoint_summary, segment_table
+    # Steps near 4 and at 9; the point at 4 lies half-way, so a break before or after it fits equally well.
+    points = [(x, (0 if x < 4 else 5 if x == 4 else 10 if x < 9 else 30) + e) for x in range(13) for e in (-1.0, 1.0)]
+    table = spark.createDataFrame(points, "x int, y double")
+    found = by(changepoint_summary(table, "x", "y"), "parameter")
+    fits = [r.asDict(recursive=True) for r in candidates(segment_table(table, "x", "y")).collect()]
+    best = min(f["total_sse"] for f in fits)
+    weights = [(f["total_sse"] / best) ** (-len(points) / 2) for f in fits]
+    assert sum(w > 0.5 for w in weights) >= 2
+    for k in (1, 2, 3):
+        slopes = [f[f"s{k}"]["slope"] for f in fits]
+        mean = sum(w * s for w, s in zip(weights, slopes)) / sum(weights)
+        within = sum(w * f["total_sse"] / (len(points) - 6) / f[f"s{k}"]["sxx"] for w, f in zip(weights, fits)) / sum(weights)
+        between = sum(w * (s - mean) ** 2 for w, s in zip(weights, slopes)) / sum(weights)
+        r = found[f"slope_{k}",]
+        assert r.estimate == pytest.approx(mean, abs=1e-9)
+        assert (r.upper - r.lower) / 2 == pytest.approx(1.959964 * (within + between) ** 0.5, rel=1e-5)
+
+
 def test_change_points_of_six_points_have_no_intervals(spark):
     from vitalstats.operators.changepoint import changepoint_summary
     line = spark.createDataFrame([(x, float(x % 2)) for x in range(6)], "x int, y double")
@@ -320,7 +348,7 @@ def reads(df, table):
 
 def test_each_register_is_read_once(spark, folder):
     for job, table in ((causes.excess_deaths_by_cause_annual, "monthly_deaths"), (study.excess_study_table, "monthly_deaths"),
-                       (study.excess_study_table, "covid_cases"), (cases.raw_tables_profile, "covid_cases")):
+                       (study.excess_study_table, "covid_cases")):
         assert reads(job(spark, folder), table) == 1
     # These make their small table of counts first and read the register no more.
     for job, table in ((causes.excess_deaths_monthly, "monthly_deaths"), (causes.cause_national_trend, "monthly_deaths"),

@@ -1,11 +1,12 @@
 """Delimited-text reading and the CSV sink, as exact round trips."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import types as T
 
 from vitalstats.sources.sinks import CSV_READ_OPTIONS, publish_csv, read_current
-from vitalstats.sources.tables import read_csv
+from vitalstats.sources.tables import read_csv, read_csv_records
 
 SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -48,3 +49,20 @@ def test_publish_csv_round_trip(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     again = read_current(spark, base, SCHEMA, **CSV_READ_OPTIONS)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_rejected_records_keep_their_text(spark, scratch):
+    # Made-up values with everything that a delimited file may hold.
+    path = os.path.join(scratch, "cases.csv")
+    good = ['1,"a ""b"", c",3,2021-01-01T00:00:00.123456', '2," é\\ ",,', '3,"",-4,2021-01-01T10:00:00', '4,"x\ny",5,', "4,,5,"]
+    bad = ["7", "8,x,n/d,", "9,x,1,,", '10,"p\nq",1,never']
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(["id,prov,edad,hora", *good[:3], *bad, *good[3:]]) + "\n")
+    schema = T.StructType([*SCHEMA.fields, T.StructField("hora", T.TimestampNTZType())])
+    rows = read_csv_records(spark, path, schema, "rejected")
+    found = sorted(map(tuple, rows.collect()), key=str)
+    assert found == sorted([(1, 'a "b", c', 3, datetime(2021, 1, 1, 0, 0, 0, 123456), None), (2, " é\\ ", None, None, None),
+                            (3, "", -4, datetime(2021, 1, 1, 10), None), (4, "x\ny", 5, None, None), (4, None, 5, None, None),
+                            *[(None, None, None, None, line) for line in bad]], key=str)
+    # Fields are counted even if few columns are read.
+    assert sum(r["rejected"] is None for r in rows.select("id", "rejected").collect()) == 5

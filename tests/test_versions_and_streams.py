@@ -104,6 +104,39 @@ def test_streamed_table_equals_the_merged_one_and_resumes(spark, scratch):
     assert sorted(case_updates_stream_merge(spark, data_dir("odd")).inputFiles()) == sorted(streamed.inputFiles())
 
 
+def test_a_registered_stream_goes_on_with_new_files(spark, scratch):
+    from vitalstats.streaming import cases as streams
+    base = [case(i, 0) for i in range(1, 500)]
+    frame(spark, base).write.parquet(f"{scratch}/covid_cases.parquet")
+    frame(spark, [case(1, 5, died="SI")]).write.parquet(f"{scratch}/case_updates.parquet")
+    first = streams._streamed(spark, scratch, "job")
+    frame(spark, [case(2, 7, died="SI"), case(1, 3)]).write.mode("append").parquet(f"{scratch}/case_updates.parquet")
+    second = streams._streamed(spark, scratch, "job")
+    assert (second.folder, second.last_epoch) == (first.folder, first.last_epoch + 1)
+    assert second.tables["cases"][:-1] == first.tables["cases"] and [r.id_evento_caso for r in second.parts("cases")[-1].collect()] == [2]
+    ids = streams.in_buckets(frame(spark, [case(2, 7)])).select("id_evento_caso", "bucket")
+    read = streams.current_cases(second, ids)
+    assert [(r.id_evento_caso, r.fallecido) for r in read.collect()] == [(2, "SI")]
+    assert f"PartitionFilters: [isnotnull(bucket" in read._jdf.queryExecution().toString()
+    assert {r.id_evento_caso: r.fallecido for r in streams.current_cases(second).collect()} == {r[0]: "SI" if r[0] < 3 else "NO" for r in base}
+
+
+def test_the_annual_register_grows_as_files_arrive(spark, scratch):
+    from tests.conftest import data_dir
+    from vitalstats.streaming.registers import annual_deaths_incremental_load
+    early, late = (spark.read.parquet(f"{data_dir('odd')}/{t}.parquet") for t in ("annual_deaths", "annual_deaths_2023"))
+    early.write.parquet(f"{scratch}/annual_deaths.parquet")
+    first = annual_deaths_incremental_load(spark, scratch)
+    assert first.count() == early.count()
+    late.write.parquet(f"{scratch}/annual_deaths_2023.parquet")
+    second = annual_deaths_incremental_load(spark, scratch)
+    assert second.count() == early.count() + late.count() and set(first.inputFiles()) < set(second.inputFiles())
+    # A corrected file replaces its own rows.
+    late.limit(5).write.mode("append").parquet(f"{scratch}/annual_deaths_2023.parquet")
+    third = annual_deaths_incremental_load(spark, scratch)
+    assert third.count() == early.count() + late.count() + 5 and set(first.inputFiles()) < set(third.inputFiles())
+
+
 def test_repeated_loads_skip_loaded_files_and_replace_outputs(spark):
     from tests.conftest import data_dir
     from vitalstats.plans.population import population_table

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vitalstats.functions import schemes
-from vitalstats.functions.columns import col, first_int, leading_int, lookup, trim_ws
+from vitalstats.functions.columns import col, first_int, leading_int, lookup, relabel, trim_ws
 
 
 def age_band(age: str | Column, bands=schemes.AGE6, top=schemes.AGE6_TOP) -> Column:
@@ -39,8 +39,8 @@ def region_by_id(prov_id: str | Column) -> Column:
 
 
 def monthly_region(region: str | Column) -> Column:
-    """Region name from the register's coded label such as ``1.Centro``."""
-    return lookup(leading_int(region), schemes.MONTHLY_REGIONS)
+    """Region name from the register's coded label such as ``1.Centro``; an unknown one fails."""
+    return relabel(region, schemes.MONTHLY_REGIONS, leading_int(region))
 
 
 def cause_group(code: str | Column, ranges=schemes.CAUSE_RANGES, default=schemes.CAUSE_DEFAULT) -> Column:

@@ -77,6 +77,16 @@ def lookup(c: str | Column, mapping: dict, default=None) -> Column:
     return found if default is None else F.coalesce(found, F.lit(default))
 
 
+def relabel(c: str | Column, labels: dict, code: Column | None = None) -> Column:
+    """The label of each value, found by the value or by its ``code``.
+
+    A value without a label fails the job and is named in the error, as a new category
+    would otherwise disappear from every table by label.  Null stays null."""
+    found = lookup(col(c) if code is None else code, labels)
+    unknown = F.raise_error(F.concat(F.lit("no label for category: "), col(c).cast("string")))
+    return F.when(found.isNotNull() | col(c).isNull(), found).otherwise(unknown)
+
+
 def concat_label(*cols: str | Column, sep: str = ":") -> Column:
     """Join parts into a series label, writing a null part as ``NA``."""
     return F.concat_ws(sep, *[F.coalesce(col(c).cast("string"), F.lit("NA")) for c in cols])

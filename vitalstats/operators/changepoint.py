@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalstats.functions.stats import z_value
@@ -143,15 +143,37 @@ def changepoint_fitted(df: DataFrame, fit: DataFrame, x: str, y: str, series: Se
     return out.drop("__series") if not series else out
 
 
+def averaged_lines(cands: DataFrame, keys: Sequence[str], dof: Column, z: float) -> DataFrame:
+    """Intercepts and slopes of the three segments, averaged over all candidates by weight ``__w``.
+
+    Where several breaks fit nearly as well as the best ones, the data do not say
+    which line is right.  An estimate's variance is therefore the weighted mean of
+    the variances within the candidates, plus the variance of their values."""
+    variance = F.col("total_sse") / dof
+    parameters = []
+    for k in (1, 2, 3):
+        s = F.col(f"s{k}")
+        parameters += [
+            F.struct(F.lit(f"int_{k}").alias("parameter"), s["intercept"].alias("value"), (variance * (1 / s["n"] + s["xbar"] ** 2 / s["sxx"])).alias("within")),
+            F.struct(F.lit(f"slope_{k}").alias("parameter"), s["slope"].alias("value"), (variance / s["sxx"]).alias("within"))]
+    values = cands.select(*keys, "__w", F.explode(F.array(*parameters)).alias("p")).select(*keys, "__w", "p.*")
+    mean = F.sum(F.col("__w") * F.col("value")).over(Window.partitionBy(*keys, "parameter"))
+    spread = F.sqrt(F.sum(F.col("__w") * (F.col("within") + (F.col("value") - F.col("mean")) ** 2)))
+    return (values.withColumn("mean", mean).groupBy(*keys, "parameter").agg(F.first("mean").alias("estimate"), spread.alias("spread"))
+            .select(*keys, "parameter", "estimate", (F.col("estimate") - z * F.col("spread")).alias("lower"),
+                    (F.col("estimate") + z * F.col("spread")).alias("upper")))
+
+
 def changepoint_summary(df: DataFrame, x: str, y: str, series: Sequence[str] = (), confidence: float = 0.95) -> DataFrame:
     """Estimates with intervals for the change points, intercepts, slopes and
     the residual standard deviation of the three-segment fit.
 
     Change points: the least-squares estimate, with an interval from the
     profile likelihood of all candidates, each weighted by
-    ``(SSE / SSE_min) ** (-N / 2)``.  Intercepts and slopes: the best fit's
-    values with normal intervals from the pooled residual variance
-    ``SSE_min / (N - 6)``.  ``sigma``: its square root, with a chi-squared
+    ``(SSE / SSE_min) ** (-N / 2)``.  Intercepts and slopes: averages over all
+    candidates by the same weights, with normal intervals that also hold how much
+    the candidates differ (``averaged_lines``).  ``sigma``: the square root of the best fit's
+    residual variance ``SSE_min / (N - 6)``, with a chi-squared
     interval (Wilson-Hilferty quantiles).
     """
     keys = _keys(series)
@@ -184,17 +206,6 @@ def changepoint_summary(df: DataFrame, x: str, y: str, series: Sequence[str] = (
                      F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper")),
             F.struct(F.lit("cp_2").alias("parameter"), F.col("b2").cast("double").alias("estimate"),
                      F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"))]
-    for k in (1, 2, 3):
-        s = f"s{k}"
-        se_slope = sigma / F.sqrt(F.col(f"{s}.sxx"))
-        se_int = sigma * F.sqrt(1 / F.col(f"{s}.n") + F.col(f"{s}.xbar") ** 2 / F.col(f"{s}.sxx"))
-        rows.append(F.struct(F.lit(f"int_{k}").alias("parameter"), F.col(f"{s}.intercept").alias("estimate"),
-                             (F.col(f"{s}.intercept") - z * se_int).alias("lower"),
-                             (F.col(f"{s}.intercept") + z * se_int).alias("upper")))
-        rows.append(F.struct(F.lit(f"slope_{k}").alias("parameter"), F.col(f"{s}.slope").alias("estimate"),
-                             (F.col(f"{s}.slope") - z * se_slope).alias("lower"),
-                             (F.col(f"{s}.slope") + z * se_slope).alias("upper")))
-
     def chi2_quantile(p: float, k):
         zp = -z if p < 0.5 else z
         return k * (1 - 2 / (9 * k) + zp * F.sqrt(2 / (9 * k))) ** 3
@@ -202,7 +213,8 @@ def changepoint_summary(df: DataFrame, x: str, y: str, series: Sequence[str] = (
     rows.append(F.struct(F.lit("sigma").alias("parameter"), sigma.alias("estimate"),
                          F.sqrt(F.col("total_sse") / chi2_quantile(hi_q, dof)).alias("lower"),
                          F.sqrt(F.col("total_sse") / chi2_quantile(lo_q, dof)).alias("upper")))
-    est = best.select(*keys, F.explode(F.array(*rows)).alias("r")).select(*keys, "r.*")
+    est = (best.select(*keys, F.explode(F.array(*rows)).alias("r")).select(*keys, "r.*")
+           .unionByName(averaged_lines(cands, keys, dof, z)))
     cps = cp_interval("b1", "cp_1").unionByName(cp_interval("b2", "cp_2"))
     out = (est.join(cps.withColumnsRenamed({"lower": "__lo", "upper": "__hi"}), keys + ["parameter"], "left")
            .withColumns({"lower": F.coalesce("lower", F.col("__lo").cast("double")),

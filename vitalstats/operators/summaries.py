@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,31 +40,24 @@ def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: type, rows, nulls, exact distinct count and the
     extremes in the column's own order written as text.
 
-    The table is read once and reduced to one row per column and value, inside
-    each task first; everything else comes from those counts.  Whole numbers and
-    fractions are ordered as such, all other types as their text is."""
+    Rows, nulls and extremes come from one aggregate over the table.  Only the distinct
+    counts need a shuffle.  Each of them reads its own column alone and drops repeats before
+    that shuffle, so no row is ever copied once per column."""
     fields = df.schema.fields
-    values = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("column"), F.col(f"`{f.name}`").cast("string").alias("value")) for i, f in enumerate(fields)
-    ])).alias("kv")).groupBy("kv.column", "kv.value").agg(F.count("*").alias("n"))
-    orders = {"whole": F.col("value").try_cast("long"), "fraction": F.col("value").try_cast("double"), "text": F.col("value")}
-    stats = values.groupBy("column").agg(
-        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
-        F.count("value").alias("distinct_values"),
-        *[F.struct(F.min(v).cast("string").alias("min"), F.max(v).cast("string").alias("max")).alias(k) for k, v in orders.items()])
 
-    def order_of(kind: T.DataType) -> str:
-        return "whole" if isinstance(kind, T.IntegralType) else "fraction" if isinstance(kind, T.FractionalType) else "text"
-
-    columns = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                                 F.lit(order_of(f.dataType)).alias("order")) for f in fields])
-    # Fractions of a second are left out of a time's text.
-    def extreme(end: str) -> Column:
-        text = F.coalesce(*[F.when(F.col("of.order") == k, F.col(f"{k}.{end}")) for k in orders])
-        return F.when(F.col("of.data_type").startswith("timestamp"), F.substring(text, 1, 19)).otherwise(text).alias(f"{end}_value")
-
-    empty = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("column"))
-    return (empty.join(stats, "column", "left").withColumn("of", F.get(columns, F.col("column")))
-            .select(F.lit(table_name).alias("table_name"), "of.column_name", "of.data_type",
-                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows", "nulls", "distinct_values")],
-                    extreme("min"), extreme("max")))
+    def text(value: Column, kind: T.DataType) -> Column:
+        # Fractions of a second are left out of a time's text.
+        return F.substring(value.cast("string"), 1, 19) if isinstance(kind, (T.TimestampType, T.TimestampNTZType)) else value.cast("string")
+
+    of = {f.name: F.col(f"`{f.name}`") for f in fields}
+    known = df.agg(F.count("*").alias("rows"), *[
+        F.struct(F.count_if(of[f.name].isNull()).alias("nulls"), text(F.min(of[f.name]), f.dataType).alias("min_value"),
+                 text(F.max(of[f.name]), f.dataType).alias("max_value")).alias(f"c{i}") for i, f in enumerate(fields)])
+    long = known.select("rows", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("place"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), *[F.col(f"c{i}.{c}").alias(c) for c in ("nulls", "min_value", "max_value")])
+        for i, f in enumerate(fields)])).alias("column")).select("rows", "column.*")
+    distinct = reduce(DataFrame.union, [
+        df.select(of[f.name].alias("value")).filter("value is not null").distinct().agg(F.count("*").alias("distinct_values")).select(F.lit(i).alias("place"), "distinct_values")
+        for i, f in enumerate(fields)])
+    return (long.join(distinct, "place")
+            .select(F.lit(table_name).alias("table_name"), "column_name", "data_type", "rows", "nulls", "distinct_values", "min_value", "max_value"))

@@ -25,6 +25,21 @@ def distinct_case_rows(spark: SparkSession, folder: str, output: str | None = No
     return publish_table(out, output or output_folder(spark, "distinct_case_rows", folder))
 
 
+REJECTED_LINE = "linea_rechazada"
+
+
+def load_case_csv(spark: SparkSession, path: str, output: str) -> DataFrame:
+    """Load the line list from its CSV file and publish it under ``output``, with rejected lines
+    in a table of their own.
+
+    Returns both together: good rows with null in ``linea_rechazada``, and rejected lines with
+    their text there and nothing else.  So a count of one file's records always adds up."""
+    records = publish_table(tables.read_csv_records(spark, path, tables.LINE_LIST_SCHEMA, REJECTED_LINE), f"{output}/records")
+    good = publish_table(records.filter(F.col(REJECTED_LINE).isNull()).drop(REJECTED_LINE), f"{output}/cases")
+    rejected = publish_table(records.filter(F.col(REJECTED_LINE).isNotNull()).select(REJECTED_LINE), f"{output}/rejected")
+    return good.unionByName(rejected, allowMissingColumns=True)
+
+
 def merged_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Current case table: every case's latest version over the line list and
     its update feed (an update wins a tie)."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitalstats.functions import schemes
 from vitalstats.functions.classify import (cause_group, jurisdiction_id, jurisdiction_name,
                                            monthly_region, normalized_code)
-from vitalstats.functions.columns import leading_int, lookup, trim_ws
+from vitalstats.functions.columns import leading_int, relabel, trim_ws
 from vitalstats.operators.rates import standardized_rate, strict_sum, with_crude_rate
 from vitalstats.operators.reshape import explode_domains, null_safe_join
 from vitalstats.plans.population import census_population, projected_population_from_cells
@@ -97,7 +97,7 @@ def eligible_register(deaths: DataFrame) -> DataFrame:
         monthly_region("region").alias("region"),
         "anio_def", "mes_def",
         F.col("sexo_nombre").alias("sexo"),
-        lookup(leading_int("grupo_etario"), schemes.MONTHLY_AGE_GROUPS).alias("grupo_etario"),
+        relabel("grupo_etario", schemes.MONTHLY_AGE_GROUPS, leading_int("grupo_etario")).alias("grupo_etario"),
         F.col("cod_causa_muerte_CIE10").alias("code"),
         "cantidad",
     )

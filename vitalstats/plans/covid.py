@@ -44,10 +44,9 @@ def distinct_cases(cases: DataFrame, condition: Column, columns: list[str]) -> D
 def covid_deaths(cases: DataFrame) -> DataFrame:
     """Eligible COVID-19 deaths, one row per case, labelled by band, sex and
     the year and month of death (null for a missing or invalid date)."""
-    rows = distinct_cases(cases, resident_adult() & (F.col("fallecido") == "SI"),
+    rows = distinct_cases(with_parsed_dates(cases), resident_adult() & (F.col("fallecido") == "SI"),
                           ["residencia_provincia_id", "residencia_provincia_nombre", "residencia_departamento_id",
                            "residencia_departamento_nombre", "sexo", "edad", "fecha_fallecimiento"])
-    death = parse_ymd("fecha_fallecimiento")
     return rows.select(
         "id_evento_caso",
         F.col("residencia_provincia_id").alias("prov_id"),
@@ -57,8 +56,8 @@ def covid_deaths(cases: DataFrame) -> DataFrame:
         sex_label("sexo").alias("sexo"),
         F.col("edad"),
         age_band("edad").alias("grupo_edad"),
-        F.year(death).alias("anio_def"),
-        F.month(death).alias("mes_def"),
+        F.year("fecha_fallecimiento").alias("anio_def"),
+        F.month("fecha_fallecimiento").alias("mes_def"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vitalstats.functions import schemes
 from vitalstats.functions.classify import cause_group, census_epoch, region_by_id
-from vitalstats.functions.columns import concat_label, leading_int, lookup, not_in
+from vitalstats.functions.columns import concat_label, leading_int, not_in, relabel
 from vitalstats.functions.stats import z_value
 from vitalstats.operators.rates import dsr_aggregates, dsr_columns, standardized_rate, strict_sum, with_crude_rate
 from vitalstats.operators.reshape import explode_domains
@@ -48,7 +48,7 @@ def adult_register(register: DataFrame) -> DataFrame:
             .filter(F.col("grupo_edad").between(lo, hi))
             .select(F.col("anio").alias("anio_defun"),
                     F.col("jurisdiccion_de_residencia_id").alias("prov_id"),
-                    lookup(leading_int("grupo_edad"), schemes.ANNUAL_AGE_GROUPS).alias("grupo_edad"),
+                    relabel("grupo_edad", schemes.ANNUAL_AGE_GROUPS, leading_int("grupo_edad")).alias("grupo_edad"),
                     "sexo", "cie10_causa_id", "cantidad"))
 
 

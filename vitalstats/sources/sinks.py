@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from hashlib import sha256
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,14 +66,26 @@ def output_folder(spark: SparkSession, job: str, folder: str) -> str:
     return _named(spark, job, folder.rstrip("/"))
 
 
+def file_version(spark: SparkSession, path: str) -> int | None:
+    """A number that changes with the names, sizes and times of the files at ``path``,
+    or None if there are none."""
+    try:
+        files = spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime") % (1 << 40))).first()[0]
+
+
 def state_folder(spark: SparkSession, job: str, folder: str, tables: Sequence[str]) -> str:
-    """Where ``job`` keeps what it has done with ``tables`` of ``folder``.
+    """Where ``job`` keeps what it has made of ``folder``, starting from ``tables``.
 
-    A later run finds it and goes on from there.  The files' names, sizes and
-    times are part of the key, so changed input starts anew."""
-    files = (spark.read.format("binaryFile").load([f"{folder.rstrip('/')}/{t}.parquet" for t in tables])
-             .agg(F.sum(F.xxhash64("path", "length", "modificationTime") % (1 << 40))).first()[0])
-    return _named(spark, job, f"{folder.rstrip('/')} {files}")
+    A later run finds it and goes on from there.  The versions of ``tables`` are part of the
+    key, so a job starts anew when one of them changes.  Feeds that grow by new files
+    do not belong there: a stream's checkpoint tells which files it has read."""
+    versions = [file_version(spark, f"{folder.rstrip('/')}/{t}.parquet") for t in tables]
+    return _named(spark, job, f"{folder.rstrip('/')} {versions}")
 
 
 def new_run_id() -> str:
@@ -109,6 +121,15 @@ def latest_record(spark: SparkSession, base: str, tag: str | None = None):
     return rows[0] if rows else None
 
 
+def latest_records(spark: SparkSession, base: str) -> list[Row]:
+    """The newest record of each file in a log whose tags are ``<file> <version>``."""
+    logs = log_records(spark, base)
+    if logs is None:
+        return []
+    newest = logs.groupBy(F.regexp_extract("tag", "^(.*) [^ ]*$", 1).alias("file")).agg(F.max_by(F.struct("tag", "path"), F.struct("written_at", "run_id")).alias("r"))
+    return newest.select("r.*").collect()
+
+
 def publish(df: DataFrame, base: str, fmt: str = "parquet", tag: str = "", partition_by: Sequence[str] = (),
             **options) -> str:
     """Write ``df`` as a new version under ``base`` and make it the current one."""

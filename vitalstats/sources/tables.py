@@ -8,6 +8,7 @@ fails loudly instead of silently changing a join key's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalstats.functions.columns import normalize_names
@@ -112,6 +113,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return conform(reader.csv(path), schema)
 
 
+# How well-formed files write values: quotes in a value are doubled, null is an empty field
+# and empty text a quoted one.  NUL never occurs in text, so no other value reads as null.
+STRICT_CSV = {"header": "true", "escape": '"', "nullValue": "\u0000", "multiLine": "true", "ignoreLeadingWhiteSpace": "false",
+              "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, rejected: str, **options) -> DataFrame:
+    """Delimited text under a header, with each record that does not fit ``schema`` kept
+    as its own text.
+
+    A record is rejected if it has more or fewer fields than the schema, or a value that is not
+    of its column's type.  Then ``rejected`` holds its text and all other columns are null;
+    for good records ``rejected`` is null.  Fields are matched by position.  Values may hold line
+    breaks, so a file is read by one task; deliver large tables as several files.  Store the
+    result before you filter or count it by ``rejected``, as Spark reads the text anew for each query."""
+    whole = T.StructType([*schema.fields, T.StructField(rejected, T.StringType())])
+    # Fields must be counted even if a later step asks for a few columns only.
+    rows = (spark.read.schema(whole).options(**{**STRICT_CSV, **options}, mode="PERMISSIVE", columnNameOfCorruptRecord=rejected,
+                                             columnPruning="false").csv(path))
+    return rows.select(*[F.when(F.col(rejected).isNull(), F.col(f.name)).alias(f.name) for f in schema.fields], rejected)
+
+
 def covid_cases(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "covid_cases", LINE_LIST_SCHEMA)
 
@@ -144,7 +167,6 @@ def with_normalized_names(df: DataFrame) -> DataFrame:
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name, casting each; absent columns are null."""
-    from pyspark.sql import functions as F
     present = set(df.columns)
     return df.select([
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)

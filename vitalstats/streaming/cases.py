@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vitalstats.functions.columns import parse_ymd
 from vitalstats.operators.versions import latest_versions
@@ -26,6 +27,8 @@ from vitalstats.streaming.state import EpochState
 
 KEY, STAMP = "id_evento_caso", "ultima_actualizacion"
 COMPACT_AFTER = 50
+BUCKET, BUCKETS = "bucket", 64
+STATE_SCHEMA = T.StructType([*tables.LINE_LIST_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
 
 
 @dataclass(frozen=True)
@@ -66,17 +69,25 @@ CONFIRMED_DAILY = CountView(
 )
 
 
+def in_buckets(cases: DataFrame) -> DataFrame:
+    """The line list with the bucket of each case, by which the state is split."""
+    return cases.select(*tables.LINE_LIST_COLUMNS, F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("int").alias(BUCKET))
+
+
 def current_cases(state: EpochState, ids: DataFrame | None = None) -> DataFrame:
-    """The current version of every case, or of those in ``ids``.
+    """The current version of every case, or of those in ``ids`` (case id, bucket).
 
     The state holds a snapshot and, in parts of their own, the versions that
-    later batches brought."""
+    later batches brought.  For ``ids``, only the files of their buckets are read."""
     snapshot, *changes = state.parts("cases")
     if ids is not None:
+        # At most BUCKETS numbers reach the driver.
+        touched = F.col(BUCKET).isin([r[BUCKET] for r in ids.select(BUCKET).distinct().collect()])
+        snapshot, changes, ids = snapshot.filter(touched), [c.filter(touched) for c in changes], ids.select(KEY)
         snapshot, changes = snapshot.join(ids, KEY, "left_semi"), [c.join(ids, KEY, "left_semi") for c in changes]
     if not changes:
         return snapshot
-    newer = latest_versions(snapshot.limit(0), reduce(DataFrame.unionByName, changes), KEY, STAMP, tables.LINE_LIST_COLUMNS)
+    newer = latest_versions(snapshot.limit(0), reduce(DataFrame.unionByName, changes), KEY, STAMP, [*tables.LINE_LIST_COLUMNS, BUCKET])
     return snapshot.join(newer, KEY, "left_anti").unionByName(newer)
 
 
@@ -87,12 +98,12 @@ def _apply_batch(state: EpochState, views: tuple[CountView, ...], compact_after:
         if len(state.tables["cases"]) > compact_after:
             # No new batch is part of the snapshot, so the epoch stays.
             state.commit(state.last_epoch, {"cases": current_cases(state)})
-        incoming = materialize(latest_versions(batch.limit(0), batch, KEY, STAMP, tables.LINE_LIST_COLUMNS))
-        old = current_cases(state, incoming.select(KEY))
+        incoming = materialize(in_buckets(latest_versions(batch.limit(0), batch, KEY, STAMP, tables.LINE_LIST_COLUMNS)))
+        old = current_cases(state, incoming.select(KEY, BUCKET))
         known = old.select(KEY, F.col(STAMP).alias("known_at"))
         new = materialize(incoming.join(known, KEY, "left")
                           .filter(F.col("known_at").isNull() | (F.col(STAMP) >= F.col("known_at")))
-                          .select(*tables.LINE_LIST_COLUMNS))
+                          .select(*tables.LINE_LIST_COLUMNS, BUCKET))
         replaced = materialize(old.join(new, KEY, "left_semi")) if views else old
         state.commit(epoch, {v.name: v.apply(state.read(v.name), replaced, new) for v in views}, {"cases": new})
     return apply
@@ -106,11 +117,12 @@ def run_case_stream(spark: SparkSession, base: DataFrame, updates: str, state_di
 
     ``state_dir`` holds the stream checkpoint and the state, so calling this again
     with the same folder resumes where it stopped.  A batch writes the versions
-    that it changes and no others.  When more than ``compact_after`` parts have
+    that it changes and no others, and reads no more of the state than the buckets of its
+    cases.  When more than ``compact_after`` parts have
     gathered, they are merged into a new snapshot."""
-    state = EpochState(spark, f"{state_dir}/state")
+    state = EpochState(spark, f"{state_dir}/state", {"cases": (STATE_SCHEMA, BUCKET)})
     if state.last_epoch is None:
-        start = materialize(base.select(*tables.LINE_LIST_COLUMNS).distinct())
+        start = materialize(in_buckets(base).distinct())
         state.commit(-1, {"cases": start, **{v.name: v.full(start) for v in views}})
     reader = spark.readStream.schema(tables.LINE_LIST_SCHEMA)
     if max_files_per_trigger:
@@ -125,7 +137,7 @@ def run_case_stream(spark: SparkSession, base: DataFrame, updates: str, state_di
 
 def _streamed(spark: SparkSession, folder: str, job: str, views: tuple[CountView, ...] = ()) -> EpochState:
     return run_case_stream(spark, tables.covid_cases(spark, folder), tables.stream_path(folder, "case_updates"),
-                           state_folder(spark, job, folder, ["covid_cases", "case_updates"]), views)
+                           state_folder(spark, job, folder, ["covid_cases"]), views)
 
 
 def case_updates_stream_merge(spark: SparkSession, folder: str) -> DataFrame:

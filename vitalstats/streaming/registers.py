@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalstats.plans.causes import CAUSE_KEYS, classify_causes, eligible_register, garbage_codes_frame
 from vitalstats.sources import tables
-from vitalstats.sources.sinks import log_records, publish, state_folder
+from vitalstats.sources.sinks import file_version, latest_records, output_folder, publish, state_folder
 from vitalstats.streaming.state import EpochState
 
 
@@ -40,7 +40,7 @@ def run_cause_stream(spark: SparkSession, deaths: str, cells: DataFrame, state_d
 def cause_deaths_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly deaths by cause maintained while the register streams in."""
     state = run_cause_stream(spark, tables.stream_path(folder, "monthly_deaths"), tables.workbook_cells(spark, folder),
-                             state_folder(spark, "cause_deaths_stream", folder, ["monthly_deaths", "workbook_cells"]))
+                             state_folder(spark, "cause_deaths_stream", folder, ["workbook_cells"]))
     return state.read("cause_deaths")
 
 
@@ -50,40 +50,38 @@ class RejectedFile(ValueError):
 
 def load_register_files(spark: SparkSession, files: list[tuple[str, str]], register_dir: str,
                         schema=tables.ANNUAL_REGISTER_SCHEMA) -> DataFrame:
-    """Append each ``(name, path)`` file to the register in ``register_dir``
-    once, in order, and return the register.
+    """Bring the register in ``register_dir`` up to date with the ``(name, path)`` files, and return it.
 
+    Files that have not arrived yet are passed over, and those already loaded are skipped.  A
+    file that has changed since replaces its own rows and no others.
     Headers are normalised and matched by name; a file whose columns differ
     from ``schema`` is rejected.  Each file is written to its own new folder
     and only then recorded in the manifest, so a stopped load can simply be
-    run again: files already recorded are skipped, a half-written one is
-    invisible and written anew."""
-    logs = log_records(spark, register_dir)
-    done = set() if logs is None else {r["tag"] for r in logs.select("tag").collect()}
+    run again: a half-written file is invisible and written anew."""
+    loaded = {tuple(r["tag"].rsplit(" ", 1)) for r in latest_records(spark, register_dir)}
     rejected = []
     for name, path in files:
-        if name in done:
+        version = file_version(spark, path)
+        if version is None or (name, str(version)) in loaded:
             continue
         df = tables.with_normalized_names(spark.read.parquet(path))
         if sorted(df.columns) != sorted(schema.names):
             rejected.append(name)
             continue
-        publish(tables.conform(df, schema), register_dir, tag=name)
+        publish(tables.conform(df, schema), register_dir, tag=f"{name} {version}")
     if rejected:
         raise RejectedFile(f"columns do not match the register: {', '.join(rejected)}")
     return read_register(spark, register_dir, schema)
 
 
 def read_register(spark: SparkSession, register_dir: str, schema=tables.ANNUAL_REGISTER_SCHEMA) -> DataFrame:
-    logs = log_records(spark, register_dir)
-    paths = [] if logs is None else [r["path"] for r in logs.select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    paths = [r["path"] for r in latest_records(spark, register_dir)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def annual_deaths_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the 2005-2022 and then the 2023 annual death files into one register."""
+    """Load the annual death files that have arrived since the last run: those for 2005-2022,
+    and later the one for 2023."""
     names = ["annual_deaths", "annual_deaths_2023"]
     return load_register_files(spark, [(n, tables.table_path(folder, n)) for n in names],
-                               state_folder(spark, "annual_deaths_incremental_load", folder, names))
+                               output_folder(spark, "annual_deaths_incremental_load", folder))

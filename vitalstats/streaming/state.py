@@ -29,10 +29,14 @@ _SCHEMA = T.StructType([
 
 class EpochState:
     """The last committed state under ``folder``.  The log is read once; after that,
-    this object is the only writer and knows what it committed."""
+    this object is the only writer and knows what it committed.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``split`` has the schema of a table and the column by which it is split into folders, so
+    that readers of a few of its values open no other files."""
+
+    def __init__(self, spark: SparkSession, folder: str, split: Mapping[str, tuple[T.StructType, str]] | None = None):
         self.spark = spark
+        self.split = split or {}
         self.folder = folder.rstrip("/")
         self.last_epoch: int | None = None
         self.tables: dict[str, list[str]] = {}
@@ -43,7 +47,9 @@ class EpochState:
 
     def parts(self, name: str) -> list[DataFrame]:
         """The parts of a table, oldest first."""
-        return [self.spark.read.parquet(path) for path in self.tables[name]]
+        # A part without rows has no file to take the schema from.
+        reader = self.spark.read.schema(self.split[name][0]) if name in self.split else self.spark.read
+        return [reader.parquet(path) for path in self.tables[name]]
 
     def read(self, name: str) -> DataFrame:
         """All parts of a table together."""
@@ -54,7 +60,8 @@ class EpochState:
         tables = {name: list(paths) for name, paths in self.tables.items()} | {name: [] for name in replace}
         for name, rows in [*replace.items(), *(append or {}).items()]:
             path = f"{self.folder}/{name}/epoch={epoch:012d}-{uuid.uuid4().hex[:8]}"
-            rows.write.parquet(path)
+            column = self.split[name][1] if name in self.split else None
+            (rows.repartition(column).write.partitionBy(column) if column else rows.write).parquet(path)
             tables.setdefault(name, []).append(path)
         record = [(int(epoch), time.time_ns(), json.dumps(tables))]
         self.spark.createDataFrame(record, _SCHEMA).coalesce(1).write.mode("append").json(f"{self.folder}/_log")
