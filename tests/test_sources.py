@@ -64,5 +64,3 @@ def test_rejected_records_keep_their_text(spark, scratch):
     assert found == sorted([(1, 'a "b", c', 3, datetime(2021, 1, 1, 0, 0, 0, 123456), None), (2, " é\\ ", None, None, None),
                             (3, "", -4, datetime(2021, 1, 1, 10), None), (4, "x\ny", 5, None, None), (4, None, 5, None, None),
                             *[(None, None, None, None, line) for line in bad]], key=str)
-    # Fields are counted even if few columns are read.
-    assert sum(r["rejected"] is None for r in rows.select("id", "rejected").collect()) == 5

@@ -127,7 +127,7 @@ def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, rejec
     of its column's type.  Then ``rejected`` holds its text and all other columns are null;
     for good records ``rejected`` is null.  Fields are matched by position.  Values may hold line
     breaks, so a file is read by one task; deliver large tables as several files.  Store the
-    result before you filter or count it by ``rejected``, as Spark reads the text anew for each query."""
+    whole result before you query it, as Spark checks only the values of columns that it reads."""
     whole = T.StructType([*schema.fields, T.StructField(rejected, T.StringType())])
     # Fields must be counted even if a later step asks for a few columns only.
     rows = (spark.read.schema(whole).options(**{**STRICT_CSV, **options}, mode="PERMISSIVE", columnNameOfCorruptRecord=rejected,
