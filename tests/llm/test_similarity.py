@@ -150,3 +150,14 @@ def test_shelves_hold_small_lists_together_and_large_ones_apart():
     first, parts = approximate_search.shelve(np.array([3, 4, 5, 25, 0, 2]), 10)
     assert list(parts) == [1, 1, 1, 3, 1, 1]
     assert list(first) == [0, 0, 1, 2, 5, 5]
+
+
+def test_repeated_rows_take_no_neighbours_away(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, rng.integers(-20, 20, 8).astype(float).tolist()) for i in range(60)]
+    table = spark.createDataFrame(rows + rows[:1] * 3 + rows[5:9] * 2, "vec_id long, embedding array<double>")
+    for search in (exact_search.top_inner_products, approximate_search.nearest):
+        found = search(table, "vec_id", "embedding", lambda key: F.col(key) % 20 == 0).collect()
+        near = [r["key"] for r in found if r["query"] == 0]
+        want = sorted((-np.dot(v, rows[0][1]), i) for i, v in rows[1:])[:20]
+        assert near == [i for _, i in want] or (search is approximate_search.nearest and len(set(near)) == 20)

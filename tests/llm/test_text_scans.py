@@ -2,9 +2,11 @@
 holders and labelled texts here are made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,30 +123,47 @@ def test_token_counts_of_real_vocabulary(spark):
 
 
 def example_index(texts_and_labels):
-    counter = toxicity.TermCounter()
-    return toxicity.ExampleIndex([(i, toxic, *counter.count(text)) for i, (text, toxic) in enumerate(texts_and_labels)])
+    return toxicity.ExampleIndex([(i, toxic, *toxicity.count_terms(text)) for i, (text, toxic) in enumerate(texts_and_labels)])
 
 
-def brute_force(index, examples, text, k):
+def vectors_in_memory(examples, asked):
+    """Unit vectors of the examples and of the texts asked for, from the words themselves."""
+    def counts(text):
+        words = text.lower().split()
+        return Counter(words + [f"{w[:n]}*" for w in words for n in range(4, 9) if len(w) > n])
+
+    holders = defaultdict(list)
+    for text, toxic in examples:
+        for term in counts(text):
+            holders[term].append(toxic)
+
     def vector(text):
-        hashes, counts = toxicity.TermCounter().count(text)
-        at = index.places(hashes)
-        return dict(zip(hashes.tolist(), index.weights(at, counts).tolist()))
+        found = {}
+        for term, times in counts(text).items():
+            of = holders.get(term, [])
+            weight = math.log(1 + len(examples) / max(len(of), 1)) if of else math.log(1 + len(examples))
+            if of:
+                weight *= math.log2(2 + sum(of) / max(len(of) - sum(of), 1))
+            found[term] = (1 + math.log(times)) * weight * (0.5 if term.endswith("*") else 1)
+        length = math.sqrt(sum(w * w for w in found.values())) or 1
+        return {t: w / length for t, w in found.items()}
 
-    query = vector(text)
-    scores = [sum(w * example.get(q, 0) for q, w in query.items()) for example in map(vector, examples)]
-    return sorted((round(s, 9) for s in scores if s > 0), reverse=True)[:k]
+    return [vector(t) for t, _ in examples], [vector(t) for t in asked]
 
 
-def test_nearest_examples_are_exact():
+def test_nearest_examples_are_exact(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 32)
     rng = random.Random(2)
-    words = ["alpha", "beta", "gamma", "delta", "omega", *[f"x{i}" for i in range(60)]]
-    examples = [" ".join(rng.choices(words, [20] * 5 + [1] * 60, k=rng.randint(1, 9))) for _ in range(500)] + [""]
-    index = example_index([(e, rng.randint(0, 1)) for e in examples])
-    assert 0 < len(index.common[1]) < len(index.terms)
-    asked = [" ".join(rng.choices([*words, "unknown"], k=rng.randint(1, 9))) for _ in range(50)]
-    for text, (_, nearest) in zip(asked, index.score(asked)):
-        assert [round(s, 9) for s, _ in nearest] == pytest.approx(brute_force(index, examples, text, index.neighbours))
+    # Two languages, so that most blocks hold nothing near.
+    languages = [[f"{letter}{w}" for w in ("lpha", "etapost", "amma", "elta", "mega", *[f"x{i}" for i in range(60)])] for letter in "ab"]
+    examples = [(" ".join(rng.choices(rng.choice(languages), [20] * 5 + [1] * 60, k=rng.randint(1, 9))), rng.randint(0, 1)) for _ in range(500)] + [("", 1)]
+    index = example_index(examples)
+    assert 0 < len(index.most) < len(index.terms) and len(index.blocks) == 16
+    asked = [" ".join(rng.choices([*rng.choice(languages), "unknown"], k=rng.randint(1, 9))) for _ in range(50)]
+    known, wanted = vectors_in_memory(examples, asked)
+    for vector, (_, nearest) in zip(wanted, index.score(asked)):
+        scores = sorted((sum(w * example.get(t, 0) for t, w in vector.items()) for example in known), reverse=True)
+        assert [s for s, _ in nearest] == pytest.approx([s for s in scores if s > 0][:index.neighbours], abs=1e-5)
 
 
 def test_all_words_of_a_text_count_for_its_toxicity():

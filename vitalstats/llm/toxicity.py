@@ -3,22 +3,22 @@
 A bounded sample of labelled texts, toxic and clean, is kept as TF-IDF vectors
 over all their words and word beginnings.  Terms that occur more often in toxic
 examples than in clean ones weigh more (relevance frequency), as a few insults
-would otherwise drown in the rest of a text, but no term is left out.  For each
-text, an inverted index gives its cosine similarity to every example.  The
-nearest ones vote with their similarity, and are returned as evidence.
+would otherwise drown in the rest of a text, but no term is left out.  An inverted
+index in blocks, with the highest weight of each term in a block, finds the examples
+with the highest cosine similarity and passes over blocks that cannot hold
+one of them.  The nearest ones vote with their similarity, and are returned as evidence.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from vitalstats.llm.storing import stored
 
@@ -28,40 +28,66 @@ THRESHOLD = 0.7
 PRIOR_WEIGHT = 0.5
 BEGINNING_WEIGHT = 0.5
 COMMON = 16
-BATCH = 128
-REMEMBERED = 1 << 18
+BLOCK = 256
+ROUNDING = 1e-5
+BATCH = 512
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = range(4, 9)
 
 
-def terms_of(word: str) -> list[str]:
-    """A lower-case word and its beginnings, which end in an asterisk."""
-    return [word, *[f"{word[:n]}*" for n in BEGINNINGS if n < len(word)]]
-
-
-def term_hashes(word: str) -> list[int]:
-    """The hashes of a word's terms: even for the word, odd for its beginnings."""
-    return [xxh3_64_intdigest(t.encode("utf-8", "replace")) & ~1 | (i > 0) for i, t in enumerate(terms_of(word))]
-
-
-class TermCounter:
-    """Counts the terms of texts, and remembers the hashes of words seen before."""
-
-    def __init__(self) -> None:
-        self.known: dict[str, list[int]] = {}
-
-    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted hashes of a text's terms, and how often each occurs."""
-        found: list[int] = []
-        for word in WORD.findall((text or "").lower()):
-            hashes = self.known.get(word)
-            if hashes is None:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                hashes = self.known[word] = term_hashes(word)
-            found += hashes
-        return np.unique(np.array(found, np.uint64), return_counts=True)
+@cache
+def _factors(count: int) -> np.ndarray:
+    """Odd factors by which letters at different places of a word differ."""
+    return np.cumprod(np.full(count, 0x9E3779B97F4A7C15, np.uint64))
+
+
+def count_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of a text's terms, and how often each occurs.
+
+    Terms are the lower-case words and their beginnings of 4 to 8 letters.  Hashes
+    of words are even, and those of beginnings odd."""
+    words = WORD.findall((text or "").lower())
+    if not words:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    length = np.fromiter(map(len, words), np.int64, len(words))
+    start = np.cumsum(length) - length
+    letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+    place = np.arange(len(letters)) - np.repeat(start, length)
+    # Sums over all letters so far give the hash of any word and beginning as a difference.
+    sums = np.append(np.uint64(0), np.cumsum(letters * _factors(1 << int(length.max()).bit_length())[place]))
+    parts = [sums[start + length] - sums[start]]
+    for letters_in in BEGINNINGS:
+        longer = start[length > letters_in]
+        parts.append(sums[longer + letters_in] - sums[longer])
+    hashes = np.concatenate(parts)
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD)
+    hashes = (hashes ^ hashes >> np.uint64(32)) & ~np.uint64(1)
+    hashes[len(words):] |= np.uint64(1)
+    return np.unique(hashes, return_counts=True)
+
+
+def similar_together(vectors: np.ndarray, groups: int = 16, rounds: int = 5) -> np.ndarray:
+    """An order of the columns that puts those with a similar direction side by side."""
+    if not vectors.size:
+        return np.arange(vectors.shape[1])
+    centres = vectors[:, np.linspace(0, vectors.shape[1] - 1, groups).astype(int)]
+    for _ in range(rounds):
+        group = (centres.T @ vectors).argmax(axis=0)
+        centres = np.column_stack([vectors[:, group == g].sum(axis=1) for g in range(groups)])
+        centres /= np.maximum(np.sqrt((centres ** 2).sum(axis=0)), 1e-9)
+    return np.argsort(group, kind="stable")
+
+
+class Block:
+    """The weights of common terms in neighbouring examples: the terms that occur there
+    (``rows``) and their weights."""
+
+    def __init__(self, start: int, weights: np.ndarray) -> None:
+        self.start = start
+        self.rows = np.flatnonzero(weights.any(axis=1))
+        self.weights = weights[self.rows]
+        self.end = start + weights.shape[1]
 
 
 class ExampleIndex:
@@ -101,6 +127,28 @@ class ExampleIndex:
         self.held *= np.repeat(self.term_weights[:-2].astype(np.float32), self.frequency)
         lengths = np.sqrt(np.bincount(self.holders, self.held ** 2, total))
         self.held /= np.maximum(lengths, 1e-9).astype(np.float32)[self.holders]
+        self._in_blocks()
+
+    def _in_blocks(self) -> None:
+        """Put similar examples side by side, and move the terms that one in ``COMMON`` examples has
+        from the lists of postings to blocks of examples.  ``row`` has the place of such a term, or -1."""
+        total = len(self.ids)
+        often = np.flatnonzero(self.frequency * COMMON > total)
+        self.row = np.full(len(self.terms) + 2, -1, np.int32)
+        self.row[often] = np.arange(len(often))
+        length, kept = self.frequency[often], np.ones(len(self.holders), bool)
+        found = np.repeat(self.starts[often] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        kept[found] = False
+        matrix = np.zeros((len(often), total), np.float32)
+        matrix[np.repeat(np.arange(len(often)), length), self.holders[found]] = self.held[found]
+        order = similar_together(matrix)
+        matrix, self.ids, self.labels = matrix[:, order], self.ids[order], self.labels[order]
+        self.holders, self.held = np.argsort(order).astype(self.holders.dtype)[self.holders[kept]], self.held[kept]
+        self.lengths = np.where(self.row[:-2] < 0, self.frequency, 0)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        starts = np.arange(0, total, BLOCK)
+        self.blocks = [Block(start, matrix[:, start:start + BLOCK]) for start in starts.tolist()]
+        self.most = np.maximum.reduceat(matrix, starts, axis=1) if total else matrix
 
     def weights(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The vector of a text that has the terms ``at`` so many times, of length 1."""
@@ -117,36 +165,39 @@ class ExampleIndex:
 
     def postings(self, at: np.ndarray) -> np.ndarray:
         """The positions of all postings of the terms ``at``, one term after the other."""
-        length = self.frequency[at]
+        length = self.lengths[at]
         return np.repeat(self.starts[at] - np.cumsum(length) + length, length) + np.arange(length.sum())
 
-    @cached_property
-    def common(self) -> tuple[np.ndarray, np.ndarray]:
-        """Terms that one in ``COMMON`` examples has are faster to add up as a
-        matrix: the row of each term, or -1, and the rows."""
-        often = np.flatnonzero(self.frequency * COMMON > len(self.ids))
-        row = np.full(len(self.terms) + 2, -1)
-        row[often] = np.arange(len(often))
-        matrix = np.zeros((len(often), len(self.ids)), np.float32)
-        found = self.postings(often)
-        matrix[np.repeat(np.arange(len(often)), self.frequency[often]), self.holders[found]] = self.held[found]
-        return row, matrix
-
     def similarities(self, counted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cosine similarity of each counted text to each example."""
-        row, matrix = self.common
-        often = np.zeros((len(counted), len(matrix)), np.float32)
-        rest = []
+        """The cosine similarity of each counted text to each example that may be among its
+        nearest; less than that for all others.
+
+        Rare terms are added up first.  With the highest weight of each common term in a
+        block, they bound what any example there can reach.  The best block of a text is added up in
+        full, and then only those that could still hold a nearer example."""
+        often = np.zeros((len(counted), self.row.max(initial=-1) + 1), np.float32)
+        out = np.zeros((len(counted), len(self.ids)), np.float32)
+        if not self.blocks:
+            return out
         for i, (hashes, counts) in enumerate(counted):
             at = self.places(hashes)
             weights = self.weights(at, counts)
-            often[i, row[at[row[at] >= 0]]] = weights[row[at] >= 0]
-            rare = (row[at] < 0) & (at < len(self.terms))
-            rest.append((at[rare], weights[rare]))
-        out = often @ matrix
-        for scores, (at, weights) in zip(out, rest):
+            common = self.row[at] >= 0
+            often[i, self.row[at[common]]] = weights[common]
+            rare = ~common & (at < len(self.terms))
+            at, weights = at[rare], weights[rare]
             found = self.postings(at)
-            scores += np.bincount(self.holders[found], self.held[found] * np.repeat(weights, self.frequency[at]), len(self.ids))
+            out[i] = np.bincount(self.holders[found], self.held[found] * np.repeat(weights, self.lengths[at]), len(self.ids))
+        bounds = often @ self.most + np.maximum.reduceat(out, [b.start for b in self.blocks], axis=1)
+        best, least = bounds.argmax(axis=1), np.zeros(len(out), np.float32)
+        for first in (True, False):
+            for i, block in enumerate(self.blocks):
+                texts = np.flatnonzero(best == i if first else (best != i) & (bounds[:, i] + ROUNDING >= least))
+                if len(texts):
+                    full = out[texts, block.start:block.end] + often[np.ix_(texts, block.rows)] @ block.weights
+                    out[texts, block.start:block.end] = full
+                    if first and full.shape[1] >= self.neighbours:
+                        least[texts] = np.partition(full, -self.neighbours, axis=1)[:, -self.neighbours]
         return out
 
     def nearest(self, similar: np.ndarray) -> list[tuple[float, int]]:
@@ -157,9 +208,8 @@ class ExampleIndex:
 
     def score(self, texts: list[str | None]) -> Iterator[tuple[float, list[tuple[float, int]]]]:
         """For each text, the estimated chance that it is toxic, and the examples that say so."""
-        counter = TermCounter()
         for start in range(0, len(texts), BATCH):
-            counted = [counter.count(t) for t in texts[start:start + BATCH]]
+            counted = [count_terms(t) for t in texts[start:start + BATCH]]
             for (hashes, _), similar in zip(counted, self.similarities(counted)):
                 found = self.nearest(similar)
                 votes = sum(s * self.labels[i] for s, i in found)
@@ -176,9 +226,8 @@ def fit(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Ex
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = TermCounter()
         for batch in batches:
-            counted = [counter.count(t) for t in batch["text"]]
+            counted = [count_terms(t) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [t.tobytes() for t, _ in counted],
                                 "counts": [n.astype(np.int32).tobytes() for _, n in counted]})
 

@@ -11,11 +11,11 @@ QUERY_STEP = 20
 
 
 def finite_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """``key`` and ``vector``, in double precision, of the rows that have both,
+    """``key`` and ``vector``, in double precision, of the distinct rows that have both,
     without those with a missing or non-finite component or none at all."""
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (rows.select(F.col(key).cast("long").alias("key"), F.col(vector).cast("array<double>").alias("vector"))
-            .filter(F.col("key").isNotNull() & (F.size("vector") > 0) & finite))
+            .filter(F.col("key").isNotNull() & (F.size("vector") > 0) & finite).distinct())
 
 
 def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
@@ -27,9 +27,10 @@ def as_matrix(vectors: pd.Series, width: int) -> np.ndarray:
 
 
 def best_per_query(found: DataFrame, neighbours: int) -> DataFrame:
-    """The highest scores of each query, ranked from 1; ties go to the smaller key."""
+    """The keys with the highest scores for each query, ranked from 1; ties go to the
+    smaller key, and a key that was found several times counts once."""
     order = Window.partitionBy("query").orderBy(F.desc("score"), "key")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= neighbours)
+    return found.groupBy("query", "key").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= neighbours)
 
 
 def top_positions(scores: np.ndarray, keys: np.ndarray, neighbours: int) -> np.ndarray:
