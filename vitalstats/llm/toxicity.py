@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -127,28 +127,52 @@ class ExampleIndex:
         self.held *= np.repeat(self.term_weights[:-2].astype(np.float32), self.frequency)
         lengths = np.sqrt(np.bincount(self.holders, self.held ** 2, total))
         self.held /= np.maximum(lengths, 1e-9).astype(np.float32)[self.holders]
-        self._in_blocks()
-
-    def _in_blocks(self) -> None:
-        """Put similar examples side by side, and move the terms that one in ``COMMON`` examples has
-        from the lists of postings to blocks of examples.  ``row`` has the place of such a term, or -1."""
-        total = len(self.ids)
-        often = np.flatnonzero(self.frequency * COMMON > total)
-        self.row = np.full(len(self.terms) + 2, -1, np.int32)
-        self.row[often] = np.arange(len(often))
-        length, kept = self.frequency[often], np.ones(len(self.holders), bool)
-        found = np.repeat(self.starts[often] - np.cumsum(length) + length, length) + np.arange(length.sum())
-        kept[found] = False
-        matrix = np.zeros((len(often), total), np.float32)
-        matrix[np.repeat(np.arange(len(often)), length), self.holders[found]] = self.held[found]
+        # All tasks get a copy of the index, so what follows from the rest is worked out there.
+        self.frequency, self.term_weights = self.frequency.astype(np.int32), self.term_weights.astype(np.float32)
+        del self.starts
+        self.often = np.flatnonzero(self.frequency * COMMON > total)
+        found = self.postings(self.often)
+        matrix = np.zeros((len(self.often), total), np.float32)
+        matrix[np.repeat(np.arange(len(self.often)), self.frequency[self.often]), self.holders[found]] = self.held[found]
         order = similar_together(matrix)
-        matrix, self.ids, self.labels = matrix[:, order], self.ids[order], self.labels[order]
-        self.holders, self.held = np.argsort(order).astype(self.holders.dtype)[self.holders[kept]], self.held[kept]
-        self.lengths = np.where(self.row[:-2] < 0, self.frequency, 0)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        starts = np.arange(0, total, BLOCK)
-        self.blocks = [Block(start, matrix[:, start:start + BLOCK]) for start in starts.tolist()]
-        self.most = np.maximum.reduceat(matrix, starts, axis=1) if total else matrix
+        self.ids, self.labels = self.ids[order], self.labels[order]
+        self.holders = np.argsort(order).astype(self.holders.dtype)[self.holders]
+        del self.starts
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Where the postings of each term begin."""
+        return np.cumsum(self.frequency, dtype=np.int64) - self.frequency
+
+    @cached_property
+    def row(self) -> np.ndarray:
+        """The place of each term among those that one in ``COMMON`` examples has, or -1."""
+        row = np.full(len(self.terms) + 2, -1, np.int32)
+        row[self.often] = np.arange(len(self.often))
+        return row
+
+    @cached_property
+    def blocks(self) -> list[Block]:
+        """The weights of common terms, as these are faster to add up in matrices."""
+        found = self.postings(self.often)
+        term, holder = np.repeat(np.arange(len(self.often), dtype=np.int32), self.frequency[self.often]), self.holders[found]
+        order = np.argsort(holder, kind="stable")
+        starts = range(0, len(self.ids), BLOCK)
+        parts = np.split(order, np.searchsorted(holder[order], starts[1:]))
+        blocks = []
+        for start, part in zip(starts, parts):
+            weights = np.zeros((len(self.often), min(BLOCK, len(self.ids) - start)), np.float32)
+            weights[term[part], holder[part] - start] = self.held[found[part]]
+            blocks.append(Block(start, weights))
+        return blocks
+
+    @cached_property
+    def most(self) -> np.ndarray:
+        """The highest weight of each common term in each block."""
+        most = np.zeros((len(self.often), len(self.blocks)), np.float32)
+        for i, block in enumerate(self.blocks):
+            most[block.rows, i] = block.weights.max(axis=1, initial=0)
+        return most
 
     def weights(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The vector of a text that has the terms ``at`` so many times, of length 1."""
@@ -165,7 +189,7 @@ class ExampleIndex:
 
     def postings(self, at: np.ndarray) -> np.ndarray:
         """The positions of all postings of the terms ``at``, one term after the other."""
-        length = self.lengths[at]
+        length = self.frequency[at].astype(np.int64)
         return np.repeat(self.starts[at] - np.cumsum(length) + length, length) + np.arange(length.sum())
 
     def similarities(self, counted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -175,7 +199,7 @@ class ExampleIndex:
         Rare terms are added up first.  With the highest weight of each common term in a
         block, they bound what any example there can reach.  The best block of a text is added up in
         full, and then only those that could still hold a nearer example."""
-        often = np.zeros((len(counted), self.row.max(initial=-1) + 1), np.float32)
+        often = np.zeros((len(counted), len(self.often)), np.float32)
         out = np.zeros((len(counted), len(self.ids)), np.float32)
         if not self.blocks:
             return out
@@ -187,7 +211,7 @@ class ExampleIndex:
             rare = ~common & (at < len(self.terms))
             at, weights = at[rare], weights[rare]
             found = self.postings(at)
-            out[i] = np.bincount(self.holders[found], self.held[found] * np.repeat(weights, self.lengths[at]), len(self.ids))
+            out[i] = np.bincount(self.holders[found], self.held[found] * np.repeat(weights, self.frequency[at]), len(self.ids))
         bounds = often @ self.most + np.maximum.reduceat(out, [b.start for b in self.blocks], axis=1)
         best, least = bounds.argmax(axis=1), np.zeros(len(out), np.float32)
         for first in (True, False):
