@@ -253,6 +253,66 @@ def test_season_and_trend_keep_the_observed_totals():
     assert study.fit_season_and_trend(deaths, size) is None
 
 
+def test_garbage_deaths_go_to_the_other_causes(spark, folder):
+    rows = by(causes.garbage_code_redistribution(spark, folder), "prov_id", "anio_def", "causa_def_c")
+    alone = rows[99, 2020, "Código basura"]
+    assert (alone.certified, alone.received, alone.corrected) == (5, 0, 5)
+    assert sum(r.corrected for r in rows.values()) == sum(m[-1] for m in MONTHLY)
+
+
+def test_life_expectancy_follows_the_life_table(spark):
+    rates, widths = (0.002, 0.004, 0.009, 0.02, 0.05, 0.125), (20, 10, 10, 10, 10)
+    cases = {"usual": rates, "deadly": (0.3, *rates[1:]), "nobody dies at the end": (*rates[:5], 0), "unknown": (None, *rates[1:])}
+    rows = [(name, band, None if m is None else round(m * 10000), None if m is None else 10000.0)
+            for name, ms in cases.items() for band, m in zip(study.schemes.AGE6_LABELS, ms)]
+    strata = spark.createDataFrame(rows, "area string, grupo_edad string, deaths long, people double")
+    found = {r.area: r.e20 for r in study.life_expectancy(strata, ["area"]).collect()}
+
+    def expected(ms):
+        alive, lived = 1.0, 0.0
+        for m, width in zip(ms, widths):
+            dead = alive * min(1, width * m / (1 + width * m / 2))
+            lived += width * (alive - dead / 2)
+            alive -= dead
+        return lived + alive / ms[-1]
+
+    assert found["usual"] == pytest.approx(expected(rates)) and found["deadly"] == pytest.approx(expected(cases["deadly"])) == 10
+    assert found["nobody dies at the end"] is None and found["unknown"] is None
+
+
+def test_rate_change_splits_into_structure_and_risk(spark, folder):
+    rows = by(diabetes.diabetes_rate_decomposition(spark, folder), "prov_id", "anio_defun")
+    assert set(rows) == {(p, y) for p in (0, *PROVINCES) for y in range(2020, 2024)}
+    total = sum(people(2023, 6, a, s) for a in AGES for s in SEXES)
+    assert (rows[6, 2023].rate_2019, rows[6, 2023].rate) == (0, pytest.approx(30 / total * 1e5))
+    assert all(r.structure + r.risk == pytest.approx(r.change) for r in rows.values())
+    assert rows[2, 2020].structure == 0
+
+
+def test_gap_between_excess_and_covid_deaths(spark):
+    from tests.conftest import data_dir
+    where = data_dir("sf0.01")
+    rows = by(study.covid_excess_gap(spark, where), "prov_id", "anio_def", "mes_def")
+    months = defaultdict(lambda: [0, 0, 0])
+    for r in study.excess_study_table(spark, where).filter("prov_id = 6").collect():
+        for i, v in enumerate((r.n_def, r.n_def_covid, r.proy_pob)):
+            months[r.anio_def, r.mes_def][i] += v
+    deaths, _, size = (np.array([months[y, m][i] for y in range(2015, 2023) for m in range(1, 13)], float).reshape(8, 12) for i in range(3))
+    expected = study.fit_season_and_trend(deaths[:5], size)
+    for m in range(1, 13):
+        r = rows[6, 2021, m]
+        assert (r.observed, r.covid) == tuple(months[2021, m][:2]) and r.expected == pytest.approx(expected[6, m - 1])
+        assert r.gap == pytest.approx(r.observed - r.expected - r.covid)
+        assert r.explained == (pytest.approx(r.covid / r.excess) if r.excess > 0 else None)
+
+
+def test_gap_without_known_population_keeps_the_counts(spark, folder):
+    rows = study.covid_excess_gap(spark, folder).collect()
+    assert len(rows) == 2 * 36 and {r.expected for r in rows} == {None}
+    # Cases 1 and 2; the death date of case 5 does not exist.
+    assert {(r.prov_id, r.anio_def, r.mes_def): r.covid for r in rows if r.covid} == {(6, 2021, 3): 1, (2, 2021, 3): 1}
+
+
 def test_covid_jobs(spark, folder):
     monthly = by(covid.covid_deaths_monthly(spark, folder), "prov_id", "prov_nombre", "anio_def", "mes_def", "grupo_edad", "sexo")
     assert sum(r.n_def_covid for r in monthly.values()) == 3

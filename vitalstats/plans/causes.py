@@ -338,3 +338,43 @@ def cause_deaths_sorted_export(spark: SparkSession, folder: str, output: str | N
         "file", (F.sum("count").over(Window.orderBy("file")) - F.col("count")).alias("before"))
     place = F.row_number().over(Window.partitionBy("file").orderBy("at"))
     return lines.join(before, "file").select((F.col("before") + place).alias("linea"), *CAUSE_KEYS, "n")
+
+
+def garbage_code_redistribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly deaths by cause with those under garbage codes shared out among the
+    stratum's other causes, in proportion to their deaths.
+
+    Garbage deaths of a stratum without any other deaths stay where they are."""
+    stratum = ["prov_id", "anio_def", "sexo", "grupo_etario"]
+    certified = _cause_deaths(spark, folder).groupBy(*stratum, "causa_def_c").agg(F.sum("n").alias("certified"))
+    garbage = F.col("causa_def_c") == schemes.GARBAGE_LABEL
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("certified"))).over(Window.partitionBy(*stratum)), F.lit(0))
+
+    totals = certified.withColumns({"_garbage": total(garbage), "_others": total(~garbage)})
+    received = F.when(F.col("_others") > 0, F.col("_garbage") * F.col("certified") / F.col("_others")).otherwise(0.0)
+    return (totals.filter(~garbage | (F.col("_others") == 0))
+            .select(*stratum, "causa_def_c", "certified", received.alias("received"), (F.col("certified") + received).alias("corrected")))
+
+
+def register_delay_revision(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly deaths by province and cause in two deliveries of the register, with
+    each month's distance from the last month of the first delivery.
+
+    Each delivery is reduced to its totals before the two meet."""
+    keys = ["prov_id", "causa_def_c", "anio_def", "mes_def"]
+    garbage = garbage_codes_frame(tables.workbook_cells(spark, folder))
+    later = tables.read_table(spark, folder, "monthly_deaths_later", tables.MONTHLY_DEATHS_SCHEMA)
+
+    def totals(register: DataFrame, name: str) -> DataFrame:
+        return cause_deaths_frame(register, garbage).groupBy(*keys).agg(F.sum("n").alias(name))
+
+    month = F.col("anio_def") * 12 + F.col("mes_def")
+    both = materialize(totals(tables.monthly_deaths(spark, folder), "first_n")
+                       .unionByName(totals(later, "later_n"), allowMissingColumns=True)
+                       .groupBy(*keys).agg(F.max("first_n").alias("first_n"), F.max("later_n").alias("later_n")))
+    latest = both.filter("first_n is not null").select(F.max(month)).scalar()
+    first, second = (F.coalesce(c, F.lit(0)).cast("long") for c in ("first_n", "later_n"))
+    return both.select(*keys, (latest - month).cast("int").alias("delay"), first.alias("first_n"), second.alias("later_n"),
+                       (second - first).alias("revision"), F.when(first != 0, second / first).alias("ratio"))

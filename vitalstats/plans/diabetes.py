@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vitalstats.functions import schemes
 from vitalstats.functions.classify import cause_group, census_epoch, region_by_id
 from vitalstats.functions.columns import concat_label, leading_int, not_in, relabel
-from vitalstats.functions.stats import z_value
+from vitalstats.functions.stats import PER_100K, z_value
 from vitalstats.operators.rates import dsr_aggregates, dsr_columns, standardized_rate, strict_sum, with_crude_rate
 from vitalstats.operators.reshape import explode_domains
 from vitalstats.plans.population import census_population, projected_population_from_cells
@@ -317,3 +317,29 @@ def mortality_table_encoded(spark: SparkSession, folder: str, codebook: str | No
     publish_table(book.select("c.column", F.posexplode("c.texts").alias("code", "text")).withColumn("code", F.col("code") + 1),
                   codebook or output_folder(spark, "mortality_codebook", folder))
     return table.withColumns({c: F.array_position(texts.select(c).scalar(), F.col(c)).cast("int") for c in coded})
+
+
+def diabetes_rate_decomposition(spark: SparkSession, folder: str, base: int = 2019, last: int = 2023) -> DataFrame:
+    """The change in each province's and the nation's (id 0) diabetes death rate since
+    ``base``, split into what a different age and sex structure of the population
+    and what a different risk within its strata explain.
+
+    Each part weighs the change in one by the mean of the other, so both add up to the whole change."""
+    stratum = ["grupo_edad", "sexo"]
+    rows = (diabetes_rate_projected_population(spark, folder, (base, last))
+            .select("prov_id", "anio_defun", *stratum, "deaths", F.col("proy_pob").cast("double").alias("people")))
+    # A small table from here on: provinces x years x strata.
+    strata = materialize(rows)
+    nation = (strata.groupBy(F.lit(0).alias("prov_id"), "anio_defun", *stratum)
+              .agg(F.sum("deaths").alias("deaths"), strict_sum("people").alias("people")))
+    area = Window.partitionBy("prov_id", "anio_defun")
+    measures = strata.unionByName(nation).select(
+        "prov_id", "anio_defun", *stratum, F.try_divide(F.col("deaths") * PER_100K, "people").alias("r"),
+        F.try_divide("people", F.sum("people").over(area)).alias("c"))
+    before = measures.filter(F.col("anio_defun") == base).select("prov_id", *stratum, F.col("r").alias("r0"), F.col("c").alias("c0"))
+    r, c, r0, c0 = map(F.col, ("r", "c", "r0", "c0"))
+    sums = (measures.filter(F.col("anio_defun") > base).join(before, ["prov_id", *stratum])
+            .groupBy("prov_id", "anio_defun")
+            .agg(strict_sum(c0 * r0).alias("rate_2019"), strict_sum(c * r).alias("rate"),
+                 strict_sum((c - c0) * (r + r0) / 2).alias("structure"), strict_sum((r - r0) * (c + c0) / 2).alias("risk")))
+    return sums.select("prov_id", "anio_defun", "rate_2019", "rate", (F.col("rate") - F.col("rate_2019")).alias("change"), "structure", "risk")
