@@ -30,7 +30,7 @@ BEGINNING_WEIGHT = 0.5
 COMMON = 16
 BLOCK = 256
 ROUNDING = 1e-5
-BATCH = 512
+BATCH = 256
 
 WORD = re.compile(r"\w+")
 BEGINNINGS = range(4, 9)
@@ -187,6 +187,11 @@ class ExampleIndex:
         inside[inside] = self.terms[at[inside]] == hashes[inside]
         return np.where(inside, at, len(self.terms) + (hashes % 2).astype(np.int64))
 
+    def places_in_texts(self, texts: list[np.ndarray]) -> list[np.ndarray]:
+        """The ``places`` of each text's hashes, looking up what several texts share once."""
+        found, back = np.unique(np.concatenate(texts), return_inverse=True)
+        return np.split(self.places(found)[back], np.cumsum([len(hashes) for hashes in texts])[:-1])
+
     def postings(self, at: np.ndarray) -> np.ndarray:
         """The positions of all postings of the terms ``at``, one term after the other."""
         length = self.frequency[at].astype(np.int64)
@@ -203,8 +208,7 @@ class ExampleIndex:
         out = np.zeros((len(counted), len(self.ids)), np.float32)
         if not self.blocks:
             return out
-        for i, (hashes, counts) in enumerate(counted):
-            at = self.places(hashes)
+        for i, ((_, counts), at) in enumerate(zip(counted, self.places_in_texts([hashes for hashes, _ in counted]))):
             weights = self.weights(at, counts)
             common = self.row[at] >= 0
             often[i, self.row[at[common]]] = weights[common]
@@ -265,8 +269,13 @@ def fit(documents: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Ex
 def score_texts(documents: DataFrame, index: ExampleIndex) -> DataFrame:
     """doc_id, ``score`` from 0 to 1, and ``evidence``, the nearest examples' ids,
     labels and similarities.  Texts without words, empty and missing ones too, get
-    the share of toxic ones among such examples."""
+    the share of toxic ones among such examples.
+
+    A broadcast index is set up once by each Python worker, and not for each task."""
+    shared = documents.sparkSession.sparkContext.broadcast(index)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index = shared.value
         for batch in batches:
             scored = list(index.score(list(batch["text"])))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _ in scored], "evidence": [
@@ -296,10 +305,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The documents, with all their columns, that score below the threshold."""
-    index = _fit_on(spark, documents, folder)
+    index = spark.sparkContext.broadcast(_fit_on(spark, documents, folder))
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([s for s, _ in index.score(list(texts))], dtype=float)
+        return pd.Series([s for s, _ in index.value.score(list(texts))], dtype=float)
 
     return documents.filter(score("text") < THRESHOLD)
