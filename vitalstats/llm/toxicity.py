@@ -79,17 +79,6 @@ def similar_together(vectors: np.ndarray, groups: int = 16, rounds: int = 5) ->
     return np.argsort(group, kind="stable")
 
 
-class Block:
-    """The weights of common terms in neighbouring examples: the terms that occur there
-    (``rows``) and their weights."""
-
-    def __init__(self, start: int, weights: np.ndarray) -> None:
-        self.start = start
-        self.rows = np.flatnonzero(weights.any(axis=1))
-        self.weights = weights[self.rows]
-        self.end = start + weights.shape[1]
-
-
 class ExampleIndex:
     """Labelled examples as an inverted index.
 
@@ -152,27 +141,26 @@ class ExampleIndex:
         return row
 
     @cached_property
-    def blocks(self) -> list[Block]:
-        """The weights of common terms, as these are faster to add up in matrices."""
-        found = self.postings(self.often)
-        term, holder = np.repeat(np.arange(len(self.often), dtype=np.int32), self.frequency[self.often]), self.holders[found]
-        order = np.argsort(holder, kind="stable")
-        starts = range(0, len(self.ids), BLOCK)
-        parts = np.split(order, np.searchsorted(holder[order], starts[1:]))
-        blocks = []
-        for start, part in zip(starts, parts):
-            weights = np.zeros((len(self.often), min(BLOCK, len(self.ids) - start)), np.float32)
-            weights[term[part], holder[part] - start] = self.held[found[part]]
-            blocks.append(Block(start, weights))
-        return blocks
+    def matrix(self) -> np.ndarray:
+        """The weight of each common term in each example, as these are faster to add up in matrices."""
+        matrix = np.zeros((len(self.often), len(self.ids)), np.float32)
+        for row, start, length in zip(matrix, self.starts[self.often], self.frequency[self.often]):
+            row[self.holders[start:start + length]] = self.held[start:start + length]
+        return matrix
+
+    @cached_property
+    def blocks(self) -> range:
+        """Where each block of neighbouring examples begins."""
+        return range(0, len(self.ids), BLOCK)
 
     @cached_property
     def most(self) -> np.ndarray:
         """The highest weight of each common term in each block."""
-        most = np.zeros((len(self.often), len(self.blocks)), np.float32)
-        for i, block in enumerate(self.blocks):
-            most[block.rows, i] = block.weights.max(axis=1, initial=0)
-        return most
+        return np.maximum.reduceat(self.matrix, self.blocks, axis=1)
+
+    def release(self) -> None:
+        """Give back the memory of the matrix until it is needed again."""
+        self.__dict__.pop("matrix", None)
 
     def weights(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The vector of a text that has the terms ``at`` so many times, of length 1."""
@@ -216,14 +204,15 @@ class ExampleIndex:
             at, weights = at[rare], weights[rare]
             found = self.postings(at)
             out[i] = np.bincount(self.holders[found], self.held[found] * np.repeat(weights, self.frequency[at]), len(self.ids))
-        bounds = often @ self.most + np.maximum.reduceat(out, [b.start for b in self.blocks], axis=1)
+        bounds = often @ self.most + np.maximum.reduceat(out, self.blocks, axis=1)
         best, least = bounds.argmax(axis=1), np.zeros(len(out), np.float32)
         for first in (True, False):
-            for i, block in enumerate(self.blocks):
+            for i, start in enumerate(self.blocks):
                 texts = np.flatnonzero(best == i if first else (best != i) & (bounds[:, i] + ROUNDING >= least))
                 if len(texts):
-                    full = out[texts, block.start:block.end] + often[np.ix_(texts, block.rows)] @ block.weights
-                    out[texts, block.start:block.end] = full
+                    block = slice(start, start + BLOCK)
+                    full = out[texts, block] + often[texts] @ self.matrix[:, block]
+                    out[texts, block] = full
                     if first and full.shape[1] >= self.neighbours:
                         least[texts] = np.partition(full, -self.neighbours, axis=1)[:, -self.neighbours]
         return out
@@ -281,6 +270,7 @@ def score_texts(documents: DataFrame, index: ExampleIndex) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _ in scored], "evidence": [
                 [{"doc_id": int(index.ids[i]), "toxic": int(index.labels[i]), "similarity": float(s)} for s, i in found]
                 for _, found in scored]})
+        index.release()
 
     return documents.select("doc_id", "text").mapInPandas(
         run, "doc_id long, score double, evidence array<struct<doc_id:long,toxic:int,similarity:double>>")
@@ -308,7 +298,10 @@ def without_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
     index = spark.sparkContext.broadcast(_fit_on(spark, documents, folder))
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([s for s, _ in index.value.score(list(texts))], dtype=float)
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([s for s, _ in index.value.score(list(texts))], dtype=float)
+        # Workers stay alive after their last task and would keep the matrix.
+        index.value.release()
 
     return documents.filter(score("text") < THRESHOLD)
