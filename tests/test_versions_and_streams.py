@@ -52,6 +52,12 @@ def test_latest_versions(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_versions_are_sorted_only_where_their_case_is(spark):
+    merged = latest_versions(frame(spark, BASE), frame(spark, UPDATES), "id_evento_caso", "ultima_actualizacion")
+    before_shuffle = merged._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")
+    assert len(before_shuffle) == 2 and "Sort" in before_shuffle[0] and "Sort" not in before_shuffle[1]
+
+
 def write_split(spark, rows, folder, parts):
     for k in range(parts):
         frame(spark, rows[k::parts]).coalesce(1).write.parquet(os.path.join(folder, f"part{k}"))

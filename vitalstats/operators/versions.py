@@ -13,17 +13,15 @@ def latest_versions(current: DataFrame, updates: DataFrame, key: str, stamp: str
     """Merge ``updates`` into ``current``: per ``key`` keep the version with the
     latest ``stamp``, an update winning a tie; exact repeats collapse.
 
-    The first row of a window per key, filtered on ``row_number() == 1``, is
-    planned by Spark as a group limit that runs on each map task *before* the
-    shuffle and again after it.  A case with many versions is therefore cut
-    to one row inside every task that holds some of them, so a hot key never
-    piles up in one reducer, and only whole rows (no nested buffers) are
-    sorted.  Applying the same updates twice gives the same table.
+    Rows are dealt out by ``key`` before the window sorts them.  Spark would otherwise sort
+    each part of the input as well, to keep one row per key before the shuffle; as most keys
+    have one version, that saves nothing and spills whole rows.  A key with very many versions
+    is sorted by one task, on disk if need be.  Applying the same updates twice gives the same table.
     """
     cols = list(columns or current.columns)
     versions = (current.select(*cols).withColumn("__src", F.lit(0))
                 .unionByName(updates.select(*cols).withColumn("__src", F.lit(1))))
     newest = Window.partitionBy(key).orderBy(F.col(stamp).desc_nulls_last(), F.col("__src").desc())
-    return (versions.withColumn("__rank", F.row_number().over(newest))
+    return (versions.repartition(key).withColumn("__rank", F.row_number().over(newest))
             .filter(F.col("__rank") == 1)
             .select(*cols))
