@@ -58,6 +58,15 @@ def test_versions_are_sorted_only_where_their_case_is(spark):
     assert len(before_shuffle) == 2 and "Sort" in before_shuffle[0] and "Sort" not in before_shuffle[1]
 
 
+def test_repeats_are_looked_for_where_their_case_is(spark, scratch, monkeypatch):
+    from vitalstats.plans import cases
+    frame(spark, BASE).write.parquet(f"{scratch}/covid_cases.parquet")
+    plans = []
+    monkeypatch.setattr(cases, "publish_table", lambda df, base: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    assert sorted(r.id_evento_caso for r in cases.distinct_case_rows(spark, scratch).collect()) == [1, 2, 3]
+    assert "Aggregate" not in plans[0].split("Exchange hashpartitioning")[1]
+
+
 def write_split(spark, rows, folder, parts):
     for k in range(parts):
         frame(spark, rows[k::parts]).coalesce(1).write.parquet(os.path.join(folder, f"part{k}"))

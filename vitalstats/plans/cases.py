@@ -20,8 +20,11 @@ KEY, STAMP = "id_evento_caso", "ultima_actualizacion"
 
 
 def distinct_case_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The line list without exact repeated rows, published as Parquet."""
-    out = tables.covid_cases(spark, folder).distinct()
+    """The line list without exact repeated rows, published as Parquet.
+
+    Equal rows have equal case ids.  Rows are dealt out by them first, as looking for repeats
+    within each part of the input would hold nearly all of its rows in memory."""
+    out = tables.covid_cases(spark, folder).repartition(KEY).distinct()
     return publish_table(out, output or output_folder(spark, "distinct_case_rows", folder))
 
 
