@@ -67,6 +67,18 @@ def test_repeats_are_looked_for_where_their_case_is(spark, scratch, monkeypatch)
     assert "Aggregate" not in plans[0].split("Exchange hashpartitioning")[1]
 
 
+def test_clean_and_quarantined_rows_are_published_apart(spark, scratch):
+    from vitalstats.plans.cases import case_validation_quarantine
+    spark.createDataFrame([(6, "Buenos Aires")], tables.PROVINCES_SCHEMA).write.parquet(f"{scratch}/provinces.parquet")
+    rows = [case(1, 0), case(2, 0, died="SI"), case(2, 0, died="SI"), case(3, 0, prov=7)]
+    for k, (kept, expected) in enumerate([(rows, {(2, "death_without_date"), (3, "bad_province")}), ([], set())]):
+        frame(spark, kept).write.mode("overwrite").parquet(f"{scratch}/covid_cases.parquet")
+        found = case_validation_quarantine(spark, scratch, f"{scratch}/out{k}")
+        assert sorted((r.id_evento_caso, r.reason) for r in found.collect()) == sorted(expected)
+        published = read_current(spark, f"{scratch}/out{k}")
+        assert published.filter("not quarantined").count() == min(len(kept), 1) and published.count() == len(kept)
+
+
 def write_split(spark, rows, folder, parts):
     for k in range(parts):
         frame(spark, rows[k::parts]).coalesce(1).write.parquet(os.path.join(folder, f"part{k}"))

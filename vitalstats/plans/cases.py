@@ -14,7 +14,7 @@ from vitalstats.operators.summaries import frequency_table, numeric_summary, tab
 from vitalstats.operators.validation import check_counts, with_failed_checks
 from vitalstats.operators.versions import latest_versions
 from vitalstats.sources import tables
-from vitalstats.sources.sinks import output_folder, publish, publish_table
+from vitalstats.sources.sinks import output_folder, publish, publish_parts, publish_table
 
 KEY, STAMP = "id_evento_caso", "ultima_actualizacion"
 
@@ -118,8 +118,11 @@ def case_validation_quarantine(spark: SparkSession, folder: str, output: str | N
     known = tables.provinces(spark, folder).select(F.col("prov_id").alias("__known"))
     marked = cases.join(known, cases["residencia_provincia_id"] == known["__known"], "left")
     checked = with_failed_checks(marked, case_checks(F.col("__known").isNotNull())).drop("__known")
-    path = publish(checked.withColumn("quarantined", F.size("failed_checks") > 0), base, partition_by=["quarantined"])
-    quarantined = spark.read.parquet(path).filter(F.col("quarantined").cast("boolean"))
+    failed = F.size("failed_checks") > 0
+    # Clean rows have no failed checks, so the list need not be made again for them.
+    clean = checked.filter(~failed).withColumn("failed_checks", F.array().cast("array<string>"))
+    path = publish_parts({"quarantined=true": checked.filter(failed), "quarantined=false": clean}, base)
+    quarantined = spark.read.parquet(f"{path}/quarantined=true")
     return (quarantined.select(KEY, STAMP, F.explode("failed_checks").alias("reason")).distinct())
 
 
