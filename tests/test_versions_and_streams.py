@@ -120,6 +120,21 @@ def test_a_batch_writes_only_what_it_changes(spark, scratch):
     assert sorted(r.id_evento_caso for r in changes.collect()) == [1, 2, 4]
 
 
+@pytest.mark.parametrize("view", [None])
+def test_only_updates_are_stored_on_the_way(spark, scratch, monkeypatch, view):
+    from vitalstats.streaming import cases as streams
+    stored = []
+    monkeypatch.setattr(streams, "materialize", lambda df, kept=streams.materialize: stored.append(kept(df)) or stored[-1])
+    inbox = os.path.join(scratch, "inbox")
+    frame(spark, UPDATES).coalesce(1).write.parquet(inbox)
+    state = run_case_stream(spark, frame(spark, BASE + [case(i, 0) for i in range(100, 400)]), inbox, os.path.join(scratch, "state"), (view,) if view else ())
+    # The newest version of each updated case, and those that replace an older one.
+    assert [sorted(r.id_evento_caso for r in s.collect()) for s in stored] == [[1, 2, 3, 4], [1, 2, 4]]
+    if view:
+        expected = view.full(current_cases(state))
+        assert sorted(state.read(view.name).collect()) == sorted(expected.collect())
+
+
 def test_streamed_table_equals_the_merged_one_and_resumes(spark, scratch):
     from tests.compare import assert_same_rows
     from tests.conftest import data_dir

@@ -74,6 +74,11 @@ def in_buckets(cases: DataFrame) -> DataFrame:
     return cases.select(*tables.LINE_LIST_COLUMNS, F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("int").alias(BUCKET))
 
 
+def by_bucket(cases: DataFrame) -> DataFrame:
+    """Deal out rows so that each task has few buckets, and large buckets have several tasks."""
+    return cases.repartitionByRange(BUCKET, KEY)
+
+
 def current_cases(state: EpochState, ids: DataFrame | None = None) -> DataFrame:
     """The current version of every case, or of those in ``ids`` (case id, bucket).
 
@@ -97,7 +102,7 @@ def _apply_batch(state: EpochState, views: tuple[CountView, ...], compact_after:
             return
         if len(state.tables["cases"]) > compact_after:
             # No new batch is part of the snapshot, so the epoch stays.
-            state.commit(state.last_epoch, {"cases": current_cases(state)})
+            state.commit(state.last_epoch, {"cases": by_bucket(current_cases(state))})
         incoming = materialize(in_buckets(latest_versions(batch.limit(0), batch, KEY, STAMP, tables.LINE_LIST_COLUMNS)))
         old = current_cases(state, incoming.select(KEY, BUCKET))
         known = old.select(KEY, F.col(STAMP).alias("known_at"))
@@ -105,7 +110,7 @@ def _apply_batch(state: EpochState, views: tuple[CountView, ...], compact_after:
                           .filter(F.col("known_at").isNull() | (F.col(STAMP) >= F.col("known_at")))
                           .select(*tables.LINE_LIST_COLUMNS, BUCKET))
         replaced = materialize(old.join(new, KEY, "left_semi")) if views else old
-        state.commit(epoch, {v.name: v.apply(state.read(v.name), replaced, new) for v in views}, {"cases": new})
+        state.commit(epoch, {v.name: v.apply(state.read(v.name), replaced, new) for v in views}, {"cases": by_bucket(new)})
     return apply
 
 
@@ -122,8 +127,10 @@ def run_case_stream(spark: SparkSession, base: DataFrame, updates: str, state_di
     gathered, they are merged into a new snapshot."""
     state = EpochState(spark, f"{state_dir}/state", {"cases": (STATE_SCHEMA, BUCKET)})
     if state.last_epoch is None:
-        start = materialize(in_buckets(base).distinct())
-        state.commit(-1, {"cases": start, **{v.name: v.full(start) for v in views}})
+        # Repeats are dropped where the rows are written, so whole rows are shuffled once.
+        path = state.store(-1, "cases", by_bucket(in_buckets(base)).distinct())
+        start = state.part("cases", path)
+        state.commit(-1, {"cases": path, **{v.name: v.full(start) for v in views}})
     reader = spark.readStream.schema(tables.LINE_LIST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

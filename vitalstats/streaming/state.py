@@ -47,22 +47,29 @@ class EpochState:
 
     def parts(self, name: str) -> list[DataFrame]:
         """The parts of a table, oldest first."""
+        return [self.part(name, path) for path in self.tables[name]]
+
+    def part(self, name: str, path: str) -> DataFrame:
         # A part without rows has no file to take the schema from.
         reader = self.spark.read.schema(self.split[name][0]) if name in self.split else self.spark.read
-        return [reader.parquet(path) for path in self.tables[name]]
+        return reader.parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """All parts of a table together."""
         return self.spark.read.parquet(*self.tables[name])
 
-    def commit(self, epoch: int, replace: Mapping[str, DataFrame], append: Mapping[str, DataFrame] | None = None) -> None:
-        """Write new tables and new parts of tables, then make them current at once."""
+    def store(self, epoch: int, name: str, rows: DataFrame) -> str:
+        """Write a part of a table, which nobody sees until its path is committed."""
+        path = f"{self.folder}/{name}/epoch={epoch:012d}-{uuid.uuid4().hex[:8]}"
+        rows.write.partitionBy(*([self.split[name][1]] if name in self.split else [])).parquet(path)
+        return path
+
+    def commit(self, epoch: int, replace: Mapping[str, DataFrame | str], append: Mapping[str, DataFrame] | None = None) -> None:
+        """Write new tables and new parts of tables, then make them current at once.
+        A table that is already stored is given by its path."""
         tables = {name: list(paths) for name, paths in self.tables.items()} | {name: [] for name in replace}
         for name, rows in [*replace.items(), *(append or {}).items()]:
-            path = f"{self.folder}/{name}/epoch={epoch:012d}-{uuid.uuid4().hex[:8]}"
-            column = self.split[name][1] if name in self.split else None
-            (rows.repartition(column).write.partitionBy(column) if column else rows.write).parquet(path)
-            tables.setdefault(name, []).append(path)
+            tables.setdefault(name, []).append(rows if isinstance(rows, str) else self.store(epoch, name, rows))
         record = [(int(epoch), time.time_ns(), json.dumps(tables))]
         self.spark.createDataFrame(record, _SCHEMA).coalesce(1).write.mode("append").json(f"{self.folder}/_log")
         self.last_epoch, self.tables = epoch, tables
