@@ -109,7 +109,8 @@ def _apply_batch(state: EpochState, views: tuple[CountView, ...], compact_after:
         new = materialize(incoming.join(known, KEY, "left")
                           .filter(F.col("known_at").isNull() | (F.col(STAMP) >= F.col("known_at")))
                           .select(*tables.LINE_LIST_COLUMNS, BUCKET))
-        replaced = materialize(old.join(new, KEY, "left_semi")) if views else old
+        # Not stored: each view reads only the rows and columns that it counts.
+        replaced = old.join(new, KEY, "left_semi")
         state.commit(epoch, {v.name: v.apply(state.read(v.name), replaced, new) for v in views}, {"cases": by_bucket(new)})
     return apply
 
