@@ -120,7 +120,7 @@ def test_a_batch_writes_only_what_it_changes(spark, scratch):
     assert sorted(r.id_evento_caso for r in changes.collect()) == [1, 2, 4]
 
 
-@pytest.mark.parametrize("view", [None, CONFIRMED_DAILY])
+@pytest.mark.parametrize("view", [None, CONFIRMED_DAILY, COVID_DEATHS_BY_MONTH])
 def test_only_updates_are_stored_on_the_way(spark, scratch, monkeypatch, view):
     from vitalstats.streaming import cases as streams
     stored = []
