@@ -166,6 +166,15 @@ def test_nearest_examples_are_exact(monkeypatch):
         assert [s for s, _ in nearest] == pytest.approx([s for s in scores if s > 0][:index.neighbours], abs=1e-5)
 
 
+def test_scoring_keeps_no_matrix_of_all_examples():
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(300)]
+    index = example_index([(" ".join(rng.choices(words, k=40)), i % 2) for i in range(2000)])
+    assert len(list(index.score([" ".join(words[:20])] * 3))) == 3
+    assert len(index.often) == 300
+    assert sum(getattr(v, "nbytes", 0) for v in vars(index).values()) < len(index.often) * len(index.ids) * 4 / 2
+
+
 def test_all_words_of_a_text_count_for_its_toxicity():
     rng = random.Random(6)
     plain = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]

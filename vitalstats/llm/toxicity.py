@@ -17,6 +17,7 @@ from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,26 +107,44 @@ class ExampleIndex:
         self.frequency = np.diff(self.starts, append=len(found))
         del found, hashes
         self.holders = np.repeat(np.arange(total, dtype=np.min_scalar_type(total)), sizes)[order]
-        self.held = 1 + np.log(np.frombuffer(counts, np.int32)[order], dtype=np.float32)
-        del order, counts
+        # Few different counts occur, so a posting has the place of its count in ``levels``.
+        times = np.frombuffer(counts, np.int32)
+        different = np.unique(times)
+        self.levels = 1 + np.log(different, dtype=np.float32)
+        place = np.zeros(different.max(initial=0) + 1, np.min_scalar_type(len(different)))
+        place[different] = np.arange(len(different))
+        self.held = place[times[order]]
+        del order, times, counts
         toxic = np.add.reduceat(self.labels.astype(np.int32)[self.holders], self.starts) if len(self.starts) else np.zeros(0)
         relevance = np.log2(2 + toxic / np.maximum(self.frequency - toxic, 1))
         rarity = np.log(1 + total / self.frequency) * np.where(self.terms % 2, BEGINNING_WEIGHT, 1)
         # The last two weights are those of words and beginnings in no example.
         self.term_weights = np.append(rarity * relevance, np.log(1 + total) * np.array([1, BEGINNING_WEIGHT]))
-        self.held *= np.repeat(self.term_weights[:-2].astype(np.float32), self.frequency)
-        lengths = np.sqrt(np.bincount(self.holders, self.held ** 2, total))
-        self.held /= np.maximum(lengths, 1e-9).astype(np.float32)[self.holders]
+        weights = self.levels[self.held] * np.repeat(self.term_weights[:-2].astype(np.float32), self.frequency)
+        self.lengths = np.maximum(np.sqrt(np.bincount(self.holders, weights ** 2, total)), 1e-9).astype(np.float32)
         # All tasks get a copy of the index, so what follows from the rest is worked out there.
         self.frequency, self.term_weights = self.frequency.astype(np.int32), self.term_weights.astype(np.float32)
         del self.starts
         self.often = np.flatnonzero(self.frequency * COMMON > total)
         found = self.postings(self.often)
+        weights = weights[found] / self.lengths[self.holders[found]]
         matrix = np.zeros((len(self.often), total), np.float32)
-        matrix[np.repeat(np.arange(len(self.often)), self.frequency[self.often]), self.holders[found]] = self.held[found]
+        matrix[np.repeat(np.arange(len(self.often)), self.frequency[self.often]), self.holders[found]] = weights
         order = similar_together(matrix)
-        self.ids, self.labels = self.ids[order], self.labels[order]
+        del matrix
+        self.ids, self.labels, self.lengths = self.ids[order], self.labels[order], self.lengths[order]
         self.holders = np.argsort(order).astype(self.holders.dtype)[self.holders]
+
+        # Postings of common terms are kept by block instead, each with its cell in a matrix of terms and examples.
+        block, column = np.divmod(self.holders[found].astype(np.int64), BLOCK)
+        cells = np.repeat(np.arange(len(self.often)), self.frequency[self.often]) * BLOCK + column
+        order = np.argsort(block, kind="stable")
+        self.cells, self.in_cells = cells[order].astype(np.uint32), weights[order]
+        self.block_ends = np.cumsum(np.bincount(block, minlength=len(self.blocks)))
+        rare = np.ones(len(self.held), bool)
+        rare[found] = False
+        self.holders, self.held = self.holders[rare], self.held[rare]
+        self.frequency[self.often] = 0
         del self.starts
 
     @cached_property
@@ -140,27 +159,23 @@ class ExampleIndex:
         row[self.often] = np.arange(len(self.often))
         return row
 
-    @cached_property
-    def matrix(self) -> np.ndarray:
-        """The weight of each common term in each example, as these are faster to add up in matrices."""
-        matrix = np.zeros((len(self.often), len(self.ids)), np.float32)
-        for row, start, length in zip(matrix, self.starts[self.often], self.frequency[self.often]):
-            row[self.holders[start:start + length]] = self.held[start:start + length]
-        return matrix
-
-    @cached_property
+    @property
     def blocks(self) -> range:
         """Where each block of neighbouring examples begins."""
         return range(0, len(self.ids), BLOCK)
 
+    def matrix(self, block: int) -> np.ndarray:
+        """The weight of each common term in each example of a block, as these are faster to add up in
+        matrices.  It is made anew each time: all blocks together would take more memory than the rest."""
+        matrix = np.zeros((len(self.often), BLOCK), np.float32)
+        found = slice(self.block_ends[block - 1] if block else 0, self.block_ends[block])
+        matrix.reshape(-1)[self.cells[found]] = self.in_cells[found]
+        return matrix[:, :len(self.ids) - self.blocks[block]]
+
     @cached_property
     def most(self) -> np.ndarray:
         """The highest weight of each common term in each block."""
-        return np.maximum.reduceat(self.matrix, self.blocks, axis=1)
-
-    def release(self) -> None:
-        """Give back the memory of the matrix until it is needed again."""
-        self.__dict__.pop("matrix", None)
+        return np.column_stack([self.matrix(i).max(axis=1) for i in range(len(self.blocks))])
 
     def weights(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The vector of a text that has the terms ``at`` so many times, of length 1."""
@@ -181,7 +196,7 @@ class ExampleIndex:
         return np.split(self.places(found)[back], np.cumsum([len(hashes) for hashes in texts])[:-1])
 
     def postings(self, at: np.ndarray) -> np.ndarray:
-        """The positions of all postings of the terms ``at``, one term after the other."""
+        """The positions in ``held`` of all postings of the terms ``at``, one term after the other."""
         length = self.frequency[at].astype(np.int64)
         return np.repeat(self.starts[at] - np.cumsum(length) + length, length) + np.arange(length.sum())
 
@@ -203,7 +218,8 @@ class ExampleIndex:
             rare = ~common & (at < len(self.terms))
             at, weights = at[rare], weights[rare]
             found = self.postings(at)
-            out[i] = np.bincount(self.holders[found], self.held[found] * np.repeat(weights, self.frequency[at]), len(self.ids))
+            weights = self.levels[self.held[found]] * np.repeat(weights * self.term_weights[at], self.frequency[at])
+            out[i] = np.bincount(self.holders[found], weights, len(self.ids)) / self.lengths
         bounds = often @ self.most + np.maximum.reduceat(out, self.blocks, axis=1)
         best, least = bounds.argmax(axis=1), np.zeros(len(out), np.float32)
         for first in (True, False):
@@ -211,7 +227,7 @@ class ExampleIndex:
                 texts = np.flatnonzero(best == i if first else (best != i) & (bounds[:, i] + ROUNDING >= least))
                 if len(texts):
                     block = slice(start, start + BLOCK)
-                    full = out[texts, block] + often[texts] @ self.matrix[:, block]
+                    full = out[texts, block] + often[texts] @ self.matrix(i)
                     out[texts, block] = full
                     if first and full.shape[1] >= self.neighbours:
                         least[texts] = np.partition(full, -self.neighbours, axis=1)[:, -self.neighbours]
@@ -227,8 +243,9 @@ class ExampleIndex:
         """For each text, the estimated chance that it is toxic, and the examples that say so."""
         for start in range(0, len(texts), BATCH):
             counted = [count_terms(t) for t in texts[start:start + BATCH]]
-            for (hashes, _), similar in zip(counted, self.similarities(counted)):
-                found = self.nearest(similar)
+            # The similarities of one batch are gone before those of the next are worked out.
+            nearest = [self.nearest(similar) for similar in self.similarities(counted)]
+            for (hashes, _), found in zip(counted, nearest):
                 votes = sum(s * self.labels[i] for s, i in found)
                 score = (votes + PRIOR_WEIGHT * self.prior) / (sum(s for s, _ in found) + PRIOR_WEIGHT)
                 yield float(score if len(hashes) else self.wordless), found
@@ -270,7 +287,6 @@ def score_texts(documents: DataFrame, index: ExampleIndex) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _ in scored], "evidence": [
                 [{"doc_id": int(index.ids[i]), "toxic": int(index.labels[i]), "similarity": float(s)} for s, i in found]
                 for _, found in scored]})
-        index.release()
 
     return documents.select("doc_id", "text").mapInPandas(
         run, "doc_id long, score double, evidence array<struct<doc_id:long,toxic:int,similarity:double>>")
@@ -297,11 +313,11 @@ def without_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
     """The documents, with all their columns, that score below the threshold."""
     index = spark.sparkContext.broadcast(_fit_on(spark, documents, folder))
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Arrow keeps a batch of long texts in one piece, of which only a few at a time become Python strings.
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([s for s, _ in index.value.score(list(texts))], dtype=float)
-        # Workers stay alive after their last task and would keep the matrix.
-        index.value.release()
+            parts = (texts.slice(start, BATCH).to_pylist() for start in range(0, len(texts), BATCH))
+            yield pa.array([s for part in parts for s, _ in index.value.score(part)], pa.float64())
 
     return documents.filter(score("text") < THRESHOLD)
