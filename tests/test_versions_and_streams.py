@@ -135,6 +135,21 @@ def test_only_updates_are_stored_on_the_way(spark, scratch, monkeypatch, view):
         assert sorted(state.read(view.name).collect()) == sorted(expected.collect())
 
 
+def test_count_streams_keep_only_what_they_count(spark, scratch):
+    from vitalstats.streaming import cases as streams
+    # Two rows differ only in which of two columns has the text; both are counted, their repeats are not.
+    place = [tables.LINE_LIST_COLUMNS.index(c) for c in ("clasificacion", "origen_financiamiento")]
+    base = [case(i, 0, died="SI", death_date="2021-03-01") for i in range(20)]
+    base += [tuple("x" if i == k else v for i, v in enumerate(base[0])) for k in place] * 2
+    frame(spark, base).write.parquet(f"{scratch}/covid_cases.parquet")
+    frame(spark, [case(1, 7)]).write.parquet(f"{scratch}/case_updates.parquet")
+    for view, expected in ((COVID_DEATHS_BY_MONTH, 21), (CONFIRMED_DAILY, 22)):
+        state = streams._streamed(spark, scratch, view.name, (view,))
+        assert [r.n for r in state.read(view.name).collect()] == [expected]
+        for path in state.tables["cases"]:
+            assert set(spark.read.parquet(path).columns) == {"id_evento_caso", "ultima_actualizacion", "bucket", *view.columns}
+
+
 def test_streamed_table_equals_the_merged_one_and_resumes(spark, scratch):
     from tests.compare import assert_same_rows
     from tests.conftest import data_dir

@@ -10,7 +10,7 @@ batches, and late rows older than the kept version change nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,13 +28,13 @@ from vitalstats.streaming.state import EpochState
 KEY, STAMP = "id_evento_caso", "ultima_actualizacion"
 COMPACT_AFTER = 50
 BUCKET, BUCKETS = "bucket", 64
-STATE_SCHEMA = T.StructType([*tables.LINE_LIST_SCHEMA.fields, T.StructField(BUCKET, T.IntegerType())])
 
 
 @dataclass(frozen=True)
 class CountView:
-    """Number of current cases per group among those meeting ``where``."""
+    """Number of current cases per group among those meeting ``where``.  Both read ``columns`` only."""
     name: str
+    columns: tuple[str, ...]
     where: Callable[[], Column]
     groups: Callable[[], dict[str, Column]]
 
@@ -59,19 +59,22 @@ def _death_month() -> dict[str, Column]:
 
 COVID_DEATHS_BY_MONTH = CountView(
     "covid_deaths_by_month",
+    ("clasificacion_resumen", "residencia_pais_nombre", "residencia_provincia_id", "sexo", "edad_anios_meses", "edad", "fallecido",
+     "fecha_fallecimiento"),
     lambda: resident_adult() & (F.col("fallecido") == "SI"),
     _death_month,
 )
 CONFIRMED_DAILY = CountView(
     "confirmed_daily",
+    ("clasificacion_resumen", "residencia_provincia_id", "fecha_apertura"),
     lambda: F.col("clasificacion_resumen") == "Confirmado",
     lambda: {"prov_id": F.col("residencia_provincia_id"), "fecha": parse_ymd("fecha_apertura")},
 )
 
 
-def in_buckets(cases: DataFrame) -> DataFrame:
-    """The line list with the bucket of each case, by which the state is split."""
-    return cases.select(*tables.LINE_LIST_COLUMNS, F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("int").alias(BUCKET))
+def in_buckets(cases: DataFrame, columns: Sequence[str] = tables.LINE_LIST_COLUMNS) -> DataFrame:
+    """``columns`` of the line list with the bucket of each case, by which the state is split."""
+    return cases.select(*columns, F.pmod(F.xxhash64(KEY), F.lit(BUCKETS)).cast("int").alias(BUCKET))
 
 
 def by_bucket(cases: DataFrame) -> DataFrame:
@@ -79,6 +82,17 @@ def by_bucket(cases: DataFrame) -> DataFrame:
     return cases.repartitionByRange(BUCKET, KEY)
 
 
+def first_snapshot(base: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of the line list's distinct rows, dealt out by bucket.
+
+    Rows that differ in other columns only are not repeats.  A hash stands for those columns, so that
+    their text is not shuffled; as it passes over nulls, it also takes in where they are."""
+    others = [x for c in tables.LINE_LIST_COLUMNS if c not in columns for x in (F.col(c), F.isnull(c))]
+    rows = in_buckets(base.withColumn("others", F.xxhash64(F.lit(0), *others)), [*columns, "others"])
+    # Repeats are dropped where the rows are written, so they are shuffled once.
+    return by_bucket(rows).distinct().drop("others")
+
+
 def current_cases(state: EpochState, ids: DataFrame | None = None) -> DataFrame:
     """The current version of every case, or of those in ``ids`` (case id, bucket).
 
@@ -92,23 +106,23 @@ def current_cases(state: EpochState, ids: DataFrame | None = None) -> DataFrame:
         snapshot, changes = snapshot.join(ids, KEY, "left_semi"), [c.join(ids, KEY, "left_semi") for c in changes]
     if not changes:
         return snapshot
-    newer = latest_versions(snapshot.limit(0), reduce(DataFrame.unionByName, changes), KEY, STAMP, [*tables.LINE_LIST_COLUMNS, BUCKET])
+    newer = latest_versions(snapshot.limit(0), reduce(DataFrame.unionByName, changes), KEY, STAMP)
     return snapshot.join(newer, KEY, "left_anti").unionByName(newer)
 
 
-def _apply_batch(state: EpochState, views: tuple[CountView, ...], compact_after: int):
+def _apply_batch(state: EpochState, views: tuple[CountView, ...], compact_after: int, columns: Sequence[str]):
     def apply(batch: DataFrame, epoch: int) -> None:
         if state.last_epoch is not None and epoch <= state.last_epoch:
             return
         if len(state.tables["cases"]) > compact_after:
             # No new batch is part of the snapshot, so the epoch stays.
             state.commit(state.last_epoch, {"cases": by_bucket(current_cases(state))})
-        incoming = materialize(in_buckets(latest_versions(batch.limit(0), batch, KEY, STAMP, tables.LINE_LIST_COLUMNS)))
+        incoming = materialize(in_buckets(latest_versions(batch.limit(0), batch, KEY, STAMP, columns), columns))
         old = current_cases(state, incoming.select(KEY, BUCKET))
         known = old.select(KEY, F.col(STAMP).alias("known_at"))
         new = materialize(incoming.join(known, KEY, "left")
                           .filter(F.col("known_at").isNull() | (F.col(STAMP) >= F.col("known_at")))
-                          .select(*tables.LINE_LIST_COLUMNS, BUCKET))
+                          .select(*columns, BUCKET))
         # Not stored: each view reads only the rows and columns that it counts.
         replaced = old.join(new, KEY, "left_semi")
         state.commit(epoch, {v.name: v.apply(state.read(v.name), replaced, new) for v in views}, {"cases": by_bucket(new)})
@@ -117,7 +131,7 @@ def _apply_batch(state: EpochState, views: tuple[CountView, ...], compact_after:
 
 def run_case_stream(spark: SparkSession, base: DataFrame, updates: str, state_dir: str,
                     views: tuple[CountView, ...] = (), max_files_per_trigger: int | None = None,
-                    compact_after: int = COMPACT_AFTER) -> EpochState:
+                    compact_after: int = COMPACT_AFTER, columns: Sequence[str] = tables.LINE_LIST_COLUMNS) -> EpochState:
     """Merge the update files at ``updates``, read as a stream, into ``base`` and
     keep ``views`` current; returns the committed state.
 
@@ -125,11 +139,14 @@ def run_case_stream(spark: SparkSession, base: DataFrame, updates: str, state_di
     with the same folder resumes where it stopped.  A batch writes the versions
     that it changes and no others, and reads no more of the state than the buckets of its
     cases.  When more than ``compact_after`` parts have
-    gathered, they are merged into a new snapshot."""
-    state = EpochState(spark, f"{state_dir}/state", {"cases": (STATE_SCHEMA, BUCKET)})
+    gathered, they are merged into a new snapshot.
+
+    The state keeps ``columns`` of each case: its id, the time of its last update and what ``views``
+    read, at least.  Leave out the others if only the counts are wanted."""
+    schema = T.StructType([*[tables.LINE_LIST_SCHEMA[c] for c in columns], T.StructField(BUCKET, T.IntegerType())])
+    state = EpochState(spark, f"{state_dir}/state", {"cases": (schema, BUCKET)})
     if state.last_epoch is None:
-        # Repeats are dropped where the rows are written, so whole rows are shuffled once.
-        path = state.store(-1, "cases", by_bucket(in_buckets(base)).distinct())
+        path = state.store(-1, "cases", first_snapshot(base, columns))
         start = state.part("cases", path)
         state.commit(-1, {"cases": path, **{v.name: v.full(start) for v in views}})
     reader = spark.readStream.schema(tables.LINE_LIST_SCHEMA)
@@ -137,15 +154,17 @@ def run_case_stream(spark: SparkSession, base: DataFrame, updates: str, state_di
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(updates).writeStream
              .option("checkpointLocation", f"{state_dir}/checkpoint")
-             .foreachBatch(_apply_batch(state, views, compact_after))
+             .foreachBatch(_apply_batch(state, views, compact_after, columns))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return state
 
 
 def _streamed(spark: SparkSession, folder: str, job: str, views: tuple[CountView, ...] = ()) -> EpochState:
+    counted = {KEY, STAMP}.union(*[v.columns for v in views])
+    columns = [c for c in tables.LINE_LIST_COLUMNS if c in counted or not views]
     return run_case_stream(spark, tables.covid_cases(spark, folder), tables.stream_path(folder, "case_updates"),
-                           state_folder(spark, job, folder, ["covid_cases"]), views)
+                           state_folder(spark, job, folder, ["covid_cases"]), views, columns=columns)
 
 
 def case_updates_stream_merge(spark: SparkSession, folder: str) -> DataFrame:
