@@ -166,6 +166,17 @@ def test_nearest_examples_are_exact(monkeypatch):
         assert [s for s, _ in nearest] == pytest.approx([s for s in scores if s > 0][:index.neighbours], abs=1e-5)
 
 
+def test_rare_terms_add_to_the_examples_that_have_them():
+    examples = [(f"w{i % 50} w{i % 50} w{i % 30} often", i % 2) for i in range(100)]
+    index = example_index(examples)
+    hashes, counts = toxicity.count_terms("w3")
+    at = index.places(hashes)
+    times = [examples[i][0].split().count("w3") for i in index.ids]
+    assert {0, 1, 2, 3} == set(times) and not set(at) & set(index.often)
+    wanted = [(1 + math.log(n)) * index.term_weights[at[0]] / length if n else 0 for n, length in zip(times, index.lengths)]
+    assert index.products(at, index.weights(at, counts)) == pytest.approx(wanted, rel=1e-5)
+
+
 def test_scoring_keeps_no_matrix_of_all_examples():
     rng = random.Random(3)
     words = [f"w{i}" for i in range(300)]

@@ -195,10 +195,25 @@ class ExampleIndex:
         found, back = np.unique(np.concatenate(texts), return_inverse=True)
         return np.split(self.places(found)[back], np.cumsum([len(hashes) for hashes in texts])[:-1])
 
+    @cached_property
+    def held_levels(self) -> np.ndarray:
+        """The level of each posting's count.  Looking it up for each text would take longer than adding up."""
+        return self.levels[self.held]
+
     def postings(self, at: np.ndarray) -> np.ndarray:
         """The positions in ``held`` of all postings of the terms ``at``, one term after the other."""
         length = self.frequency[at].astype(np.int64)
-        return np.repeat(self.starts[at] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        found = np.repeat(self.starts[at] - np.cumsum(length) + length, length)
+        found += np.arange(len(found))
+        return found
+
+    def products(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the terms ``at``, with these weights, add to a text's similarity to each example."""
+        found = self.postings(at)
+        added = self.held_levels.take(found)
+        added *= np.repeat(weights * self.term_weights[at], self.frequency[at])
+        # These are the types that ``bincount`` adds up; it takes far longer to convert others itself.
+        return np.bincount(self.holders.take(found).astype(np.intp), added.astype(float), len(self.ids)) / self.lengths
 
     def similarities(self, counted: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The cosine similarity of each counted text to each example that may be among its
@@ -216,10 +231,7 @@ class ExampleIndex:
             common = self.row[at] >= 0
             often[i, self.row[at[common]]] = weights[common]
             rare = ~common & (at < len(self.terms))
-            at, weights = at[rare], weights[rare]
-            found = self.postings(at)
-            weights = self.levels[self.held[found]] * np.repeat(weights * self.term_weights[at], self.frequency[at])
-            out[i] = np.bincount(self.holders[found], weights, len(self.ids)) / self.lengths
+            out[i] = self.products(at[rare], weights[rare])
         bounds = often @ self.most + np.maximum.reduceat(out, self.blocks, axis=1)
         best, least = bounds.argmax(axis=1), np.zeros(len(out), np.float32)
         for first in (True, False):
