@@ -1,10 +1,15 @@
 """Delimited-text reading and the CSV sink, as exact round trips."""
 
 import os
+import random
+from collections import Counter
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitalstats.sources import tables
 from vitalstats.sources.sinks import CSV_READ_OPTIONS, publish_csv, read_current
 from vitalstats.sources.tables import read_csv, read_csv_records
 
@@ -64,3 +69,26 @@ def test_rejected_records_keep_their_text(spark, scratch):
     assert found == sorted([(1, 'a "b", c', 3, datetime(2021, 1, 1, 0, 0, 0, 123456), None), (2, " é\\ ", None, None, None),
                             (3, "", -4, datetime(2021, 1, 1, 10), None), (4, "x\ny", 5, None, None), (4, None, 5, None, None),
                             *[(None, None, None, None, line) for line in bad]], key=str)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_large_csv_file_is_read_by_several_tasks(spark, scratch, monkeypatch, end):
+    # Made-up values, some with line breaks and quotes, and some records that are broken.
+    rng = random.Random(5)
+    values = ["", '""', "x", 'O"H', '"a,b"', f'"p{end}q"', f'"{end}{end}"', f'"say ""hi"",{end}""{end}"', '"ab"c', f'"{"long " * 30}{end}{"line " * 30}"']
+    records = [",".join([str(i), rng.choice(values), rng.choice(["3", "", "n/d"])]) + rng.choice(["", "", "", ",,"]) for i in range(400)]
+    for name, part in (("a", records[:200]), ("b", records[200:397]), ("c", records[397:])):
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8", newline="") as f:
+            f.write(end.join(["id,prov,edad", *part[:2], "", *part[2:]]) + end)
+    by_one_task = Counter(map(tuple, read_csv_records(spark, scratch, SCHEMA, "rejected").collect()))
+    monkeypatch.setattr(tables, "WHOLE_FILE", 1500)
+    settings = {"spark.sql.files.maxPartitionBytes": "300b", "spark.sql.files.openCostInBytes": "0"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = read_csv_records(spark, scratch, SCHEMA, "rejected").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert Counter(tuple(r)[:-1] for r in rows) == by_one_task and len(rows) == 400
+    assert max(Counter(r["task"] for r in rows).values()) < 100
